@@ -23,15 +23,25 @@ def _map(d: dict) -> Column:
     return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in d.items()))
 
 
-STATE_NAME_MAP = _map(rules.STATE_NAMES)
-REGION_MAP = _map(rules.REGION_BY_STATE)
-CITY_ALIAS_MAP = _map({k: v for k, v in rules.CITY_ALIASES.items() if v is not None})
+# Literal maps are built when a plan is built (a Column needs an active session).
+def state_name_map() -> Column:
+    return _map(rules.STATE_NAMES)
+
+
+def region_map() -> Column:
+    return _map(rules.REGION_BY_STATE)
+
+
+def city_alias_map() -> Column:
+    return _map({k: v for k, v in rules.CITY_ALIASES.items() if v is not None})
+
+
 CITY_ALIAS_KEYS = list(rules.CITY_ALIASES)
 
 
 def region_of(state: Column) -> Column:
     """Region of a Brazilian state code, else null."""
-    return F.try_element_at(REGION_MAP, state)
+    return F.try_element_at(region_map(), state)
 
 
 def is_state_code(col: Column) -> Column:
@@ -92,10 +102,10 @@ def parse_location(label: Column) -> Column:
     one_state = F.when(is_state_code(F.upper(p0)), F.upper(p0))
     two_state_raw = F.upper(p1)
     two_state = F.when(is_state_code(two_state_raw), two_state_raw).otherwise(
-        F.try_element_at(STATE_NAME_MAP, F.lower(two_state_raw))
+        F.try_element_at(state_name_map(), F.lower(two_state_raw))
     )
     p0_lower = F.lower(p0)
-    two_city = F.when(p0_lower.isin(CITY_ALIAS_KEYS), F.try_element_at(CITY_ALIAS_MAP, p0_lower)).otherwise(
+    two_city = F.when(p0_lower.isin(CITY_ALIAS_KEYS), F.try_element_at(city_alias_map(), p0_lower)).otherwise(
         title_case(p0)
     )
     parsed = label.isNotNull() & (s != "") & ~remote
@@ -115,11 +125,11 @@ def standardize_location(cidade: Column, estado: Column, pais: Column) -> Column
     st_upper, st_lower = F.upper(strip(estado)), F.lower(strip(estado))
     state = F.when(estado.isNull() | (estado == ""), F.lit(None)).when(
         is_state_code(st_upper), st_upper
-    ).when(F.try_element_at(STATE_NAME_MAP, st_lower).isNotNull(), F.try_element_at(STATE_NAME_MAP, st_lower)).when(
+    ).when(F.try_element_at(state_name_map(), st_lower).isNotNull(), F.try_element_at(state_name_map(), st_lower)).when(
         F.char_length(estado) == 2, F.upper(estado)
     ).otherwise(estado)
     c_lower = F.lower(strip(cidade))
-    alias = F.try_element_at(CITY_ALIAS_MAP, c_lower)
+    alias = F.try_element_at(city_alias_map(), c_lower)
     city = F.when(cidade.isNull() | (cidade == ""), F.lit(None)).when(alias.isNotNull(), alias).otherwise(
         title_case(cidade)
     )
