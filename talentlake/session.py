@@ -65,3 +65,20 @@ def tune(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
+
+
+# Largest lookup table (in rows) that a join may copy to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffled join.
+
+    The check reads at most ``max_rows + 1`` rows, so a lookup table that has grown
+    past the bound costs one short scan and falls back to a sort-merge join.
+    """
+    from pyspark.sql import functions as F
+
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
