@@ -79,7 +79,7 @@ WITH l AS (SELECT record_id, count(*) AS attempts, max(attempt) AS last_attempt,
            FROM model_responses GROUP BY record_id),
 u AS (SELECT *, trim(regexp_replace(regexp_replace(trim(r, E' \t\n\r'), '^```(json)?', ''), '```$', ''), E' \t\n\r') AS t FROM l)
 SELECT record_id, attempts, last_attempt,
-  coalesce(json_valid(t) AND json_type(t) IN ('OBJECT', 'ARRAY'), false) AS last_is_json, models
+  coalesce(json_type(CASE WHEN json_valid(t) THEN t END) IN ('OBJECT', 'ARRAY'), false) AS last_is_json, models
 FROM u
 """
 
@@ -223,7 +223,7 @@ e AS (SELECT record_id, seq, list_filter([
     CASE WHEN vaga.titulo_original IS NULL OR regexp_replace(vaga.titulo_original, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') = '' THEN 'title' END,
     CASE WHEN vaga.empresa IS NULL OR regexp_replace(vaga.empresa, '^[\s\x{A0}]+|[\s\x{A0}]+$', '', 'g') = '' THEN 'company' END,
     CASE WHEN vaga.salario IS NOT NULL AND coalesce(vaga.salario.moeda NOT IN ('BRL', 'USD', 'EUR', 'GBP'), true) THEN 'currency' END,
-    CASE WHEN confianca IS NULL OR confianca < 0 OR confianca > 1 THEN 'confidence' END], x -> x IS NOT NULL) AS errors
+    CASE WHEN confianca IS NULL OR confianca < 0 OR confianca > 1 THEN 'confidence' END], lambda x: x IS NOT NULL) AS errors
   FROM s)
 SELECT record_id, seq, len(errors) = 0 AS is_valid, errors FROM e
 """

@@ -177,9 +177,9 @@ def ingest_search_pages(captures: DataFrame, platform: str = "gupy") -> DataFram
 
 
 INGEST_SEARCH_PAGES_SQL = """
-WITH c AS (SELECT DISTINCT ON (seq) seq, query, body FROM captures
-           WHERE platform = 'gupy' AND status = 200 AND json_valid(body)
-             AND json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'),
+WITH v AS (SELECT DISTINCT ON (seq) seq, query, CASE WHEN json_valid(body) THEN body END AS body FROM captures
+           WHERE platform = 'gupy' AND status = 200),
+c AS (SELECT * FROM v WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'),
 i AS (SELECT seq, query, CAST(r.i AS INTEGER) AS pos, json_extract(body, '$.data[' || r.i || ']') AS item
       FROM c, range(CAST(json_array_length(body, '$.data') AS BIGINT)) r(i)),
 f AS (SELECT seq, query, pos, item, rtrim(json_extract_string(item, '$.careerPageUrl'), '/') AS career,
@@ -231,8 +231,9 @@ def ingest_feed(captures: DataFrame, platform: str = "remoteok") -> DataFrame:
 
 
 INGEST_FEED_SQL = """
-WITH c AS (SELECT DISTINCT ON (seq) seq, body FROM captures
-           WHERE platform = 'remoteok' AND status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+WITH v AS (SELECT DISTINCT ON (seq) seq, CASE WHEN json_valid(body) THEN body END AS body FROM captures
+           WHERE platform = 'remoteok' AND status = 200),
+c AS (SELECT * FROM v WHERE json_type(body) = 'ARRAY'),
 i AS (SELECT seq, CAST(r.i AS INTEGER) AS pos, json_extract(body, '$[' || r.i || ']') AS item
       FROM c, range(CAST(json_array_length(body) AS BIGINT)) r(i))
 SELECT seq AS capture_seq, pos, json_extract_string(item, '$.id') AS source_id,
