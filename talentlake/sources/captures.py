@@ -298,3 +298,156 @@ def union_sources_job(spark: SparkSession, root: str) -> DataFrame:
     return union_sources(
         [ingest_search_pages(captures), ingest_feed(captures), table(spark, root, "bronze_postings")]
     )
+
+
+# --------------------------------------------------------------------------- ATS payloads
+
+# File extensions of static resources: responses from such URLs are never postings.
+STATIC_EXTENSIONS = [".js", ".css", ".png", ".svg", ".woff"]
+# Depth bound of the search for posting-like objects when no known layout matches.
+SEARCH_DEPTH = 5
+ATS_ITEM = "struct<layout:string,source_id:string,title:string,location:string,posted_on:string,external_url:string>"
+
+
+def _item(layout: str, source_id: Column, title: Column, location: Column, posted_on: Column,
+          external_url: Column) -> Column:
+    return F.struct(
+        F.lit(layout).alias("layout"), source_id.alias("source_id"), title.alias("title"),
+        location.alias("location"), posted_on.alias("posted_on"), external_url.alias("external_url"),
+    )
+
+
+def _variants(v: Column, path: str) -> Column:
+    return F.coalesce(F.try_variant_get(v, path, "array<variant>"), F.array().cast("array<variant>"))
+
+
+def _posting(it: Column) -> Column:
+    """A ``jobPostings`` entry: the id is the first bullet field (an object's ``id`` or the text itself)."""
+    source_id = F.coalesce(vstr(it, "$.bulletFields[0].id"), vstring_only(it, "$.bulletFields[0]"))
+    return _item(
+        "jobPostings", source_id, F.coalesce(vstr(it, "$.title"), F.lit("")),
+        F.coalesce(vstr(it, "$.locationsText"), vstr(it, "$.location"), F.lit("")),
+        F.coalesce(vstr(it, "$.postedOn"), F.lit("")), F.coalesce(vstr(it, "$.externalPath"), F.lit("")),
+    )
+
+
+def _widget(it: Column) -> Column:
+    return _item(
+        "body.children", F.coalesce(vstr(it, "$.id"), F.lit("")), F.coalesce(vstr(it, "$.title.text"), F.lit("")),
+        F.coalesce(vstr(it, "$.subtitle.text"), F.lit("")), F.lit(None).cast("string"),
+        F.coalesce(vstr(it, "$.commandLink.uri"), F.lit("")),
+    )
+
+
+def _list_item(layout: str, it: Column) -> Column:
+    """A ``listItems`` entry: title from its first instance, else a plain string title; place from the subtitles."""
+    title = F.coalesce(
+        F.when(F.size(_variants(it, "$.title.instances")) > 0, vstr(it, "$.title.instances[0].text")),
+        vstring_only(it, "$.title"),
+        F.lit(""),
+    )
+    instances = F.flatten(F.transform(_variants(it, "$.subtitles"), lambda s: _variants(s, "$.instances")))
+    placed = F.filter(
+        instances,
+        lambda i: F.coalesce(F.lower(F.try_variant_get(i, "$", "string")).contains("location"), F.lit(False))
+        | F.coalesce(F.lower(vstr(i, "$.text")).contains("brasil"), F.lit(False)),
+    )
+    location = F.coalesce(
+        F.when(F.size(placed) > 0, vstr(F.get(placed, 0), "$.text")), vstr(it, "$.locationsText"), F.lit("")
+    )
+    return _item(layout, F.coalesce(vstr(it, "$.id"), F.lit("")), title, location, F.lit(None).cast("string"),
+                 F.coalesce(vstr(it, "$.title.commandLink.destination"), F.lit("")))
+
+
+def _children(n: Column) -> Column:
+    return F.coalesce(
+        F.map_values(F.try_variant_get(n, "$", "map<string,variant>")),
+        F.try_variant_get(n, "$", "array<variant>"),
+        F.array().cast("array<variant>"),
+    )
+
+
+def _searched(v: Column, depth: int = SEARCH_DEPTH) -> Column:
+    """Posting-like objects at depth 0..``depth`` (an array counts as a level)."""
+    level = F.array(v)
+    nodes = level
+    for _ in range(depth):
+        level = F.flatten(F.transform(level, _children))
+        nodes = F.concat(nodes, level)
+    hits = F.filter(
+        nodes,
+        lambda n: is_json_object(n) & has_key(n, "title") & (has_key(n, "location") | has_key(n, "locationsText"))
+        & F.coalesce(F.char_length(vstring_only(n, "$.title")) > 3, F.lit(False)),
+    )
+    return F.transform(hits, lambda n: _item(
+        "search", F.coalesce(vstr(n, "$.id"), F.lit("")), vstring_only(n, "$.title"),
+        F.coalesce(vstr(n, "$.location"), vstr(n, "$.locationsText"), F.lit("")), F.lit(None).cast("string"),
+        F.coalesce(vstr(n, "$.externalPath"), vstr(n, "$.url"), F.lit("")),
+    ))
+
+
+def ats_responses(captures: DataFrame) -> DataFrame:
+    """JSON responses of ATS job APIs: URL names jobs, not a static file, body present; once per capture."""
+    url = F.col("url")
+    static = None
+    for ext in STATIC_EXTENSIONS:
+        hit = url.contains(ext)
+        static = hit if static is None else static | hit
+    wanted = (
+        (F.lower(url).contains("jobs") | url.contains("jobPosting"))
+        & ~static
+        & F.lower("content_type").contains("application/json")
+        & (F.col("status") == 200)
+        & (F.coalesce(F.col("body"), F.lit("")) != "")
+    )
+    return once_per_capture(captures.filter(wanted).select("seq", "platform", "query", "url", "body"))
+
+
+def ingest_ats_payloads(captures: DataFrame) -> DataFrame:
+    """Postings found in nested ATS responses: known layouts first, else a bounded-depth search."""
+    parsed = ats_responses(captures).select(
+        "seq", "platform", "query", "url", F.try_parse_json("body").alias("v")
+    ).filter(is_json_object(F.col("v")))
+    v = F.col("v")
+    widgets = F.filter(
+        _variants(v, "$.body.children"),
+        lambda c: F.coalesce(vstr(c, "$.widget") == "jobPosting", F.lit(False))
+        | F.coalesce(F.lower(F.try_variant_get(c, "$", "string")).contains("job"), F.lit(False)),
+    )
+    first_layout = (
+        F.when(has_key(v, "jobPostings"), F.transform(_variants(v, "$.jobPostings"), _posting))
+        .when(has_key(v, "body"), F.filter(F.transform(widgets, _widget), lambda j: j["title"] != ""))
+        .when(has_key(v, "listItems"),
+              F.filter(F.transform(_variants(v, "$.listItems"), lambda i: _list_item("listItems", i)),
+                       lambda j: j["title"] != ""))
+        .otherwise(F.array().cast(f"array<{ATS_ITEM}>"))
+    )
+    facet = F.filter(
+        F.transform(_variants(v, "$.facetContainer.paginatedSearchResult.listItems"),
+                    lambda i: _list_item("facetContainer", i)),
+        lambda j: j["title"] != "",
+    )
+    known = F.concat(first_layout, facet)
+    staged = parsed.select("seq", "platform", "query", "url", "v", known.alias("__known"))
+    found = F.when(F.size("__known") > 0, F.col("__known")).otherwise(_searched(F.col("v")))
+    rows = staged.select("seq", "platform", "query", "url", F.posexplode(found).alias("pos", "job"))
+    ext = F.col("job.external_url")
+    base = F.concat(F.parse_url(F.col("url"), F.lit("PROTOCOL")), F.lit("://"), F.parse_url(F.col("url"), F.lit("HOST")))
+    return rows.select(
+        F.col("seq").alias("capture_seq"),
+        F.col("pos").cast("int").alias("pos"),
+        "platform",
+        "query",
+        F.split(F.parse_url(F.col("url"), F.lit("HOST")), r"\.").getItem(0).alias("board"),
+        "job.layout",
+        "job.source_id",
+        "job.title",
+        "job.location",
+        "job.posted_on",
+        "job.external_url",
+        F.when(ext.startswith("http"), ext).when(ext != "", F.concat(base, ext)).alias("job_url"),
+    )
+
+
+def ingest_ats_payloads_job(spark: SparkSession, root: str) -> DataFrame:
+    return ingest_ats_payloads(table(spark, root, "captures"))
