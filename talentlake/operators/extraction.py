@@ -272,20 +272,16 @@ def retry_extractions(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) ->
 # --------------------------------------------------------------------------- batch inference
 
 Model = Callable[[pd.DataFrame], pd.Series]
+# An answerer maps pending documents and the attempt number to (record_id, response).
+Answerer = Callable[[DataFrame, int], DataFrame]
+DOC_COLUMNS = ["record_id", "text", "title_hint", "company_hint", "url_hint", "platform_hint"]
+# Confidence the rule answerer gives its own answers.
+RULE_CONFIDENCE = 0.5
+SUMMARY_CHARS = 500
 
 
-def extract_postings(docs: DataFrame, model_factory: Callable[[], Model], folder: str,
-                     max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Run a model over cleaned documents in Arrow batches and keep what validates.
-
-    ``docs`` has ``record_id``, ``text`` and the hints. ``model_factory`` builds one
-    model per task (a client or a loaded model); the model maps a batch of
-    documents to response texts. Each attempt's responses are written under
-    ``folder`` before they are read, so a recomputed stage never calls the model
-    again. Responses are repaired and validated in Spark; only rejected documents
-    are sent again, up to ``max_attempts``; the rest are returned as quarantined.
-    """
-    cols = ["record_id", "text", "title_hint", "company_hint", "url_hint", "platform_hint"]
+def model_answers(model_factory: Callable[[], Model]) -> Answerer:
+    """Answers from a model applied to Arrow batches of documents, one model built per task."""
 
     def run(batches):
         model = model_factory()
@@ -294,13 +290,80 @@ def extract_postings(docs: DataFrame, model_factory: Callable[[], Model], folder
             out["response"] = model(b).astype(object).values
             yield out
 
+    def answer(pending: DataFrame, attempt: int) -> DataFrame:
+        return pending.select(*DOC_COLUMNS).mapInPandas(run, "record_id string, response string")
+
+    return answer
+
+
+def stored_answers(responses: DataFrame) -> Answerer:
+    """Answers already returned by a model and stored per record and attempt (a replay)."""
+
+    def answer(pending: DataFrame, attempt: int) -> DataFrame:
+        stored = responses.filter(F.col("attempt") == attempt).select("record_id", "response")
+        return stored.join(pending.select("record_id"), "record_id", "left_semi")
+
+    return answer
+
+
+def rule_answers(pending: DataFrame, attempt: int) -> DataFrame:
+    """Answers built by the rule normalisers alone, for runs without a model.
+
+    The role, seniority, place, work model and named technologies come from the
+    same column expressions the rest of the library uses; the answer is the JSON
+    a model would send, so it goes through the same repair and validation.
+    """
+    from talentlake.functions.rules import GATE2_STACK_POINTS
+    from talentlake.operators.eligibility import remote_work
+    from talentlake.operators.normalize import mine_location, seniority, title_role
+
+    title = F.coalesce(F.col("title_hint"), F.lit(""))
+    text = F.coalesce(F.col("text"), F.lit(""))
+    lowered = F.lower(F.concat_ws(" ", title, text))
+    terms = F.array(*[F.lit(t) for t, _ in GATE2_STACK_POINTS])
+    staged = pending.select(
+        "record_id", "title_hint", "company_hint", "url_hint", "platform_hint", text.alias("__text"),
+        mine_location(F.concat_ws(" ", title, text)).alias("__place"),
+        remote_work(F.concat_ws(" ", title, text)).alias("__remote"),
+        F.filter(terms, lambda t: lowered.contains(t)).alias("__skills"),
+    )
+    place = F.col("__place")
+    vaga = F.struct(
+        F.col("title_hint").alias("titulo_original"),
+        title_role(title).alias("titulo_normalizado"),
+        seniority(title).alias("senioridade"),
+        F.col("company_hint").alias("empresa"),
+        F.when(place["cidade"].isNotNull() | place["estado"].isNotNull(), F.struct(
+            place["cidade"].alias("cidade"), place["estado"].alias("estado"), place["pais"].alias("pais"),
+        )).alias("localidade"),
+        F.when(F.col("__remote"), F.lit("Remoto")).alias("modelo_trabalho"),
+        F.col("__skills").alias("skills"),
+        F.substring(F.col("__text"), 1, SUMMARY_CHARS).alias("descricao_resumida"),
+        F.col("url_hint").alias("url_origem"),
+        F.col("platform_hint").alias("plataforma"),
+    )
+    return staged.select(
+        "record_id", F.to_json(F.struct(vaga.alias("vaga"), F.lit(RULE_CONFIDENCE).alias("confianca"))).alias("response")
+    )
+
+
+def extract_postings(docs: DataFrame, answer: Answerer, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Extract silver records from documents, resending only rejected ones, up to ``max_attempts``.
+
+    ``docs`` has ``record_id``, ``text`` and the hints. Each attempt's answers and
+    verdicts are written under ``folder`` before they are read, so a recomputed
+    stage never asks the model again and each round's plan starts from storage.
+    Answers are repaired and validated in Spark; a document still rejected (or
+    unanswered) after the last attempt is returned with status ``quarantined``.
+    """
     spark = docs.sparkSession
-    pending = docs.select(*cols)
-    settled = None
+    base = folder.rstrip("/")
+    all_docs = docs.select(*DOC_COLUMNS)
+    pending = all_docs
     for attempt in range(1, int(max_attempts) + 1):
-        path = f"{folder.rstrip('/')}/responses/attempt={attempt}"
-        pending.mapInPandas(run, "record_id string, response string").write.mode("overwrite").parquet(path)
-        answered = spark.read.parquet(path).join(pending, "record_id")
+        answers = f"{base}/responses/attempt={attempt}"
+        answer(pending, attempt).write.mode("overwrite").parquet(answers)
+        answered = spark.read.parquet(answers).join(pending, "record_id")
         conformed = conform_responses(answered, url="url_hint", platform="platform_hint")
         checked = conformed.select(
             "record_id",
@@ -312,13 +375,20 @@ def extract_postings(docs: DataFrame, model_factory: Callable[[], Model], folder
                 F.array(F.lit("unparsable"))
             ).alias("errors"),
         )
-        passed = checked.filter(F.size("errors") == 0).withColumn("status", F.lit("valid"))
-        settled = passed if settled is None else settled.unionByName(passed)
-        if attempt == int(max_attempts):
-            failed = checked.filter(F.size("errors") > 0).withColumn("status", F.lit("quarantined"))
-            settled = settled.unionByName(failed)
-        pending = pending.join(passed.select("record_id"), "record_id", "left_anti")
-    return settled
+        verdicts = f"{base}/verdicts/attempt={attempt}"
+        checked.write.mode("overwrite").parquet(verdicts)
+        done = spark.read.parquet(f"{base}/verdicts").filter(F.size("errors") == 0).select("record_id")
+        pending = all_docs.join(done, "record_id", "left_anti")
+    verdicts = spark.read.parquet(f"{base}/verdicts")
+    passed = verdicts.filter(F.size("errors") == 0).withColumn("status", F.lit("valid"))
+    last = verdicts.filter(F.col("attempt") == int(max_attempts)).filter(F.size("errors") > 0)
+    unanswered = pending.join(last.select("record_id"), "record_id", "left_anti").select(
+        "record_id", F.lit(int(max_attempts)).alias("attempts"),
+        F.lit(None).cast(verdicts.schema["vaga"].dataType).alias("vaga"), F.lit(None).cast("double").alias("confianca"),
+        F.lit(None).cast("array<string>").alias("campos_incertos"), F.array(F.lit("no response")).alias("errors"),
+    )
+    failed = last.drop("attempt").unionByName(unanswered).withColumn("status", F.lit("quarantined"))
+    return passed.drop("attempt").unionByName(failed)
 
 
 # --------------------------------------------------------------------------- jobs over a lake folder
@@ -342,3 +412,20 @@ def validate_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 def retry_extractions_job(spark: SparkSession, root: str) -> DataFrame:
     return retry_extractions(table(spark, root, "model_responses"))
+
+
+def documents(bronze: DataFrame) -> DataFrame:
+    """Extraction input: each posting's cleaned, budget-sized text with its hints."""
+    from talentlake.operators.cleaning import prepare_documents, strip_markup_text, truncate_text
+
+    docs = prepare_documents(bronze)
+    return docs.select(
+        "record_id", "seq", truncate_text(strip_markup_text(F.col("doc"))).alias("text"),
+        "title_hint", "company_hint", "url_hint", "platform_hint",
+    )
+
+
+def extract_postings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Extract every bronze posting with the rule answerer (no model is configured for this job)."""
+    docs = documents(table(spark, root, "bronze_postings"))
+    return extract_postings(docs, rule_answers, run_folder(spark, "extraction"))

@@ -304,24 +304,24 @@ def upsert_calendar_job(spark: SparkSession, root: str) -> DataFrame:
     return upsert_calendar(table(spark, root, "dim_tempo"))
 
 
-def load_star(spark: SparkSession, root: str, out: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    """Upsert the three dimensions and append new facts, writing the star under ``out``.
+def load_silver(spark: SparkSession, silver: DataFrame, star: dict[str, DataFrame], out: str,
+                as_of: dt.date | None = None) -> dict[str, DataFrame]:
+    """Upsert the three dimensions of ``star`` from ``silver`` and append new facts, writing under ``out``.
 
     Dimensions are written before facts, so a fact never points at a member that
     was not written. Rows that cannot load go to ``out/quarantine``. Returns the
     written tables and the new fact rows, read back from storage.
     """
-    silver = table(spark, root, "silver_postings")
-    fact = table(spark, root, "fact_vagas")
+    fact = star["fact_vagas"]
     as_of = as_of or _latest_collection(silver)
-    companies = upsert_companies(table(spark, root, "dim_empresa"), silver, as_of)
-    places = upsert_locations(table(spark, root, "dim_localidade"), silver)
+    companies = upsert_companies(star["dim_empresa"], silver, as_of)
+    places = upsert_locations(star["dim_localidade"], silver)
     days = silver.select(F.coalesce(F.col("vaga.data_coleta"), F.lit(as_of).cast("date")).alias("d")).agg(
         F.min("d").alias("lo"), F.max("d").alias("hi")
     ).first()
     lo = min(days["lo"] or as_of, CALENDAR_START)
     hi = max(days["hi"] or as_of, CALENDAR_END)
-    calendar = upsert_calendar(table(spark, root, "dim_tempo"), lo, hi)
+    calendar = upsert_calendar(star["dim_tempo"], lo, hi)
     companies.write.mode("overwrite").parquet(f"{out}/dim_empresa")
     places.write.mode("overwrite").parquet(f"{out}/dim_localidade")
     calendar.write.mode("overwrite").parquet(f"{out}/dim_tempo")
@@ -340,6 +340,15 @@ def load_star(spark: SparkSession, root: str, out: str, as_of: dt.date | None =
     }
 
 
+STAR_TABLES = ("fact_vagas", "dim_empresa", "dim_localidade", "dim_tempo")
+
+
+def load_star(spark: SparkSession, root: str, out: str, as_of: dt.date | None = None) -> dict[str, DataFrame]:
+    """Load the silver table of ``root`` into a copy of its star under ``out``."""
+    star = {name: table(spark, root, name) for name in STAR_TABLES}
+    return load_silver(spark, table(spark, root, "silver_postings"), star, out, as_of)
+
+
 def load_facts_job(spark: SparkSession, root: str) -> DataFrame:
     """New fact rows of one load into a copy of the star (the input folder is not changed)."""
     return load_star(spark, root, run_folder(spark, "gold"))["fact_new"]

@@ -141,7 +141,7 @@ def has_key(v: Column, key: str) -> Column:
 # --------------------------------------------------------------------------- search pages
 
 
-def ingest_search_pages(captures: DataFrame, platform: str = "gupy") -> DataFrame:
+def ingest_search_pages(captures: DataFrame, platform: str = "gupy", keep_raw: bool = False) -> DataFrame:
     """One posting row per item of paged ``{"data": [...]}`` search responses.
 
     Title is ``name``; company is ``companyName``, else ``careerPageName``; the URL is
@@ -173,6 +173,7 @@ def ingest_search_pages(captures: DataFrame, platform: str = "gupy") -> DataFram
         vstr(it, "$.publishedDate").alias("published_text"),
         F.try_variant_get(it, "$.isRemoteWork", "boolean").alias("is_remote"),
         "query",
+        *([F.try_variant_get(it, "$", "string").alias("raw")] if keep_raw else []),
     )
 
 
@@ -198,7 +199,7 @@ FROM f
 # --------------------------------------------------------------------------- whole feeds
 
 
-def ingest_feed(captures: DataFrame, platform: str = "remoteok") -> DataFrame:
+def ingest_feed(captures: DataFrame, platform: str = "remoteok", keep_raw: bool = False) -> DataFrame:
     """Postings of whole-feed JSON arrays, without the legal notice and untitled items.
 
     ``pos`` is the index in the array, counting the notice; values are copied as
@@ -227,6 +228,7 @@ def ingest_feed(captures: DataFrame, platform: str = "remoteok") -> DataFrame:
         F.try_variant_get(it, "$.salary_min", "double").alias("salary_min"),
         F.try_variant_get(it, "$.salary_max", "double").alias("salary_max"),
         F.coalesce(F.try_variant_get(it, "$.tags", "array<string>"), F.array().cast("array<string>")).alias("tags"),
+        *([F.try_variant_get(it, "$", "string").alias("raw")] if keep_raw else []),
     )
 
 
