@@ -183,10 +183,9 @@ def conform_responses(df: DataFrame, response: str = "response", title_hint: str
 def repair_extractions(responses: DataFrame) -> DataFrame:
     """Every model response conformed to the silver layout, with ``repaired`` false when unusable."""
     ok = F.col("__ok")
+    keep = [c for c in ("record_id", "attempt", "model") if c in responses.columns]
     return conform_responses(responses).select(
-        "record_id",
-        "attempt",
-        "model",
+        *keep,
         ok.alias("repaired"),
         F.when(ok, F.col("__vaga")).alias("vaga"),
         F.when(ok, F.col("__confianca")).alias("confianca"),
