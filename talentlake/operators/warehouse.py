@@ -39,6 +39,9 @@ FACT_DEFAULTS = {
     "descricao_resumida": "",
 }
 DEFAULT_CONFIDENCE = 1.0
+# Dimensions up to this many rows are copied to every task of the fact load: a
+# company holding a large share of the postings then costs no skewed shuffle.
+DIMENSION_BROADCAST_ROWS = 2_000_000
 CALENDAR_START = dt.date(2025, 11, 1)
 CALENDAR_END = dt.date(2027, 1, 31)
 
@@ -183,13 +186,17 @@ def fact_candidates(silver: DataFrame, fact: DataFrame, as_of: dt.date | Column
 
 
 def load_facts(silver: DataFrame, fact: DataFrame, companies: DataFrame, places: DataFrame,
-               as_of: dt.date | Column | None = None) -> tuple[DataFrame, DataFrame]:
+               as_of: dt.date | Column | None = None, stage: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(new fact rows, rows set aside with ``reason``) for silver records not yet loaded.
 
     Keys come from the dimensions (already upserted): company by normalised name,
     place by the null-safe triple, day as yyyyMMdd. Salaries become DECIMAL(12,2) and
     confidence DECIMAL(3,2); a blank company or a value that overflows sends the row
     to quarantine. New ``vaga_sk`` values are above every existing key.
+
+    Numbering reads the rows twice (per-bucket counts, then the rows); with
+    ``stage`` the joined rows are written there first, so the silver scan, the
+    deduplication and the joins run once.
     """
     cand = fact_candidates(silver, fact, as_of).select(
         "*",
@@ -206,11 +213,15 @@ def load_facts(silver: DataFrame, fact: DataFrame, companies: DataFrame, places:
     checked = cand.withColumn("reason", reason)
     bad = checked.filter(F.col("reason").isNotNull())
     good = checked.filter(F.col("reason").isNull()).withColumn("__norm", norm_name(F.col("__empresa")))
-    comp = companies.select(F.col("nome_normalizado").alias("__norm"), "empresa_sk")
-    plc = places.select("cidade", "estado", "pais", "localidade_sk")
+    comp = broadcast_if_small(companies.select(F.col("nome_normalizado").alias("__norm"), "empresa_sk"),
+                              DIMENSION_BROADCAST_ROWS)
+    plc = broadcast_if_small(places.select("cidade", "estado", "pais", "localidade_sk"), DIMENSION_BROADCAST_ROWS)
     joined = good.join(comp, "__norm", "left")
     joined = joined.join(plc, _null_safe_on(joined, plc, ["cidade", "estado", "pais"]), "left").drop(
         plc["cidade"]).drop(plc["estado"]).drop(plc["pais"])
+    if stage is not None:
+        joined.write.mode("overwrite").parquet(stage)
+        joined = joined.sparkSession.read.parquet(stage)
     keyed = assign_keys(joined, ["record_id"], "vaga_sk", max_key(fact, "vaga_sk"))
     return keyed.select(*FACT_COLUMNS), bad.drop("__min", "__max", "__conf")
 
@@ -327,7 +338,7 @@ def load_silver(spark: SparkSession, silver: DataFrame, star: dict[str, DataFram
     calendar.write.mode("overwrite").parquet(f"{out}/dim_tempo")
     companies = spark.read.parquet(f"{out}/dim_empresa")
     places = spark.read.parquet(f"{out}/dim_localidade")
-    new, bad = load_facts(silver, fact, companies, places, as_of)
+    new, bad = load_facts(silver, fact, companies, places, as_of, stage=f"{out}/staging/facts")
     new.write.mode("append").parquet(f"{out}/fact_vagas_new")
     write_quarantine(bad, f"{out}/quarantine", F.col("reason"))
     added = spark.read.parquet(f"{out}/fact_vagas_new")

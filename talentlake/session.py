@@ -59,11 +59,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/talentlake/{job}/{uuid.uuid4().hex}"
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Session settings the jobs are designed around (adaptive execution, skew splits)."""
+def tune(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Session settings the jobs are designed around.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed join
+    partitions at run time, so ``shuffle_partitions`` can be set high for the
+    largest stage (for example a few per executor core) without tiny tasks
+    elsewhere. Scans read 256 MB splits; shuffles aim at 128 MB partitions.
+    """
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256m")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(shuffle_partitions)))
     return spark
 
 

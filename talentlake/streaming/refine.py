@@ -71,9 +71,7 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
         write_quarantine(rejected, f"{out}/quarantine", F.array_join("errors", ","))
         new_silver = spark.read.parquet(f"{out}/silver").filter(F.col("batch_id") == batch_id).drop("batch_id")
 
-        as_of = dt.date(1970, 1, 1)
-        latest = new_silver.agg(F.max("vaga.data_coleta")).first()[0]
-        as_of = latest or as_of
+        as_of = new_silver.agg(F.max("vaga.data_coleta")).first()[0] or dt.date(1970, 1, 1)
         dims = {name: _latest_version(spark, f"{out}/{name}", batch_id, base_star[name]) for name in DIMENSIONS}
         companies = upsert_companies(dims["dim_empresa"], new_silver, as_of)
         places = upsert_locations(dims["dim_localidade"], new_silver)
@@ -86,7 +84,7 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
         facts = base_star["fact_vagas"].select(*FACT_COLUMNS)
         if loaded is not None:
             facts = facts.unionByName(loaded.select(*FACT_COLUMNS))
-        new, bad = load_facts(new_silver, facts, companies, places, as_of)
+        new, bad = load_facts(new_silver, facts, companies, places, as_of, stage=f"{out}/staging/batch_id={batch_id}")
         write_batch(new, f"{out}/fact_vagas", batch_id)
         write_quarantine(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/quarantine_gold", F.col("reason"))
 
@@ -131,7 +129,7 @@ def stream_alerts(spark: SparkSession, root: str, silver: DataFrame, out: str) -
 
 def stream_refine_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_refine")
-    return stream_refine(spark, root, stream_table(spark, root, "bronze_postings", 1), out)
+    return stream_refine(spark, root, stream_table(spark, root, "bronze_postings", 1), out).drop("batch_id")
 
 
 def stream_alerts_job(spark: SparkSession, root: str) -> DataFrame:
