@@ -432,6 +432,64 @@ FROM n LEFT JOIN dim_empresa e ON n.empresa_sk = e.empresa_sk
 """
 
 
+def skills_by_role(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent skills of each role, with their share of the role's postings.
+
+    Occurrences are counted per (role, skill) with partial aggregation, and the
+    top ``k`` per role is a ``row_number() <= k`` filter, which Spark applies per
+    partition before the shuffle; a role with a large share of postings therefore
+    never sends more than ``k`` rows per task.
+    """
+    postings = fact.groupBy("titulo_normalizado").agg(F.count(F.lit(1)).alias("vagas"))
+    per_skill = (
+        fact.select("titulo_normalizado", F.explode("skills").alias("skill"))
+        .filter(F.col("skill").isNotNull())
+        .groupBy("titulo_normalizado", "skill")
+        .agg(F.count(F.lit(1)).alias("ocorrencias"))
+    )
+    order = Window.partitionBy("titulo_normalizado").orderBy(F.col("ocorrencias").desc(), F.col("skill").asc())
+    top = per_skill.withColumn("posicao", F.row_number().over(order).cast("int")).filter(F.col("posicao") <= int(k))
+    return top.join(postings, "titulo_normalizado").select(
+        "titulo_normalizado", "posicao", "skill", "ocorrencias", _pct(F.col("ocorrencias"), F.col("vagas")).alias("pct_vagas")
+    )
+
+
+SKILLS_BY_ROLE_SQL = """
+WITH p AS (SELECT titulo_normalizado, count(*) AS vagas FROM fact_vagas GROUP BY titulo_normalizado),
+s AS (SELECT titulo_normalizado, unnest(skills) AS skill FROM fact_vagas),
+c AS (SELECT titulo_normalizado, skill, count(*) AS ocorrencias FROM s WHERE skill IS NOT NULL
+      GROUP BY titulo_normalizado, skill),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY titulo_normalizado ORDER BY ocorrencias DESC, skill) AS INTEGER)
+             AS posicao FROM c)
+SELECT r.titulo_normalizado, posicao, skill, ocorrencias, round(100.0 * ocorrencias / p.vagas, 1) AS pct_vagas
+FROM r JOIN p ON r.titulo_normalizado IS NOT DISTINCT FROM p.titulo_normalizado WHERE posicao <= 10
+"""
+
+
+def hiring_companies_by_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Companies posting, postings and postings per company in each calendar month.
+
+    Facts are first reduced to one row per (day, company) with its count, so the
+    distinct-company count per month reads a small, pre-aggregated input.
+    """
+    per_day = fact.groupBy("tempo_sk", "empresa_sk").agg(F.count(F.lit(1)).alias("n"))
+    months = calendar.select("tempo_sk", "ano", "mes")
+    return (
+        per_day.join(months, "tempo_sk")
+        .groupBy("ano", "mes")
+        .agg(F.count_distinct("empresa_sk").alias("empresas"), F.sum("n").cast("bigint").alias("vagas"))
+        .withColumn("vagas_por_empresa", F.round(F.col("vagas") / F.col("empresas"), 2))
+    )
+
+
+HIRING_COMPANIES_BY_MONTH_SQL = """
+SELECT t.ano, t.mes, count(DISTINCT f.empresa_sk) AS empresas, count(*) AS vagas,
+       round(count(*) / count(DISTINCT f.empresa_sk), 2) AS vagas_por_empresa
+FROM fact_vagas f JOIN dim_tempo t ON f.tempo_sk = t.tempo_sk
+GROUP BY t.ano, t.mes
+"""
+
+
 # --------------------------------------------------------------------------- load checks
 
 
@@ -548,6 +606,14 @@ def latest_postings_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def skills_by_role_job(spark: SparkSession, root: str) -> DataFrame:
+    return skills_by_role(table(spark, root, "fact_vagas"))
+
+
+def hiring_companies_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return hiring_companies_by_month(table(spark, root, "fact_vagas"), table(spark, root, "dim_tempo"))
+
+
 def duplicate_loads_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_loads(table(spark, root, "fact_vagas"))
 

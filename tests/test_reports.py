@@ -23,6 +23,8 @@ CASES = [
     (R.remote_share_by_role_month_job, R.REMOTE_SHARE_BY_ROLE_MONTH_SQL),
     (R.latest_postings_job, R.LATEST_POSTINGS_SQL),
     (R.duplicate_loads_job, R.DUPLICATE_LOADS_SQL),
+    (R.skills_by_role_job, R.SKILLS_BY_ROLE_SQL),
+    (R.hiring_companies_by_month_job, R.HIRING_COMPANIES_BY_MONTH_SQL),
     (P.add_keys_job, P.ADD_KEYS_SQL),
     (P.dedupe_first_job, P.DEDUPE_FIRST_SQL),
     (P.cap_per_group_job, P.CAP_PER_GROUP_SQL),
