@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.operators.gates import gate_scored, silver_gate_input
+from talentlake.operators.gates import gate_scored
 from talentlake.operators.postings import alert_key
 from talentlake.session import run_folder, table
 
@@ -77,9 +77,11 @@ def build_alerts(gated: DataFrame) -> DataFrame:
 
 
 def gated_silver(silver: DataFrame) -> DataFrame:
-    """Silver records (one per record) with the gate v2 verdict attached."""
-    verdict = gate_scored(silver_gate_input(silver)).select("record_id", "is_valid", "score", "rejection_reason")
-    return silver.dropDuplicates(["record_id"]).join(verdict, "record_id")
+    """Silver records (one per record) with the gate v2 verdict attached, in one pass (no join back)."""
+    once = silver.dropDuplicates(["record_id"]).withColumn("__gate_title", F.col("vaga.titulo_original")).withColumn(
+        "__gate_description", F.col("vaga.descricao_resumida")
+    )
+    return gate_scored(once, "__gate_title", "__gate_description").drop("__gate_title", "__gate_description")
 
 
 # --------------------------------------------------------------------------- messages

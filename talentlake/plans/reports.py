@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.rules import SENIORITY_LADDER
+from talentlake.functions.text import norm_name
 from talentlake.session import table
 
 REMOTE = "Remoto"
@@ -224,9 +225,13 @@ def approx_top_skills(fact: DataFrame, k: int = 20) -> DataFrame:
 
 
 def skill_trend_monthly(fact: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Skill occurrences and postings per calendar month."""
+    """Skill occurrences and postings per calendar month.
+
+    Each fact row becomes one row per distinct skill carrying its occurrence count;
+    since ``vaga_sk`` identifies a fact row, counting those rows per month and
+    skill counts distinct postings without a distinct aggregate.
+    """
     per_row = fact.select(
-        "vaga_sk",
         "tempo_sk",
         F.explode(
             F.transform(
@@ -242,7 +247,7 @@ def skill_trend_monthly(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return (
         per_row.join(months, "tempo_sk")
         .groupBy("ano", "mes", F.col("e.skill").alias("skill"))
-        .agg(F.sum("e.n").cast("bigint").alias("ocorrencias"), F.count_distinct("vaga_sk").alias("vagas"))
+        .agg(F.sum("e.n").cast("bigint").alias("ocorrencias"), F.count(F.lit(1)).alias("vagas"))
     )
 
 
@@ -469,15 +474,17 @@ FROM r JOIN p ON r.titulo_normalizado IS NOT DISTINCT FROM p.titulo_normalizado
 def hiring_companies_by_month(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Companies posting, postings and postings per company in each calendar month.
 
-    Facts are first reduced to one row per (day, company) with its count, so the
-    distinct-company count per month reads a small, pre-aggregated input.
+    Facts are first reduced to one row per (month, company) with its count (a
+    partial aggregate after a broadcast join with the calendar), so counting those
+    rows gives the distinct companies without a distinct aggregate.
     """
-    per_day = fact.groupBy("tempo_sk", "empresa_sk").agg(F.count(F.lit(1)).alias("n"))
     months = calendar.select("tempo_sk", "ano", "mes")
+    per_company = fact.select("tempo_sk", "empresa_sk").join(months, "tempo_sk").groupBy("ano", "mes", "empresa_sk").agg(
+        F.count(F.lit(1)).alias("n")
+    )
     return (
-        per_day.join(months, "tempo_sk")
-        .groupBy("ano", "mes")
-        .agg(F.count_distinct("empresa_sk").alias("empresas"), F.sum("n").cast("bigint").alias("vagas"))
+        per_company.groupBy("ano", "mes")
+        .agg(F.count(F.lit(1)).alias("empresas"), F.sum("n").cast("bigint").alias("vagas"))
         .withColumn("vagas_por_empresa", F.round(F.col("vagas") / F.col("empresas"), 2))
     )
 
@@ -533,15 +540,21 @@ def approx_salary_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def approx_distinct_companies(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct companies per platform, with exact posting counts."""
-    company = F.lower(F.regexp_replace(F.col("company"), r"(?U)^\s+|\s+$", ""))
-    return (
-        bronze.select(F.lower("platform").alias("platform"), company.alias("c"), "record_id")
-        .groupBy("platform")
-        .agg(
-            F.approx_count_distinct("c", rsd).cast("bigint").alias("companies_approx"),
-            F.count_distinct("record_id").alias("postings"),
-        )
+    """HyperLogLog estimate of distinct companies per platform, with exact posting counts.
+
+    The two measures are two aggregates joined on the platform rather than one
+    aggregate with a distinct count: a distinct count beside other aggregates
+    makes Spark copy every row once per measure (an Expand), while here each
+    measure reads only its columns and combines map-side.
+    """
+    rows = bronze.select(F.lower("platform").alias("platform"), norm_name(F.col("company")).alias("c"), "record_id")
+    companies = rows.groupBy("platform").agg(F.approx_count_distinct("c", rsd).cast("bigint").alias("companies_approx"))
+    postings = rows.select("platform", "record_id").distinct().groupBy("platform").agg(
+        F.count(F.lit(1)).alias("postings")
+    )
+    return companies.join(postings, "platform", "full").select(
+        "platform", F.coalesce("companies_approx", F.lit(0)).alias("companies_approx"),
+        F.coalesce("postings", F.lit(0)).alias("postings"),
     )
 
 

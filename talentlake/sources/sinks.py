@@ -57,7 +57,12 @@ def write_bronze(postings: DataFrame, path: str) -> DataFrame:
     new.repartition(*BRONZE_PARTITIONS).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(path)
     landed = spark.read.parquet(path)
     return landed.join(landing.select("record_id"), "record_id", "left_semi").select(
-        "record_id", "platform", "ingest_date", "query", "fetched_at", "seq"
+        "record_id",
+        F.col("platform").cast("string").alias("platform"),
+        F.col("ingest_date").cast("date").alias("ingest_date"),
+        "query",
+        "fetched_at",
+        "seq",
     )
 
 
