@@ -122,7 +122,7 @@ def run_medallion(spark: SparkSession, root: str, out: str, as_of: dt.datetime,
                   batch_id: str = "run", chat_id: str = "chat") -> DataFrame:
     """Run every layer over the tables of ``root`` into ``out``; one row per stage with its row count."""
     stages: list[tuple[str, DataFrame]] = []
-    bronze = write_bronze(land_bronze(table(spark, root, "captures")), f"{out}/bronze")
+    bronze = write_bronze(staged(land_bronze(table(spark, root, "captures")), f"{out}/staging/bronze"), f"{out}/bronze")
     stages.append(("bronze", bronze))
     silver_rows, rejected = silver_from_answers(table(spark, root, "model_responses"))
     write_quarantine(rejected, f"{out}/quarantine/extraction", F.array_join("errors", ","))
@@ -147,11 +147,18 @@ def run_medallion(spark: SparkSession, root: str, out: str, as_of: dt.datetime,
     return report
 
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: later steps and counts start from storage, not from the parse."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # --------------------------------------------------------------------------- jobs over a lake folder
 
 
 def land_bronze_job(spark: SparkSession, root: str) -> DataFrame:
-    return write_bronze(land_bronze(table(spark, root, "captures")), run_folder(spark, "bronze"))
+    out = run_folder(spark, "bronze")
+    return write_bronze(staged(land_bronze(table(spark, root, "captures")), f"{out}/staging"), f"{out}/landed")
 
 
 def run_medallion_job(spark: SparkSession, root: str) -> DataFrame:

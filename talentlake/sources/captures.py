@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.functions.text import strip
+from talentlake.functions.text import nonempty, strip
 from talentlake.session import table
 
 # Verdict labels, in the order the tests are applied.
@@ -157,7 +157,7 @@ def ingest_search_pages(captures: DataFrame, platform: str = "gupy", keep_raw: b
         F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")).alias("pos", "item"),
     )
     it = F.col("item")
-    career = F.regexp_replace(vstr(it, "$.careerPageUrl"), "/+$", "")
+    career = F.regexp_replace(nonempty(vstr(it, "$.careerPageUrl")), "/+$", "")
     source_id = vstr(it, "$.id")
     url = F.when(career.isNotNull() & source_id.isNotNull(), F.concat(career, F.lit("/job/"), source_id)).otherwise(
         vstr(it, "$.jobUrl")
@@ -183,7 +183,7 @@ WITH v AS (SELECT DISTINCT ON (seq) seq, query, CASE WHEN json_valid(body) THEN
 c AS (SELECT * FROM v WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'),
 i AS (SELECT seq, query, CAST(r.i AS INTEGER) AS pos, json_extract(body, '$.data[' || r.i || ']') AS item
       FROM c, range(CAST(json_array_length(body, '$.data') AS BIGINT)) r(i)),
-f AS (SELECT seq, query, pos, item, rtrim(json_extract_string(item, '$.careerPageUrl'), '/') AS career,
+f AS (SELECT seq, query, pos, item, rtrim(nullif(json_extract_string(item, '$.careerPageUrl'), ''), '/') AS career,
              json_extract_string(item, '$.id') AS sid FROM i)
 SELECT seq AS capture_seq, pos, sid AS source_id, json_extract_string(item, '$.name') AS title,
   coalesce(json_extract_string(item, '$.companyName'), json_extract_string(item, '$.careerPageName')) AS company,

@@ -44,7 +44,10 @@ def bronze_landing(postings: DataFrame) -> DataFrame:
 def write_bronze(postings: DataFrame, path: str) -> DataFrame:
     """Land postings under ``path``, partitioned by platform and ingest day, once per record id.
 
-    Returns what was landed for these postings, read back from storage.
+    Record ids already landed are skipped, so writing the same input twice leaves
+    one copy. Returns the landing rows of these postings (one per record id); the
+    written folder is not listed again, since at one folder per platform and day
+    listing it costs more than the write.
     """
     spark = postings.sparkSession
     landing = bronze_landing(postings)
@@ -55,15 +58,7 @@ def write_bronze(postings: DataFrame, path: str) -> DataFrame:
                            "left_anti")
     # One writer per (platform, day): each task appends to its own partition folders.
     new.repartition(*BRONZE_PARTITIONS).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(path)
-    landed = spark.read.parquet(path)
-    return landed.join(landing.select("record_id"), "record_id", "left_semi").select(
-        "record_id",
-        F.col("platform").cast("string").alias("platform"),
-        F.col("ingest_date").cast("date").alias("ingest_date"),
-        "query",
-        "fetched_at",
-        "seq",
-    )
+    return landing.select("record_id", "platform", "ingest_date", "query", "fetched_at", "seq")
 
 
 # --------------------------------------------------------------------------- silver
