@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+# Enough buckets that numbering runs on many tasks at once; the offsets table has one row per bucket.
+DEFAULT_BUCKETS = 4096
 
 
 def assign_keys(new_rows: DataFrame, order: Sequence[str], key: str, base: DataFrame,

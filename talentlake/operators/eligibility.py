@@ -64,13 +64,12 @@ def posting_fields(bronze: DataFrame) -> DataFrame:
     title = F.coalesce(_blank_to_null(F.col("title")), F.try_variant_get(raw, "$.name", "string"), F.lit(""))
     location = F.coalesce(F.col("location"), F.try_variant_get(raw, "$.locationsText", "string"), F.lit(""))
     description = F.coalesce(_blank_to_null(F.col("description")), F.col("html"), F.lit(""))
-    loc_text = strip(F.concat_ws(" ", F.lit(""), location))
     return bronze.select(
         "*",
         title.alias("__title"),
         F.col("work_model").alias("__model"),
-        loc_text.alias("__loc_text"),
-        F.concat_ws(" ", title, loc_text, description).alias("__full_text"),
+        location.alias("__loc_text"),
+        F.concat_ws(" ", title, location, description).alias("__full_text"),
         F.lit(None).cast("string").alias("__country"),
     )
 
