@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.functions.dates import ntz_literal
 from talentlake.operators.gates import gate_scored
 from talentlake.operators.postings import alert_key
 from talentlake.session import run_folder, table
@@ -233,7 +234,7 @@ def write_outbox(rendered: DataFrame, outbox: str, ledger: str, batch_id: str, c
     keys = rows.select(
         "alert_key",
         F.lit(ledger_name).alias("ledger"),
-        F.lit(sent_at).cast("timestamp_ntz").alias("sent_at"),
+        ntz_literal(sent_at).alias("sent_at"),
         "chat_id",
         "batch_id",
     ).dropDuplicates(["alert_key"])

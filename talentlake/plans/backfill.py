@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.functions.dates import ntz_literal
 from talentlake.functions.rules import OTHER_ROLE, UNKNOWN_SENIORITY
 from talentlake.operators.normalize import mine_location, seniority, title_role
 from talentlake.operators.warehouse import enrich_sector
@@ -64,7 +65,7 @@ def backfill_silver(silver: DataFrame, catalog: DataFrame, as_of: dt.datetime) -
     )
     return staged.select(
         "record_id", "seq", vaga.alias("vaga"), "confianca", "campos_incertos",
-        F.lit(as_of).cast("timestamp_ntz").alias("reprocessado_em"),
+        ntz_literal(as_of).alias("reprocessado_em"),
     )
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.functions.dates import epoch_micros
 from talentlake.operators.alerts import build_alerts, gated_silver, new_alerts, render_alerts, write_outbox
 from talentlake.operators.extraction import retry_extractions
 from talentlake.operators.warehouse import STAR_TABLES, load_silver
@@ -109,7 +110,7 @@ def silver_from_answers(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     ).drop(when["record_id"])
     silver = valid.select(
         "record_id",
-        F.unix_micros(F.col("responded_at").cast("timestamp")).alias("seq"),
+        epoch_micros(F.col("responded_at")).alias("seq"),
         F.col("vaga").withField("data_coleta", F.coalesce(F.col("vaga.data_coleta"), F.to_date("responded_at"))).alias(
             "vaga"),
         "confianca",

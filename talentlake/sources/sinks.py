@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from talentlake.functions.dates import ntz_literal
 from talentlake.session import run_folder, table
 
 BRONZE_PARTITIONS = ["platform", "ingest_date"]
@@ -95,7 +96,7 @@ def snapshot_rows(shortlist: DataFrame, mode: str, as_of: dt.datetime | Column)
         "record_id", F.col("vaga.titulo_original").alias("titulo_original"), F.col("vaga.empresa").alias("empresa")
     )
     total = rows.agg(F.count(F.lit(1)).alias("total_jobs"))
-    when = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    when = as_of if isinstance(as_of, Column) else ntz_literal(as_of)
     return rows.join(F.broadcast(total), how="cross").select(
         "record_id",
         "titulo_original",
