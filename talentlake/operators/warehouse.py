@@ -297,7 +297,7 @@ FROM s LEFT JOIN b ON s.record_id = b.record_id
 
 
 def _latest_collection(silver: DataFrame) -> dt.date:
-    """Reference date of a load when none is given: the latest collection date in silver."""
+    """As-of date of a load when none is given: the latest collection date in silver."""
     row = silver.agg(F.max("vaga.data_coleta").alias("d")).first()
     return row["d"] if row and row["d"] is not None else dt.date(1970, 1, 1)
 

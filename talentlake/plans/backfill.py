@@ -4,7 +4,7 @@ Role and seniority are recomputed from the original title; a fallback label
 (``Outro``, ``Não Informada``) never replaces a label already present. An empty
 location is mined from the title and summary, and an empty sector is filled from
 the company catalogue. Fields are replaced with ``withField`` so the nested
-silver layout is kept, and the run is stamped with its reference time.
+silver layout is kept, and the run is stamped with its as-of time.
 """
 
 from __future__ import annotations
