@@ -64,8 +64,11 @@ def run_shortlist(postings: DataFrame, ledger: DataFrame, mode: str = "test",
 
 
 def rejection_funnel(postings: DataFrame, ledger: DataFrame, mode: str = "test",
-                     as_of: dt.datetime | DataFrame | None = None) -> DataFrame:
-    """One row: total, unique, wrong_title, not_remote, not_brazil, old, already_sent and valid counts."""
+                     as_of: dt.datetime | DataFrame | None = None, dry_run: bool = False) -> DataFrame:
+    """One row: total, unique, wrong_title, not_remote, not_brazil, old, already_sent, valid and sent counts.
+
+    ``sent`` is what the run alerts on (every valid posting); a dry run sends none.
+    """
     days = SNAPSHOT_DAYS[mode]
     staged = screen(postings, ledger, as_of if as_of is not None else latest_fetch(postings), days)
     counts = staged.agg(
@@ -76,6 +79,7 @@ def rejection_funnel(postings: DataFrame, ledger: DataFrame, mode: str = "test",
     total = postings.agg(F.count(F.lit(1)).alias("total"))
     return total.crossJoin(counts).select(
         "total", "unique", WRONG_TITLE, NOT_REMOTE, NOT_BRAZIL, OLD, ALREADY_SENT, "valid",
+        (F.lit(0).cast("bigint") if dry_run else F.col("valid")).alias("sent"),
         F.lit(mode).alias("mode"), F.lit(days).alias("days_filter"),
     )
 
