@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from talentlake.operators.eligibility import NOT_BRAZIL, NOT_REMOTE, OLD, check_eligibility, posting_fields
 from talentlake.operators.freshness import latest_fetch, resolve_published, with_as_of
 from talentlake.operators.normalize import seniority, title_role
-from talentlake.operators.postings import add_keys, dedupe_first, relevant_title
+from talentlake.operators.postings import add_keys, relevant_title
 from talentlake.session import run_folder, table
 from talentlake.sources.sinks import SNAPSHOT_DAYS
 
@@ -25,11 +25,21 @@ LEDGER = "shortlist"
 WRONG_TITLE, ALREADY_SENT = "wrong_title", "already_sent"
 
 
+# Columns of a posting that the shortlist reads after deduplication.
+SCREEN_COLUMNS = ["platform", "query", "source_id", "title", "company", "location", "work_model", "description",
+                  "url", "html", "raw", "alert_key"]
+
+
 def first_per_key(postings: DataFrame) -> DataFrame:
-    """The first-arrived row of each posting key (ties by ``record_id``), whole."""
+    """The first-arrived row of each posting key (smallest ``seq``, ties by ``record_id``).
+
+    One aggregate keeps the whole first row: it is combined map-side, so a key
+    holding a large share of the rows leaves each task as one row, and the
+    postings are shuffled once (no join back, no second deduplication).
+    """
     keyed = add_keys(postings)
-    firsts = dedupe_first(keyed, ["posting_key"]).select("posting_key", "record_id")
-    return keyed.join(firsts, ["posting_key", "record_id"], "left_semi").dropDuplicates(["record_id"])
+    first = keyed.groupBy("posting_key").agg(F.min(F.struct("seq", "record_id", *SCREEN_COLUMNS)).alias("__f"))
+    return first.select("posting_key", "__f.*")
 
 
 def screen(postings: DataFrame, ledger: DataFrame, as_of: dt.datetime | DataFrame, days: int) -> DataFrame:

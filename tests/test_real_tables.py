@@ -129,3 +129,15 @@ def test_union_sources_keeps_every_row_in_source_order(spark, request, which):
     by_source = dict(out.groupBy("source").count().collect())
     assert by_source == {i: p.count() for i, p in enumerate(parts, start=1)}
     assert out.filter((F.col("source") == 3) & F.col("pos").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_shortlist_first_rows_match_dedupe(spark, request, which):
+    from talentlake.operators.postings import add_keys, dedupe_first
+    from talentlake.plans.shortlist import first_per_key
+
+    root = request.getfixturevalue(which)
+    bronze = _t(spark, root, "bronze_postings")
+    firsts = {(r["posting_key"], r["record_id"], r["seq"]) for r in first_per_key(bronze).collect()}
+    chosen = {(r["posting_key"], r["record_id"], r["seq"]) for r in dedupe_first(add_keys(bronze), ["posting_key"]).collect()}
+    assert firsts == chosen
