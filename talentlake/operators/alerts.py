@@ -244,13 +244,19 @@ def write_outbox(rendered: DataFrame, outbox: str, ledger: str, batch_id: str, c
 
 
 def new_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Alerts whose key was never sent, once per key (the first by ``seq``)."""
-    sent = ledger.select("alert_key").distinct()
-    fresh = alerts.join(sent, "alert_key", "left_anti")
-    first = fresh.groupBy("alert_key").agg(F.min(F.struct("seq", "record_id")).alias("__f")).select(
+    """Alerts whose key was never sent, once per key (the first by ``seq``, then ``record_id``).
+
+    The first alert of each key is picked by an aggregate before any join, so a key
+    repeated many times (a posting fetched again and again) is one row per task
+    when it meets the ledger; the chosen alerts are then taken back by
+    (key, record id), which spreads a hot key over many tasks.
+    """
+    firsts = alerts.groupBy("alert_key").agg(F.min(F.struct("seq", "record_id")).alias("__f")).select(
         "alert_key", F.col("__f.record_id").alias("record_id")
     )
-    return fresh.join(first, ["alert_key", "record_id"], "left_semi")
+    sent = ledger.select("alert_key").distinct()
+    unsent = firsts.join(sent, "alert_key", "left_anti")
+    return alerts.join(unsent, ["alert_key", "record_id"], "left_semi")
 
 
 # --------------------------------------------------------------------------- jobs over a lake folder

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.rules import OTHER_ROLE, RELEVANT_TITLE_TERMS
-from talentlake.session import table
+from talentlake.session import broadcast_if_small, table
 
 # Upper bound on search terms handled as a literal array inside each task.
 MAX_SEARCH_TERMS = 10_000
@@ -149,8 +149,14 @@ def distinct_terms(df: DataFrame, col: str = "query") -> list[str]:
 
 
 def skip_sent(df: DataFrame, ledger: DataFrame, key: str = "alert_key") -> DataFrame:
-    """Drop rows whose key was already sent (any ledger)."""
-    sent = ledger.select(F.col("alert_key").alias(key)).distinct()
+    """Drop rows whose key was already sent (any ledger).
+
+    The sent keys are broadcast when their count is within the checked bound, so
+    postings are not shuffled (a posting fetched many times shares one key);
+    beyond it the anti-join is a sort-merge join that adaptive execution splits
+    when a key is skewed.
+    """
+    sent = broadcast_if_small(ledger.select(F.col("alert_key").alias(key)).distinct())
     return df.join(sent, key, "left_anti")
 
 
