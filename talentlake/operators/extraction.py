@@ -314,17 +314,19 @@ def rule_answers(pending: DataFrame, attempt: int) -> DataFrame:
     """
     from talentlake.functions.rules import GATE2_STACK_POINTS
     from talentlake.operators.eligibility import remote_work
-    from talentlake.operators.normalize import mine_location, seniority, title_role
+    from talentlake.operators.normalize import seniority, title_role, with_mined_location
 
     title = F.coalesce(F.col("title_hint"), F.lit(""))
     text = F.coalesce(F.col("text"), F.lit(""))
-    lowered = F.lower(F.concat_ws(" ", title, text))
     terms = F.array(*[F.lit(t) for t, _ in GATE2_STACK_POINTS])
-    staged = pending.select(
+    base = pending.select(
         "record_id", "title_hint", "company_hint", "url_hint", "platform_hint", text.alias("__text"),
-        mine_location(F.concat_ws(" ", title, text)).alias("__place"),
-        remote_work(F.concat_ws(" ", title, text)).alias("__remote"),
-        F.filter(terms, lambda t: lowered.contains(t)).alias("__skills"),
+        F.concat_ws(" ", title, text).alias("__both"),
+    )
+    staged = with_mined_location(base, F.col("__both"), "__place").select(
+        "*",
+        remote_work(F.col("__both")).alias("__remote"),
+        F.filter(terms, lambda t: F.lower(F.col("__both")).contains(t)).alias("__skills"),
     )
     place = F.col("__place")
     vaga = F.struct(

@@ -12,7 +12,9 @@ filtered by a higher-order function, so each posting is scored in one pass.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,12 +104,16 @@ def title_score(title: Column, r: GateRules = DEFAULT_RULES) -> Column:
 
 
 def stack_score(text: Column, r: GateRules = DEFAULT_RULES) -> Column:
-    """``struct(score, flags)``: weights of the technologies named, each once, capped; first five named in the flag."""
-    weights = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(p).alias("p")) for t, p in r.stack_points])
-    found = F.filter(weights, lambda w: text.contains(w["t"]))
-    total = F.aggregate(found, F.lit(0), lambda acc, w: acc + w["p"])
-    names = F.transform(F.slice(found, 1, 5), lambda w: w["t"])
-    flags = F.when(F.size(found) > 0, F.array(F.concat(F.lit("TECH_STACK:"), F.array_join(names, ",")))).otherwise(
+    """``struct(score, flags)``: weights of the technologies named, each once, capped; first five named in the flag.
+
+    The weights are unrolled into one ``contains`` test per technology, so the
+    whole score is generated code (a higher-order function over the weights
+    would evaluate ``text`` again for every technology).
+    """
+    found = [text.contains(t) for t, _ in r.stack_points]
+    total = reduce(operator.add, [F.when(f, F.lit(p)).otherwise(F.lit(0)) for f, (_, p) in zip(found, r.stack_points)])
+    names = F.array_compact(F.array(*[F.when(f, F.lit(t)) for f, (t, _) in zip(found, r.stack_points)]))
+    flags = F.when(F.size(names) > 0, F.array(F.concat(F.lit("TECH_STACK:"), F.array_join(F.slice(names, 1, 5), ",")))).otherwise(
         F.array().cast("array<string>")
     )
     return F.struct(F.least(total, F.lit(r.stack_cap)).alias("score"), flags.alias("flags"))
@@ -212,15 +218,20 @@ def gate_scored_job(spark: SparkSession, root: str) -> DataFrame:
     return gate_scored(silver_gate_input(table(spark, root, "silver_postings")))
 
 
+def _with_text(silver: DataFrame) -> DataFrame:
+    """Gate input with the screened text computed once as a column."""
+    return silver_gate_input(silver).withColumn("__text", gate_text(F.col("title"), F.col("description")))
+
+
 def screen_remote_job(spark: SparkSession, root: str) -> DataFrame:
-    s = silver_gate_input(table(spark, root, "silver_postings"))
-    r = remote_screen(gate_text(F.col("title"), F.col("description")))
+    s = _with_text(table(spark, root, "silver_postings"))
+    r = remote_screen(F.col("__text"))
     return s.select("record_id", "title", r["ok"].alias("passes"), r["flag"].alias("flag"))
 
 
 def screen_location_job(spark: SparkSession, root: str) -> DataFrame:
-    s = silver_gate_input(table(spark, root, "silver_postings"))
-    r = location_screen(gate_text(F.col("title"), F.col("description")))
+    s = _with_text(table(spark, root, "silver_postings"))
+    r = location_screen(F.col("__text"))
     return s.select("record_id", "title", r["ok"].alias("passes"), r["flag"].alias("flag"))
 
 
@@ -231,6 +242,6 @@ def score_titles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_stack_job(spark: SparkSession, root: str) -> DataFrame:
-    s = silver_gate_input(table(spark, root, "silver_postings"))
-    r = stack_score(gate_text(F.col("title"), F.col("description")))
+    s = _with_text(table(spark, root, "silver_postings"))
+    r = stack_score(F.col("__text"))
     return s.select("record_id", "title", r["score"].alias("stack_score"), r["flags"].alias("flags"))

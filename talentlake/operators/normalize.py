@@ -139,29 +139,60 @@ def standardize_location(cidade: Column, estado: Column, pais: Column) -> Column
     )
 
 
-def mine_location(text: Column) -> Column:
-    """Find ``city, state`` in free text: ``struct(cidade, estado, pais, regiao, is_remote)``.
+# Separates the pattern groups packed into one string by ``mine_location_groups``.
+_GROUP_SEP = "\u0001"
 
-    Remote mentions only set the flag. Four case-sensitive patterns are tried in
-    order; only each pattern's first match counts, and the first whose state is a
-    real state code wins. The city is title-cased.
+
+def mine_location_groups(text: Column) -> Column:
+    """The (city, state) groups of each text pattern's first match, packed into one string.
+
+    Each pattern scans the text twice (one group each); packing the groups into a
+    single string column lets later steps read them without scanning again.
     """
-    remote = matches_any(text, rules.LOCATION_REMOTE_MARKERS)
-    found = None
+    groups = []
     for pattern in rules.TEXT_LOCATION_PATTERNS:
         p = "(?Ud)" + pattern
-        state = F.regexp_extract(text, p, 2)
-        city = F.regexp_extract(text, p, 1)
-        hit = F.when(F.coalesce(text.rlike(p), F.lit(False)) & is_state_code(state), F.struct(
-            title_case(strip(city)).alias("cidade"), state.alias("estado")
+        groups += [F.regexp_extract(text, p, 1), F.regexp_extract(text, p, 2)]
+    return F.concat_ws(_GROUP_SEP, *groups)
+
+
+def place_from_groups(groups: Column, remote: Column) -> Column:
+    """``struct(cidade, estado, pais, regiao, is_remote)`` from packed groups: the first real state wins."""
+    parts = F.split(groups, _GROUP_SEP)
+    found = None
+    for i in range(len(rules.TEXT_LOCATION_PATTERNS)):
+        city, state = F.get(parts, 2 * i), F.get(parts, 2 * i + 1)
+        hit = F.when(is_state_code(state), F.struct(
+            title_case(strip(city)).alias("cidade"), state.alias("estado"), F.lit("Brasil").alias("pais"),
+            region_of(state).alias("regiao"), remote.alias("is_remote"),
         ))
         found = hit if found is None else F.coalesce(found, hit)
-    return F.struct(
-        found["cidade"].alias("cidade"),
-        found["estado"].alias("estado"),
-        F.lit("Brasil").alias("pais"),
-        region_of(found["estado"]).alias("regiao"),
-        F.coalesce(remote, F.lit(False)).alias("is_remote"),
+    none = F.struct(
+        F.lit(None).cast("string").alias("cidade"), F.lit(None).cast("string").alias("estado"),
+        F.lit("Brasil").alias("pais"), F.lit(None).cast("string").alias("regiao"), remote.alias("is_remote"),
+    )
+    return F.coalesce(found, none)
+
+
+def mine_location(text: Column) -> Column:
+    """Find ``city, state`` in free text: ``struct(cidade, estado, pais, regiao, is_remote)``.
+
+    Remote mentions only set the flag. Four case-sensitive patterns are tried in
+    order; only each pattern's first match counts, and the first whose state is a
+    real state code wins. The city is title-cased. For large texts prefer
+    ``with_mined_location``, which scans each text once per pattern group.
+    """
+    remote = F.coalesce(matches_any(text, rules.LOCATION_REMOTE_MARKERS), F.lit(False))
+    return place_from_groups(mine_location_groups(text), remote)
+
+
+def with_mined_location(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add column ``name`` with the place found in ``text``, scanning the text once per pattern group."""
+    staged = df.withColumn("__mine_groups", mine_location_groups(text)).withColumn(
+        "__mine_remote", F.coalesce(matches_any(text, rules.LOCATION_REMOTE_MARKERS), F.lit(False))
+    )
+    return staged.withColumn(name, place_from_groups(F.col("__mine_groups"), F.col("__mine_remote"))).drop(
+        "__mine_groups", "__mine_remote"
     )
 
 
@@ -189,7 +220,8 @@ def standardize_locations(silver: DataFrame) -> DataFrame:
 def mine_locations(df: DataFrame, text_cols: list[str]) -> DataFrame:
     """Add the place and remote flag found in the given free-text columns."""
     text = F.concat_ws(" ", *[F.col(c) for c in text_cols])
-    return df.withColumn("__loc", mine_location(text)).select("*", "__loc.*").drop("__loc")
+    return with_mined_location(df.withColumn("__text", text), F.col("__text"), "__loc").select(
+        "*", "__loc.*").drop("__loc", "__text")
 
 
 # --------------------------------------------------------------------------- jobs over a lake folder

@@ -103,28 +103,34 @@ def search_postings(df: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per (posting, term) where the term is in the title or description, or is a tag.
 
     Search terms are a short configured list; they travel to the tasks as one
-    literal array, so each posting is tested against every term without a join.
+    literal array (lower-cased once, at planning), so each posting is tested
+    against every term without a join. Title, description and tags are
+    lower-cased once per posting, before the per-term tests.
     """
     clean = sorted({t for t in terms if t is not None})
     if len(clean) > MAX_SEARCH_TERMS:
         raise ValueError(f"at most {MAX_SEARCH_TERMS} search terms are supported, got {len(clean)}")
-    lit_terms = F.array(*[F.lit(t) for t in clean]) if clean else F.array().cast("array<string>")
-    title, desc = F.lower(F.col("title")), F.lower(F.col("description"))
-    tags = F.transform(F.coalesce(F.col("tags"), F.array().cast("array<string>")), lambda t: F.lower(t))
+    lit_terms = F.array(*[F.struct(F.lit(t).alias("term"), F.lower(F.lit(t)).alias("low")) for t in clean]) if clean \
+        else F.array().cast("array<struct<term:string,low:string>>")
+    lowered = df.select(
+        "record_id",
+        F.lower(F.col("title")).alias("__t"),
+        F.lower(F.col("description")).alias("__d"),
+        F.transform(F.coalesce(F.col("tags"), F.array().cast("array<string>")), lambda t: F.lower(t)).alias("__g"),
+    )
 
     def hit(t: Column) -> Column:
-        lt = F.lower(t)
         return F.struct(
-            t.alias("term"),
-            F.coalesce(title.contains(lt), F.lit(False)).alias("in_title"),
-            F.coalesce(desc.contains(lt), F.lit(False)).alias("in_description"),
-            F.coalesce(F.array_contains(tags, lt), F.lit(False)).alias("in_tags"),
+            t["term"].alias("term"),
+            F.coalesce(F.col("__t").contains(t["low"]), F.lit(False)).alias("in_title"),
+            F.coalesce(F.col("__d").contains(t["low"]), F.lit(False)).alias("in_description"),
+            F.coalesce(F.array_contains(F.col("__g"), t["low"]), F.lit(False)).alias("in_tags"),
         )
 
     hits = F.filter(
         F.transform(lit_terms, hit), lambda h: h["in_title"] | h["in_description"] | h["in_tags"]
     )
-    return df.select("record_id", F.explode(hits).alias("h")).select(
+    return lowered.select("record_id", F.explode(hits).alias("h")).select(
         "record_id", "h.term", "h.in_title", "h.in_description", "h.in_tags"
     )
 

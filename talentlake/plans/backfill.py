@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from talentlake.functions.dates import ntz_literal
 from talentlake.functions.rules import OTHER_ROLE, UNKNOWN_SENIORITY
-from talentlake.operators.normalize import mine_location, seniority, title_role
+from talentlake.operators.normalize import seniority, title_role, with_mined_location
 from talentlake.operators.warehouse import enrich_sector
 from talentlake.session import run_folder, table
 from talentlake.sources.sinks import write_silver
@@ -42,12 +42,13 @@ def backfill_silver(silver: DataFrame, catalog: DataFrame, as_of: dt.datetime) -
     sectors = enrich_sector(once, catalog).select("record_id", F.col("sector").alias("__sector"))
     v = F.col("vaga")
     title = F.coalesce(v["titulo_original"], F.lit(""))
-    staged = (
+    labelled = (
         once.join(sectors, "record_id", "left")
         .withColumn("__role", title_role(title))
         .withColumn("__level", seniority(title))
-        .withColumn("__mined", mine_location(F.concat_ws(" ", title, F.coalesce(v["descricao_resumida"], F.lit("")))))
+        .withColumn("__mine_text", F.concat_ws(" ", title, F.coalesce(v["descricao_resumida"], F.lit(""))))
     )
+    staged = with_mined_location(labelled, F.col("__mine_text"), "__mined").drop("__mine_text")
     mined = F.col("__mined")
     found = mined["cidade"].isNotNull() | mined["estado"].isNotNull()
     new_loc = F.when(
