@@ -362,6 +362,8 @@ def extract_postings(docs: DataFrame, answer: Answerer, folder: str, max_attempt
     all_docs = docs.select(*DOC_COLUMNS)
     pending = all_docs
     for attempt in range(1, int(max_attempts) + 1):
+        if attempt > 1 and pending.isEmpty():
+            break
         answers = f"{base}/responses/attempt={attempt}"
         answer(pending, attempt).write.mode("overwrite").parquet(answers)
         answered = spark.read.parquet(answers).join(pending, "record_id")
@@ -382,6 +384,7 @@ def extract_postings(docs: DataFrame, answer: Answerer, folder: str, max_attempt
         pending = all_docs.join(done, "record_id", "left_anti")
     verdicts = spark.read.parquet(f"{base}/verdicts")
     passed = verdicts.filter(F.size("errors") == 0).withColumn("status", F.lit("valid"))
+    # Rejected at the last attempt made; when every document passed early, nothing is left here.
     last = verdicts.filter(F.col("attempt") == int(max_attempts)).filter(F.size("errors") > 0)
     unanswered = pending.join(last.select("record_id"), "record_id", "left_anti").select(
         "record_id", F.lit(int(max_attempts)).alias("attempts"),
