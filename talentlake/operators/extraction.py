@@ -318,15 +318,16 @@ def rule_answers(pending: DataFrame, attempt: int) -> DataFrame:
 
     title = F.coalesce(F.col("title_hint"), F.lit(""))
     text = F.coalesce(F.col("text"), F.lit(""))
-    terms = F.array(*[F.lit(t) for t, _ in GATE2_STACK_POINTS])
     base = pending.select(
         "record_id", "title_hint", "company_hint", "url_hint", "platform_hint", text.alias("__text"),
         F.concat_ws(" ", title, text).alias("__both"),
     )
-    staged = with_mined_location(base, F.col("__both"), "__place").select(
+    staged = with_mined_location(base.withColumn("__low", F.lower(F.col("__both"))), F.col("__both"), "__place")
+    low = F.col("__low")
+    staged = staged.select(
         "*",
         remote_work(F.col("__both")).alias("__remote"),
-        F.filter(terms, lambda t: F.lower(F.col("__both")).contains(t)).alias("__skills"),
+        F.array_compact(F.array(*[F.when(low.contains(t), F.lit(t)) for t, _ in GATE2_STACK_POINTS])).alias("__skills"),
     )
     place = F.col("__place")
     vaga = F.struct(
