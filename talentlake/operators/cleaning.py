@@ -38,7 +38,7 @@ def prepare_documents(bronze: DataFrame) -> DataFrame:
     Hints fall back to the source payload: ``name`` for the title, ``companyName``
     then the landing metadata for the company, ``jobUrl`` for the URL.
     """
-    raw = F.try_parse_json(F.col("raw"))
+    raw = F.col("__payload")
     title, desc, html = nonempty(F.col("title")), nonempty(F.col("description")), nonempty(F.col("html"))
     built = F.concat(
         F.lit("<h1>"), F.coalesce(F.col("title"), F.lit("")), F.lit("</h1><div>"),
@@ -47,6 +47,7 @@ def prepare_documents(bronze: DataFrame) -> DataFrame:
     return (
         bronze.dropDuplicates(["record_id"])
         .filter(html.isNotNull() | title.isNotNull() | desc.isNotNull())
+        .withColumn("__payload", F.try_parse_json(F.col("raw")))
         .select(
             "record_id",
             "seq",

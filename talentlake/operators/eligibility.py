@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from talentlake.functions import rules
 from talentlake.functions.text import matches_any, strip
-from talentlake.operators.freshness import flag_recent, latest_fetch, resolve_published, with_as_of
+from talentlake.operators.freshness import flag_recent, latest_fetch, with_as_of, with_published
 from talentlake.session import table
 
 NOT_REMOTE, NOT_BRAZIL, OLD = "not_remote", "not_brazil", "old"
@@ -60,18 +60,18 @@ def domestic(location_text: Column, country: Column | None = None) -> Column:
 
 def posting_fields(bronze: DataFrame) -> DataFrame:
     """Bronze postings as the fields the rules read: title, work model, location text, text and country."""
-    raw = F.try_parse_json(F.col("raw"))
+    raw = F.col("__payload")
     title = F.coalesce(_blank_to_null(F.col("title")), F.try_variant_get(raw, "$.name", "string"), F.lit(""))
     location = F.coalesce(F.col("location"), F.try_variant_get(raw, "$.locationsText", "string"), F.lit(""))
     description = F.coalesce(_blank_to_null(F.col("description")), F.col("html"), F.lit(""))
-    return bronze.select(
+    return bronze.withColumn("__payload", F.try_parse_json(F.col("raw"))).select(
         "*",
         title.alias("__title"),
         F.col("work_model").alias("__model"),
         location.alias("__loc_text"),
         F.concat_ws(" ", title, location, description).alias("__full_text"),
         F.lit(None).cast("string").alias("__country"),
-    )
+    ).drop("__payload")
 
 
 def silver_fields(silver: DataFrame) -> DataFrame:
@@ -136,9 +136,8 @@ def flag_domestic_job(spark: SparkSession, root: str) -> DataFrame:
 def eligible_bronze(bronze: DataFrame, as_of: dt.datetime | DataFrame, days: int = 7) -> DataFrame:
     """Bronze postings (one per record) with the three verdicts, against ``as_of``."""
     once = bronze.dropDuplicates(["record_id"])
-    resolved = with_as_of(once.withColumn("__pub", resolve_published(F.col("raw"))), as_of).withColumn(
-        "published_at", F.col("__pub.published_at")
-    ).drop("__pub")
+    resolved = with_as_of(with_published(once), as_of).withColumn("published_at", F.col("__pub.published_at")).drop(
+        "__pub")
     return _drop_work(check_eligibility(posting_fields(resolved), F.col("as_of"), days))
 
 

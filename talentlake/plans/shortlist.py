@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.operators.eligibility import NOT_BRAZIL, NOT_REMOTE, OLD, check_eligibility, posting_fields
-from talentlake.operators.freshness import latest_fetch, resolve_published, with_as_of
+from talentlake.operators.freshness import latest_fetch, with_as_of, with_published
 from talentlake.operators.normalize import seniority, title_role
 from talentlake.operators.postings import add_keys, relevant_title
 from talentlake.session import run_folder, table
@@ -47,9 +47,7 @@ def screen(postings: DataFrame, ledger: DataFrame, as_of: dt.datetime | DataFram
     unique = first_per_key(postings)
     titled = unique.withColumn("__title_text", F.coalesce(F.col("title"), F.lit("")))
     titled = titled.withColumn("titulo_normalizado", title_role(F.col("__title_text")))
-    resolved = with_as_of(titled.withColumn("__pub", resolve_published(F.col("raw"))), as_of).withColumn(
-        "published_at", F.col("__pub.published_at")
-    )
+    resolved = with_as_of(with_published(titled), as_of).withColumn("published_at", F.col("__pub.published_at"))
     checked = check_eligibility(posting_fields(resolved), F.col("as_of"), days)
     sent = ledger.filter(F.col("ledger") == LEDGER).select(F.col("alert_key").alias("posting_key")).distinct()
     flagged = checked.join(sent.withColumn("__sent", F.lit(True)), "posting_key", "left")
