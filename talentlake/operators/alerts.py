@@ -243,14 +243,18 @@ def write_outbox(rendered: DataFrame, outbox: str, ledger: str, batch_id: str, c
     return spark.read.parquet(outbox).filter(F.col("batch_id") == batch_id)
 
 
-def new_alerts(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
+def new_alerts(alerts: DataFrame, ledger: DataFrame, stage: str | None = None) -> DataFrame:
     """Alerts whose key was never sent, once per key (the first by ``seq``, then ``record_id``).
 
     The first alert of each key is picked by an aggregate before any join, so a key
     repeated many times (a posting fetched again and again) is one row per task
     when it meets the ledger; the chosen alerts are then taken back by
-    (key, record id), which spreads a hot key over many tasks.
+    (key, record id), which spreads a hot key over many tasks. The alerts are read
+    twice; with ``stage`` they are written there first, so the gate runs once.
     """
+    if stage is not None:
+        alerts.write.mode("overwrite").parquet(stage)
+        alerts = alerts.sparkSession.read.parquet(stage)
     firsts = alerts.groupBy("alert_key").agg(F.min(F.struct("seq", "record_id")).alias("__f")).select(
         "alert_key", F.col("__f.record_id").alias("record_id")
     )
@@ -284,8 +288,8 @@ def write_outbox_job(spark: SparkSession, root: str) -> DataFrame:
     """Alert on silver postings not yet in the sent ledger: outbox first, then the ledger."""
     silver = table(spark, root, "silver_postings")
     ledger = table(spark, root, "sent_ledger")
-    fresh = new_alerts(build_alerts(gated_silver(silver)), ledger)
     out = run_folder(spark, "alerts")
+    fresh = new_alerts(build_alerts(gated_silver(silver)), ledger, stage=f"{out}/staging/alerts")
     latest = silver.agg(F.max("vaga.data_coleta")).first()[0] or dt.date(1970, 1, 1)
     sent_at = dt.datetime.combine(latest, dt.time())
     return write_outbox(render_alerts(fresh, "v2"), f"{out}/outbox", f"{out}/sent_ledger", "batch-0001", "chat",

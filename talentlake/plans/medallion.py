@@ -97,13 +97,17 @@ def land_bronze(captures: DataFrame) -> DataFrame:
     ).withColumn("raw", with_metadata(F.col("raw"), F.col("meta").dropFields("company")))
 
 
-def silver_from_answers(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def silver_from_answers(responses: DataFrame, stage: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(silver records, quarantined records) settled from stored model answers.
 
     A record's arrival order is the time of the answer that settled it; a record
-    without a collection date takes that answer's date.
+    without a collection date takes that answer's date. Both outputs read the
+    settled answers; with ``stage`` they are written there first, so the answers
+    are repaired and validated once.
     """
     settled = retry_extractions(responses)
+    if stage is not None:
+        settled = staged(settled, stage)
     when = responses.groupBy("record_id", "attempt").agg(F.max("responded_at").alias("responded_at"))
     valid = settled.filter(F.col("status") == "valid").join(
         when, (settled["record_id"] == when["record_id"]) & (settled["attempts"] == when["attempt"])
@@ -125,7 +129,7 @@ def run_medallion(spark: SparkSession, root: str, out: str, as_of: dt.datetime,
     stages: list[tuple[str, DataFrame]] = []
     bronze = write_bronze(staged(land_bronze(table(spark, root, "captures")), f"{out}/staging/bronze"), f"{out}/bronze")
     stages.append(("bronze", bronze))
-    silver_rows, rejected = silver_from_answers(table(spark, root, "model_responses"))
+    silver_rows, rejected = silver_from_answers(table(spark, root, "model_responses"), f"{out}/staging/settled")
     write_quarantine(rejected, f"{out}/quarantine/extraction", F.array_join("errors", ","))
     silver = write_silver(silver_rows, f"{out}/silver")
     stages.append(("silver", silver))
@@ -135,7 +139,8 @@ def run_medallion(spark: SparkSession, root: str, out: str, as_of: dt.datetime,
     exported = export_gold(spark, loaded, f"{out}/export")
     stages.append(("exported_objects", exported.filter(F.col("ok"))))
     if alerts:
-        fresh = new_alerts(build_alerts(gated_silver(silver)), table(spark, root, "sent_ledger"))
+        fresh = new_alerts(build_alerts(gated_silver(silver)), table(spark, root, "sent_ledger"),
+                           stage=f"{out}/staging/alerts")
         outbox = write_outbox(render_alerts(fresh, "v2"), f"{out}/outbox", f"{out}/sent_ledger", batch_id, chat_id,
                               as_of)
         stages.append(("alerts", outbox))

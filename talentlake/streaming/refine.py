@@ -57,6 +57,8 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
         done = earlier(spark, f"{out}/silver", batch_id)
         pending = records if done is None else records.join(done.select("record_id"), "record_id", "left_anti")
         settled = retry_extractions(responses.join(pending.select("record_id"), "record_id", "left_semi"))
+        settled.write.mode("overwrite").parquet(f"{out}/staging/settled/batch_id={batch_id}")
+        settled = spark.read.parquet(f"{out}/staging/settled/batch_id={batch_id}")
         valid = settled.filter(F.col("status") == "valid").join(pending, "record_id")
         silver = valid.select(
             "record_id",
@@ -104,7 +106,7 @@ def alerts_handler(spark: SparkSession, root: str, out: str, chat_id: str = "cha
     def handle(batch: DataFrame, batch_id: int) -> None:
         sent = earlier(spark, f"{out}/sent_ledger", batch_id)
         ledger = base_ledger if sent is None else base_ledger.unionByName(sent.select("alert_key"))
-        fresh = new_alerts(build_alerts(gated_silver(batch)), ledger)
+        fresh = new_alerts(build_alerts(gated_silver(batch)), ledger, stage=f"{out}/staging/batch_id={batch_id}")
         rendered = render_alerts(fresh, "v2").withColumn("chat_id", F.lit(chat_id))
         write_batch(rendered, f"{out}/outbox", batch_id)
         messages = spark.read.parquet(f"{out}/outbox").filter(F.col("batch_id") == batch_id)
