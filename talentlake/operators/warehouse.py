@@ -194,9 +194,9 @@ def load_facts(silver: DataFrame, fact: DataFrame, companies: DataFrame, places:
     confidence DECIMAL(3,2); a blank company or a value that overflows sends the row
     to quarantine. New ``vaga_sk`` values are above every existing key.
 
-    Numbering reads the rows twice (per-bucket counts, then the rows); with
-    ``stage`` the joined rows are written there first, so the silver scan, the
-    deduplication and the joins run once.
+    The candidates are read three times (quarantine, per-bucket counts, numbered
+    rows); with ``stage`` they are written there first, so the silver scan, the
+    deduplication and the anti-join against the facts run once.
     """
     cand = fact_candidates(silver, fact, as_of).select(
         "*",
@@ -211,6 +211,9 @@ def load_facts(silver: DataFrame, fact: DataFrame, companies: DataFrame, places:
         .when(F.col("confianca_extracao").isNull(), F.lit("confidence overflows DECIMAL(3,2)"))
     )
     checked = cand.withColumn("reason", reason)
+    if stage is not None:
+        checked.write.mode("overwrite").parquet(stage)
+        checked = checked.sparkSession.read.parquet(stage)
     bad = checked.filter(F.col("reason").isNotNull())
     good = checked.filter(F.col("reason").isNull()).withColumn("__norm", norm_name(F.col("__empresa")))
     comp = broadcast_if_small(companies.select(F.col("nome_normalizado").alias("__norm"), "empresa_sk"),
@@ -219,9 +222,6 @@ def load_facts(silver: DataFrame, fact: DataFrame, companies: DataFrame, places:
     joined = good.join(comp, "__norm", "left")
     joined = joined.join(plc, _null_safe_on(joined, plc, ["cidade", "estado", "pais"]), "left").drop(
         plc["cidade"]).drop(plc["estado"]).drop(plc["pais"])
-    if stage is not None:
-        joined.write.mode("overwrite").parquet(stage)
-        joined = joined.sparkSession.read.parquet(stage)
     keyed = assign_keys(joined, ["record_id"], "vaga_sk", max_key(fact, "vaga_sk"))
     return keyed.select(*FACT_COLUMNS), bad.drop("__min", "__max", "__conf")
 
