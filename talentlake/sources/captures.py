@@ -125,11 +125,13 @@ def vstring_only(v: Column, path: str) -> Column:
 
 
 def is_json_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when ``v`` is a JSON object (a shallow cast to a map: nested values are not walked)."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def is_json_array(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
+    """True when ``v`` is a JSON array (a shallow cast: elements are not walked)."""
+    return F.try_variant_get(v, "$", "array<variant>").isNotNull()
 
 
 def has_key(v: Column, key: str) -> Column:
