@@ -231,7 +231,7 @@ def load_facts(silver: DataFrame, fact: DataFrame, companies: DataFrame, places:
 
 def catalog_sectors(catalog: DataFrame) -> DataFrame:
     """Each catalogue company with its sector: explicit, else by category, else ``Outros``."""
-    by_category = F.try_element_at(_map(SECTOR_BY_CATEGORY), F.lower(F.col("category")))
+    by_category = F.try_element_at(_map(SECTOR_BY_CATEGORY), F.col("category"))
     return catalog.withColumn("sector_resolved", F.coalesce(F.col("sector"), by_category, F.lit(DEFAULT_SECTOR)))
 
 

@@ -83,7 +83,7 @@ def test_catalog_sectors(spark, sf):
     for r in warehouse.company_catalog_view(catalog).join(
         catalog.select("name", F.col("sector").alias("declared")), "name"
     ).collect():
-        want = r["declared"] or rules.SECTOR_BY_CATEGORY.get((r["category"] or "").lower(), rules.DEFAULT_SECTOR)
+        want = r["declared"] or rules.SECTOR_BY_CATEGORY.get(r["category"], rules.DEFAULT_SECTOR)
         assert r["sector"] == want
     assert warehouse.company_catalog_view(catalog, priority_only=True).filter(F.col("priority") != 1).count() == 0
 
