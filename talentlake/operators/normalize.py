@@ -126,7 +126,7 @@ def standardize_location(cidade: Column, estado: Column, pais: Column) -> Column
     state = F.when(estado.isNull() | (estado == ""), F.lit(None)).when(
         is_state_code(st_upper), st_upper
     ).when(F.try_element_at(state_name_map(), st_lower).isNotNull(), F.try_element_at(state_name_map(), st_lower)).when(
-        F.char_length(estado) == 2, F.upper(estado)
+        F.char_length(estado) == 2, st_upper
     ).otherwise(estado)
     c_lower = F.lower(strip(cidade))
     alias = F.try_element_at(city_alias_map(), c_lower)
