@@ -20,7 +20,7 @@ from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.session import table
@@ -323,14 +323,28 @@ def html_pages(captures: DataFrame) -> DataFrame:
     return once_per_capture(usable(pages)).select("seq", "platform", "query", "url", "body")
 
 
+def detail_page(platform: Column, url: Column) -> Column:
+    """True for a detail page of a profiled site (the same test as ``is_detail``, in the JVM)."""
+    test = F.lit(False)
+    for p in PROFILES.values():
+        if p.detail is not None:
+            test = F.when(platform == p.platform, F.coalesce(url.contains(p.detail_url), F.lit(False))).otherwise(test)
+    return test
+
+
 def ingest_listing_pages(captures: DataFrame) -> DataFrame:
-    """One row per posting card of each listing page: title, company, place, work model, level, date, link."""
-    return html_pages(captures).mapInPandas(_cards_of, CARD_SCHEMA)
+    """One row per posting card of each listing page: title, company, place, work model, level, date, link.
+
+    Detail pages are filtered out before the Python workers, so only listing pages are shipped.
+    """
+    pages = html_pages(captures)
+    return pages.filter(~detail_page(F.col("platform"), F.col("url"))).mapInPandas(_cards_of, CARD_SCHEMA)
 
 
 def ingest_detail_pages(captures: DataFrame) -> DataFrame:
     """One row per detail page: title, company, salary text, a description preview and the HTML."""
-    return html_pages(captures).mapInPandas(_details_of, DETAIL_SCHEMA)
+    pages = html_pages(captures)
+    return pages.filter(detail_page(F.col("platform"), F.col("url"))).mapInPandas(_details_of, DETAIL_SCHEMA)
 
 
 def attach_listings(details: DataFrame, cards: DataFrame) -> DataFrame:
