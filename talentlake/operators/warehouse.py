@@ -41,7 +41,7 @@ FACT_DEFAULTS = {
 DEFAULT_CONFIDENCE = 1.0
 # Dimensions up to this many rows are copied to every task of the fact load: a
 # company holding a large share of the postings then costs no skewed shuffle.
-DIMENSION_BROADCAST_ROWS = 2_000_000
+DIMENSION_BROADCAST_ROWS = 1_000_000
 CALENDAR_START = dt.date(2025, 11, 1)
 CALENDAR_END = dt.date(2027, 1, 31)
 
