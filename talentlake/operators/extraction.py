@@ -360,7 +360,10 @@ def extract_postings(docs: DataFrame, answer: Answerer, folder: str, max_attempt
     """
     spark = docs.sparkSession
     base = folder.rstrip("/")
-    all_docs = docs.select(*DOC_COLUMNS)
+    # Documents are read by every round (to answer, to join answers back, to find what is left);
+    # they are cleaned once and read from storage after that.
+    docs.select(*DOC_COLUMNS).write.mode("overwrite").parquet(f"{base}/documents")
+    all_docs = spark.read.parquet(f"{base}/documents")
     pending = all_docs
     for attempt in range(1, int(max_attempts) + 1):
         if attempt > 1 and pending.isEmpty():
@@ -420,12 +423,16 @@ def retry_extractions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents(bronze: DataFrame) -> DataFrame:
-    """Extraction input: each posting's cleaned, budget-sized text with its hints."""
-    from talentlake.operators.cleaning import prepare_documents, strip_markup_text, truncate_text
+    """Extraction input: each posting's cleaned, budget-sized text with its hints.
+
+    The text is the page cleaning pass (element tree without boilerplate, else flat
+    text) cut to the model's budget, so the model reads less and pays for less.
+    """
+    from talentlake.operators.cleaning import clean_page_text, prepare_documents
 
     docs = prepare_documents(bronze)
     return docs.select(
-        "record_id", "seq", truncate_text(strip_markup_text(F.col("doc"))).alias("text"),
+        "record_id", "seq", clean_page_text(F.col("doc")).alias("text"),
         "title_hint", "company_hint", "url_hint", "platform_hint",
     )
 
