@@ -240,7 +240,8 @@ def write_outbox(rendered: DataFrame, outbox: str, ledger: str, batch_id: str, c
     ).dropDuplicates(["alert_key"])
     keys.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(ledger)
     spark = rendered.sparkSession
-    return spark.read.parquet(outbox).filter(F.col("batch_id") == batch_id)
+    # Read with the written schema: a batch without alerts leaves no files to infer one from.
+    return spark.read.schema(rows.schema).parquet(outbox).filter(F.col("batch_id") == batch_id)
 
 
 def new_alerts(alerts: DataFrame, ledger: DataFrame, stage: str | None = None) -> DataFrame:

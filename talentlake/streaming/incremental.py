@@ -23,6 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from talentlake.functions.text import norm_name
@@ -54,16 +55,29 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str] | None = None) -> None:
-    """Write ``df`` as the ``batch_id`` partitions of ``path``, replacing an earlier attempt of that batch."""
+def write_batch(df: DataFrame, path: str, batch_id: int, partitions: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the ``batch_id`` partitions of ``path``, replacing an earlier attempt of that batch.
+
+    Returns what this batch wrote, read back with the written schema, so an empty
+    batch reads as no rows rather than as a folder whose schema cannot be inferred.
+    """
     parts = [*(partitions or []), "batch_id"]
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    stamped = df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    return read_written(df.sparkSession, path, stamped.schema).filter(F.col("batch_id") == int(batch_id))
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Everything written under ``path`` by ``write_batch``, read with a known schema (no rows when nothing was)."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+CAPTURE_DELTAS = ("platform string, query string, captures bigint, json_captures bigint, "
+                  "last_fetched_at timestamp_ntz, batch_id bigint")
+BRONZE_DELTAS = "platform string, day date, postings bigint, companies bigint, batch_id bigint"
 
 
 def earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
@@ -89,8 +103,7 @@ def new_members(rows: DataFrame, state: str, keys: list[str], batch_id: int,
         cols = ["part", *keys]
     if seen is not None:
         fresh = fresh.join(seen.select(*cols), cols, "left_anti")
-    write_batch(fresh, state, batch_id, ["part"] if part is not None else None)
-    return spark.read.parquet(state).filter(F.col("batch_id") == int(batch_id)).drop("batch_id", "part")
+    return write_batch(fresh, state, batch_id, ["part"] if part is not None else None).drop("batch_id", "part")
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -132,7 +145,7 @@ def capture_counts_handler(out: str) -> Callable[[DataFrame, int], None]:
 
 def capture_counts_result(spark: SparkSession, out: str) -> DataFrame:
     """Running distinct captures per platform and query: the sum of all batch deltas."""
-    deltas = spark.read.parquet(f"{out}/deltas")
+    deltas = read_written(spark, f"{out}/deltas", CAPTURE_DELTAS)
     return deltas.groupBy("platform", "query").agg(
         F.sum("captures").cast("bigint").alias("captures"),
         F.sum("json_captures").cast("bigint").alias("json_captures"),
@@ -180,7 +193,7 @@ def bronze_daily_handler(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def bronze_daily_result(spark: SparkSession, out: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{out}/deltas")
+    deltas = read_written(spark, f"{out}/deltas", BRONZE_DELTAS)
     return deltas.groupBy("platform", "day").agg(
         F.sum("postings").cast("bigint").alias("postings"), F.sum("companies").cast("bigint").alias("companies")
     )

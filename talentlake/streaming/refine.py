@@ -33,7 +33,7 @@ from talentlake.operators.warehouse import (
 )
 from talentlake.session import run_folder, table
 from talentlake.sources.lake import write_quarantine
-from talentlake.streaming.incremental import earlier, run_available, stream_table, write_batch
+from talentlake.streaming.incremental import earlier, read_written, run_available, stream_table, write_batch
 
 DIMENSIONS = ("dim_empresa", "dim_localidade", "dim_tempo")
 
@@ -68,20 +68,18 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
             "confianca",
             F.coalesce("campos_incertos", F.array().cast("array<string>")).alias("campos_incertos"),
         )
-        write_batch(silver, f"{out}/silver", batch_id)
+        new_silver = write_batch(silver, f"{out}/silver", batch_id).drop("batch_id")
         rejected = settled.filter(F.col("status") != "valid").withColumn("batch_id", F.lit(batch_id))
         write_quarantine(rejected, f"{out}/quarantine", F.array_join("errors", ","))
-        new_silver = spark.read.parquet(f"{out}/silver").filter(F.col("batch_id") == batch_id).drop("batch_id")
 
         as_of = new_silver.agg(F.max("vaga.data_coleta")).first()[0] or dt.date(1970, 1, 1)
         dims = {name: _latest_version(spark, f"{out}/{name}", batch_id, base_star[name]) for name in DIMENSIONS}
         companies = upsert_companies(dims["dim_empresa"], new_silver, as_of)
         places = upsert_locations(dims["dim_localidade"], new_silver)
         calendar = upsert_calendar(dims["dim_tempo"], CALENDAR_START, max(as_of, CALENDAR_END))
-        for name, df in (("dim_empresa", companies), ("dim_localidade", places), ("dim_tempo", calendar)):
-            write_batch(df, f"{out}/{name}", batch_id)
-        companies = spark.read.parquet(f"{out}/dim_empresa").filter(F.col("batch_id") == batch_id).drop("batch_id")
-        places = spark.read.parquet(f"{out}/dim_localidade").filter(F.col("batch_id") == batch_id).drop("batch_id")
+        companies = write_batch(companies, f"{out}/dim_empresa", batch_id).drop("batch_id")
+        places = write_batch(places, f"{out}/dim_localidade", batch_id).drop("batch_id")
+        write_batch(calendar, f"{out}/dim_tempo", batch_id)
         loaded = earlier(spark, f"{out}/fact_vagas", batch_id)
         facts = base_star["fact_vagas"].select(*FACT_COLUMNS)
         if loaded is not None:
@@ -96,7 +94,8 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
 def stream_refine(spark: SparkSession, root: str, bronze: DataFrame, out: str) -> DataFrame:
     """Refine a bronze stream into ``out``; returns the facts appended so far."""
     run_available(bronze, refine_handler(spark, root, out), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/fact_vagas")
+    schema = table(spark, root, "fact_vagas").select(*FACT_COLUMNS).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+    return read_written(spark, f"{out}/fact_vagas", schema)
 
 
 def alerts_handler(spark: SparkSession, root: str, out: str, chat_id: str = "chat") -> Callable[[DataFrame, int], None]:
@@ -108,8 +107,7 @@ def alerts_handler(spark: SparkSession, root: str, out: str, chat_id: str = "cha
         ledger = base_ledger if sent is None else base_ledger.unionByName(sent.select("alert_key"))
         fresh = new_alerts(build_alerts(gated_silver(batch)), ledger, stage=f"{out}/staging/batch_id={batch_id}")
         rendered = render_alerts(fresh, "v2").withColumn("chat_id", F.lit(chat_id))
-        write_batch(rendered, f"{out}/outbox", batch_id)
-        messages = spark.read.parquet(f"{out}/outbox").filter(F.col("batch_id") == batch_id)
+        messages = write_batch(rendered, f"{out}/outbox", batch_id)
         stamped = messages.withColumn("batch_time", F.current_timestamp())
         write_batch(company_digest(stamped).drop("batch_id"), f"{out}/digests", batch_id)
         keys = messages.select(
@@ -120,10 +118,20 @@ def alerts_handler(spark: SparkSession, root: str, out: str, chat_id: str = "cha
     return handle
 
 
+def outbox(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The messages written so far under ``out`` (no rows when no batch had an alert)."""
+    empty = table(spark, root, "silver_postings").limit(0)
+    schema = (
+        render_alerts(build_alerts(gated_silver(empty)), "v2")
+        .withColumn("chat_id", F.lit("")).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+    )
+    return read_written(spark, f"{out}/outbox", schema)
+
+
 def stream_alerts(spark: SparkSession, root: str, silver: DataFrame, out: str) -> DataFrame:
     """Alert over a silver stream into ``out``; returns the outbox."""
     run_available(silver, alerts_handler(spark, root, out), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/outbox")
+    return outbox(spark, root, out)
 
 
 # --------------------------------------------------------------------------- jobs over a lake folder
