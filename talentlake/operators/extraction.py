@@ -362,14 +362,14 @@ def extract_postings(docs: DataFrame, answer: Answerer, folder: str, max_attempt
     base = folder.rstrip("/")
     # Documents are read by every round (to answer, to join answers back, to find what is left);
     # they are cleaned once and read from storage after that.
-    docs.select(*DOC_COLUMNS).write.mode("overwrite").parquet(f"{base}/documents")
+    docs.select(*DOC_COLUMNS).write.mode("errorifexists").parquet(f"{base}/documents")
     all_docs = spark.read.parquet(f"{base}/documents")
     pending = all_docs
     for attempt in range(1, int(max_attempts) + 1):
         if attempt > 1 and pending.isEmpty():
             break
         answers = f"{base}/responses/attempt={attempt}"
-        answer(pending, attempt).write.mode("overwrite").parquet(answers)
+        answer(pending, attempt).write.mode("errorifexists").parquet(answers)
         answered = spark.read.parquet(answers).join(pending, "record_id")
         conformed = conform_responses(answered, url="url_hint", platform="platform_hint")
         checked = conformed.select(
@@ -383,7 +383,7 @@ def extract_postings(docs: DataFrame, answer: Answerer, folder: str, max_attempt
             ).alias("errors"),
         )
         verdicts = f"{base}/verdicts/attempt={attempt}"
-        checked.write.mode("overwrite").parquet(verdicts)
+        checked.write.mode("errorifexists").parquet(verdicts)
         done = spark.read.parquet(f"{base}/verdicts").filter(F.size("errors") == 0).select("record_id")
         pending = all_docs.join(done, "record_id", "left_anti")
     verdicts = spark.read.parquet(f"{base}/verdicts")

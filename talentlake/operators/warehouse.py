@@ -319,9 +319,11 @@ def load_silver(spark: SparkSession, silver: DataFrame, star: dict[str, DataFram
                 as_of: dt.date | None = None) -> dict[str, DataFrame]:
     """Upsert the three dimensions of ``star`` from ``silver`` and append new facts, writing under ``out``.
 
-    Dimensions are written before facts, so a fact never points at a member that
-    was not written. Rows that cannot load go to ``out/quarantine``. Returns the
-    written tables and the new fact rows, read back from storage.
+    ``out`` is a new folder for the next version of the star; nothing in it is
+    replaced (writing a dimension that is already there is an error). Dimensions
+    are written before facts, so a fact never points at a member that was not
+    written. Rows that cannot load go to ``out/quarantine``. Returns the written
+    tables and the new fact rows, read back from storage.
     """
     fact = star["fact_vagas"]
     as_of = as_of or _latest_collection(silver)
@@ -333,9 +335,9 @@ def load_silver(spark: SparkSession, silver: DataFrame, star: dict[str, DataFram
     lo = min(days["lo"] or as_of, CALENDAR_START)
     hi = max(days["hi"] or as_of, CALENDAR_END)
     calendar = upsert_calendar(star["dim_tempo"], lo, hi)
-    companies.write.mode("overwrite").parquet(f"{out}/dim_empresa")
-    places.write.mode("overwrite").parquet(f"{out}/dim_localidade")
-    calendar.write.mode("overwrite").parquet(f"{out}/dim_tempo")
+    companies.write.mode("errorifexists").parquet(f"{out}/dim_empresa")
+    places.write.mode("errorifexists").parquet(f"{out}/dim_localidade")
+    calendar.write.mode("errorifexists").parquet(f"{out}/dim_tempo")
     companies = spark.read.parquet(f"{out}/dim_empresa")
     places = spark.read.parquet(f"{out}/dim_localidade")
     new, bad = load_facts(silver, fact, companies, places, as_of, stage=f"{out}/staging/facts")

@@ -128,7 +128,7 @@ def backfill_silver_job(spark: SparkSession, root: str) -> DataFrame:
     silver = table(spark, root, "silver_postings")
     after = backfill_silver(silver, table(spark, root, "company_catalog"), _as_of(silver))
     out = run_folder(spark, "silver_backfill")
-    after.write.mode("overwrite").parquet(out)
+    after.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 

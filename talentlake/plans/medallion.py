@@ -155,7 +155,7 @@ def run_medallion(spark: SparkSession, root: str, out: str, as_of: dt.datetime,
 
 def staged(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: later steps and counts start from storage, not from the parse."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

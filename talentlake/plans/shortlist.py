@@ -100,7 +100,7 @@ def run_shortlist_job(spark: SparkSession, root: str) -> DataFrame:
     bronze = table(spark, root, "bronze_postings")
     shortlist = run_shortlist(bronze, table(spark, root, "sent_ledger"))
     out = run_folder(spark, "shortlist")
-    shortlist.write.mode("overwrite").parquet(out)
+    shortlist.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
