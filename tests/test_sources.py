@@ -150,6 +150,7 @@ def test_ats_layouts_match_python(spark, sf, odd):
 
 
 def test_ats_nested_layouts(spark):
+    # Payloads made up for the test.
     deep = {"a": {"b": {"c": [{"d": {"e": {"title": "Too deep title", "location": "x"}}}]}}}
     edge = {"a": {"b": {"c": [{"d": {"title": "Deepest found", "location": "x"}}]}}}
     shallow = {"x": [{"title": "Shallow job", "locationsText": "SP", "externalPath": "/job/1"}, {"title": "abc",
@@ -170,6 +171,7 @@ def test_ats_nested_layouts(spark):
 
 # --------------------------------------------------------------------------- repair and validation
 
+# Model responses below are made up for the test, some cut off or wrapped on purpose.
 RESP_SCHEMA = "record_id string, attempt int, title_hint string, company_hint string, url string, platform string, response string"
 
 
@@ -205,6 +207,7 @@ def test_retry_settles_first_valid_attempt(spark):
 
 
 def test_extract_postings_resends_only_rejected(spark):
+    # Documents made up for the test.
     docs = spark.createDataFrame(
         [("a", "texto", "Data Engineer", "Acme", "https://a", "gupy"), ("b", "texto", "Dev", None, None, "gupy")],
         "record_id string, text string, title_hint string, company_hint string, url_hint string, platform_hint string",

@@ -103,6 +103,7 @@ def _vaga(title, company, sector=None, loc=None, salary=None, day=dt.date(2026,
 
 
 def test_upserts_are_insert_only(spark, star):
+    # Silver records made up for the test.
     silver = _silver(spark, [
         ("a", 5, _vaga("T", "  NUBANK  ", "Other"), 0.9, []),
         ("b", 2, _vaga("T", "Acme", None), 0.9, []),
@@ -129,6 +130,7 @@ def test_upserts_are_insert_only(spark, star):
 
 
 def test_load_facts_twice_adds_nothing(spark, star):
+    # Silver records made up for the test, one with a blank company and one with an oversized salary.
     silver = _silver(spark, [
         ("n1", 1, _vaga("Dev", "Acme", loc=("Recife", "PE", "Brasil"), salary=(1.0, 2.0, None, None)), None, []),
         ("n1", 1, _vaga("Dev", "Acme", loc=("Recife", "PE", "Brasil"), salary=(1.0, 2.0, None, None)), None, []),
