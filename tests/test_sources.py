@@ -271,3 +271,31 @@ def test_land_bronze_raw_is_one_object_with_metadata(spark, odd):
                 + P.ingest_listing_pages(ok).count() + P.ingest_detail_pages(ok).count())
     assert landed.count() == expected
     assert landed.filter(F.col("record_id").isNull() | F.col("seq").isNull()).count() == 0
+
+
+def test_json_file_folders(spark):
+    # Files made up for the test: a good posting, a cut-off one, a hidden one and a processed record.
+    folder = tempfile.mkdtemp(prefix="json-files-")
+    os.makedirs(os.path.join(folder, "gupy"))
+    posting = {"title": "Dev", "_metadata": {"platform": "gupy", "scraped_at": "2026-03-01T10:00:00"}}
+    with open(os.path.join(folder, "gupy", "a_1.json"), "w") as f:
+        json.dump(posting, f)
+    with open(os.path.join(folder, "gupy", "b_2.json"), "w") as f:
+        f.write('{"title": "cut')
+    with open(os.path.join(folder, "gupy", ".c_3.json"), "w") as f:
+        f.write("{}")
+    silver_dir = tempfile.mkdtemp(prefix="json-silver-")
+    with open(os.path.join(silver_dir, "a_1_processed.json"), "w") as f:
+        json.dump({"vaga": {"titulo_original": "Dev", "empresa": "Acme"}, "confianca": 0.9}, f)
+    with open(os.path.join(silver_dir, "d_4_processed.json"), "w") as f:
+        json.dump([{"titulo_original": "Bare", "empresa": "Beta"}], f)
+    from talentlake.sources import lake
+
+    bronze = {r["file"].rsplit("/", 1)[-1]: r for r in lake.bronze_from_files(lake.read_json_files(spark, folder)).collect()}
+    assert set(bronze) == {"a_1.json", "b_2.json"}
+    assert (bronze["a_1.json"]["parsed"], bronze["a_1.json"]["platform"], bronze["a_1.json"]["fetched_at"]) == (
+        True, "gupy", dt.datetime(2026, 3, 1, 10, 0))
+    assert bronze["b_2.json"]["parsed"] is False
+    silver = {r["record_id"]: r for r in lake.silver_from_files(lake.read_json_files(spark, silver_dir)).collect()}
+    assert bronze["a_1.json"]["record_id"] in silver
+    assert sorted((r["vaga"]["titulo_original"], r["confianca"]) for r in silver.values()) == [("Bare", 0.8), ("Dev", 0.9)]
