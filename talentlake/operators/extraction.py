@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from talentlake.functions.rules import CURRENCIES, OTHER_ROLE, UNKNOWN_SENIORITY
 from talentlake.functions.text import is_blank, nonempty, strip
-from talentlake.operators.normalize import parse_location
+from talentlake.operators.normalize import with_parsed_location
 from talentlake.session import run_folder, table
 from talentlake.sources.captures import is_json_array, is_json_object, vstr
 from talentlake.sources.lake import write_quarantine
@@ -133,9 +133,11 @@ def conform_responses(df: DataFrame, response: str = "response", title_hint: str
         F.try_variant_get(post, "$.skills", "array<string>").alias("__skills"),
     )
     loc_text = F.when(F.schema_of_variant(c("__loc")) == "STRING", F.try_variant_get(c("__loc"), "$", "string"))
-    located = fields.withColumn("__loc_text", loc_text).withColumn(
-        "__loc_obj", F.try_variant_get(c("__loc"), "$", LOCATION_TYPE)
-    ).withColumn("__parsed", parse_location(c("__loc_text")))
+    located = with_parsed_location(
+        fields.withColumn("__loc_text", loc_text).withColumn("__loc_obj", F.try_variant_get(c("__loc"), "$", LOCATION_TYPE)),
+        c("__loc_text"),
+        "__parsed",
+    )
     pay, obj, parsed = c("__pay"), c("__loc_obj"), c("__parsed")
     localidade = F.when(c("__loc_text").isNotNull(), F.struct(
         parsed["cidade"].alias("cidade"), parsed["estado"].alias("estado"), parsed["pais"].alias("pais")

@@ -83,20 +83,14 @@ def classify_seniority(df: DataFrame, text: str = "title", years: str | None = N
 # --------------------------------------------------------------------------- locations
 
 
-def parse_location(label: Column) -> Column:
-    """Parse a free-text place label into ``struct(cidade, estado, pais, regiao, is_remote)``.
-
-    A remote marker sets ``is_remote`` and stops. Otherwise ``-`` and ``/`` become
-    commas, a trailing Brasil / Brazil / BR is dropped, and the non-empty parts are
-    read: one part is a state when it is a two-letter code, else a city as written;
-    with more parts the second is a state by code or name and the first a city by
-    alias, else title-cased.
-    """
-    s = strip(label)
-    remote = matches_any(s, rules.LOCATION_REMOTE_MARKERS)
+def _label_parts(s: Column) -> Column:
+    """Non-empty parts of a stripped label: ``-`` and ``/`` as commas, a trailing Brasil / Brazil / BR dropped."""
     commas = F.regexp_replace(s, r"(?U)\s*[-/]\s*", ", ")
     bare = F.regexp_replace(commas, r"(?iU),?\s*(brasil|brazil|br)\s*$", "")
-    parts = F.filter(F.transform(F.split(bare, ","), lambda p: strip(p)), lambda p: p != "")
+    return F.filter(F.transform(F.split(bare, ","), lambda p: strip(p)), lambda p: p != "")
+
+
+def _place_from_parts(label: Column, s: Column, remote: Column, parts: Column) -> Column:
     n = F.size(parts)
     p0, p1 = F.get(parts, 0), F.get(parts, 1)
     one_state = F.when(is_state_code(F.upper(p0)), F.upper(p0))
@@ -120,6 +114,36 @@ def parse_location(label: Column) -> Column:
     )
 
 
+def parse_location(label: Column) -> Column:
+    """Parse a free-text place label into ``struct(cidade, estado, pais, regiao, is_remote)``.
+
+    A remote marker sets ``is_remote`` and stops. Otherwise ``-`` and ``/`` become
+    commas, a trailing Brasil / Brazil / BR is dropped, and the non-empty parts are
+    read: one part is a state when it is a two-letter code, else a city as written;
+    with more parts the second is a state by code or name and the first a city by
+    alias, else title-cased. Over a table prefer ``with_parsed_location``, which
+    splits each label once.
+    """
+    s = strip(label)
+    return _place_from_parts(label, s, matches_any(s, rules.LOCATION_REMOTE_MARKERS), _label_parts(s))
+
+
+def with_parsed_location(df: DataFrame, label: Column, name: str) -> DataFrame:
+    """Add column ``name`` with the parsed place of ``label``, splitting each label once.
+
+    The stripped label, its remote test and its parts are columns of their own, so
+    the many reads of the parts do not repeat the regular expressions.
+    """
+    staged = (
+        df.withColumn("__loc_label", label)
+        .withColumn("__loc_s", strip(F.col("__loc_label")))
+        .withColumn("__loc_remote", matches_any(F.col("__loc_s"), rules.LOCATION_REMOTE_MARKERS))
+        .withColumn("__loc_parts", _label_parts(F.col("__loc_s")))
+    )
+    place = _place_from_parts(F.col("__loc_label"), F.col("__loc_s"), F.col("__loc_remote"), F.col("__loc_parts"))
+    return staged.withColumn(name, place).drop("__loc_label", "__loc_s", "__loc_remote", "__loc_parts")
+
+
 def standardize_location(cidade: Column, estado: Column, pais: Column) -> Column:
     """Canonical ``struct(cidade, estado, pais, regiao)`` from stored city, state and country."""
     st_upper, st_lower = F.upper(strip(estado)), F.lower(strip(estado))
@@ -198,7 +222,7 @@ def with_mined_location(df: DataFrame, text: Column, name: str) -> DataFrame:
 
 def resolve_locations(df: DataFrame, label: str = "location") -> DataFrame:
     """Add ``cidade``, ``estado``, ``pais``, ``regiao`` and ``is_remote`` parsed from a label column."""
-    return df.withColumn("__loc", parse_location(F.col(label))).select("*", "__loc.*").drop("__loc")
+    return with_parsed_location(df, F.col(label), "__loc").select("*", "__loc.*").drop("__loc")
 
 
 def standardize_locations(silver: DataFrame) -> DataFrame:
