@@ -51,11 +51,14 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
     """Per micro-batch of bronze: extraction to silver, then the star load, each record once."""
     responses = table(spark, root, "model_responses")
     base_star = {name: table(spark, root, name) for name in ("fact_vagas", *DIMENSIONS)}
+    base_silver = table(spark, root, "silver_postings").select("record_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = batch.dropDuplicates(["record_id"]).select("record_id", "seq", "fetched_at")
+        # Records with silver output already (before the stream or from an earlier batch) are skipped.
         done = earlier(spark, f"{out}/silver", batch_id)
-        pending = records if done is None else records.join(done.select("record_id"), "record_id", "left_anti")
+        processed = base_silver if done is None else base_silver.unionByName(done.select("record_id"))
+        pending = records.join(processed, "record_id", "left_anti")
         settled = retry_extractions(responses.join(pending.select("record_id"), "record_id", "left_semi"))
         settled.write.mode("overwrite").parquet(f"{out}/staging/settled/batch_id={batch_id}")
         settled = spark.read.parquet(f"{out}/staging/settled/batch_id={batch_id}")
