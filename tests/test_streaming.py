@@ -71,3 +71,28 @@ def test_replayed_batch_counts_once(spark, odd):
     handle(captures, 0)
     handle(captures, 1)
     assert_same(S.capture_counts_result(spark, out), odd, S.STREAM_CAPTURE_COUNTS_SQL)
+
+
+def test_refine_stream_loads_each_record_once(spark, odd):
+    """Bronze arriving in two parts, with a restart between them, loads the same facts as one pass."""
+    from talentlake.streaming import refine
+
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    src = os.path.join(odd, "bronze_postings.parquet")
+    schema = spark.read.parquet(src).schema
+    staged = os.path.join(work, "staged")
+    _split(spark, src, staged, "seq", 2)
+    inbox = os.path.join(work, "inbox")
+    os.makedirs(inbox)
+    out = os.path.join(work, "out")
+    os.rename(os.path.join(staged, "part1"), os.path.join(inbox, "part1"))
+    refine.stream_refine(spark, odd, _stream_dir(spark, inbox, schema), out)
+    os.rename(os.path.join(staged, "part2"), os.path.join(inbox, "part2"))
+    refine.stream_refine(spark, odd, _stream_dir(spark, inbox, schema), out)
+    facts = refine.stream_refine(spark, odd, _stream_dir(spark, inbox, schema), out)
+    split_ids = [r["record_id"] for r in facts.collect()]
+    assert len(split_ids) == len(set(split_ids)) > 0
+    whole = refine.stream_refine(spark, odd, S.stream_table(spark, odd, "bronze_postings"), os.path.join(work, "whole"))
+    assert sorted(split_ids) == sorted(r["record_id"] for r in whole.collect())
+    keys = [r["vaga_sk"] for r in facts.collect()]
+    assert len(keys) == len(set(keys))
