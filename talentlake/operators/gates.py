@@ -6,8 +6,9 @@ screens in order and stops at the first rejection: required fields, the remote
 screen (``screen_remote``), the location screen (``screen_location``), then a
 relevance score, title points (``score_titles``) plus stack points
 (``score_stack``), against a threshold. Flags are appended in the order the steps
-run. Every rule is a column expression; the stack weights are a literal array
-filtered by a higher-order function, so each posting is scored in one pass.
+run. Every rule is a column expression (the stack weights are unrolled into one
+test per technology), and the screened text is a column of its own, so each
+posting is scored in one generated-code pass.
 """
 
 from __future__ import annotations
