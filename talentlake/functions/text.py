@@ -65,8 +65,3 @@ def title_case(col: Column) -> Column:
     return F.when(col.isNull(), F.lit(None)).otherwise(
         F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
     )
-
-
-def contains_ci(col: Column, term: str) -> Column:
-    """Plain substring test on the lower-cased text (null gives false)."""
-    return F.coalesce(F.lower(col).contains(term.lower()), F.lit(False))

@@ -299,3 +299,29 @@ def test_json_file_folders(spark):
     silver = {r["record_id"]: r for r in lake.silver_from_files(lake.read_json_files(spark, silver_dir)).collect()}
     assert bronze["a_1.json"]["record_id"] in silver
     assert sorted((r["vaga"]["titulo_original"], r["confianca"]) for r in silver.values()) == [("Bare", 0.8), ("Dev", 0.9)]
+
+
+def test_stored_answers_settle_like_retries(spark, odd):
+    responses = spark.read.parquet(os.path.join(odd, "model_responses.parquet"))
+    docs = responses.select("record_id").distinct().select(
+        "record_id", F.lit("").alias("text"), F.lit(None).cast("string").alias("title_hint"),
+        F.lit(None).cast("string").alias("company_hint"), F.lit(None).cast("string").alias("url_hint"),
+        F.lit(None).cast("string").alias("platform_hint"),
+    )
+    extracted = X.extract_postings(docs, X.stored_answers(responses), tempfile.mkdtemp(prefix="extract-test-"))
+    got = {r["record_id"]: (r["status"], r["attempts"] if r["status"] == "valid" else None) for r in extracted.collect()}
+    want = {r["record_id"]: (r["status"], r["attempts"] if r["status"] == "valid" else None)
+            for r in X.retry_extractions(responses).collect()}
+    assert got == want
+
+
+def test_backfill_version_and_dry_run(spark, odd):
+    from talentlake.plans.backfill import write_backfill
+
+    silver = spark.read.parquet(os.path.join(odd, "silver_postings.parquet"))
+    catalog = spark.read.parquet(os.path.join(odd, "company_catalog.parquet"))
+    path = tempfile.mkdtemp(prefix="backfill-test-") + "/silver"
+    dry = write_backfill(silver, catalog, path, "2", T0, dry_run=True)
+    assert not os.path.exists(path) and dry.count() == silver.select("record_id").distinct().count()
+    written = write_backfill(silver, catalog, path, "2", T0)
+    assert os.path.isdir(os.path.join(path, "version=2")) and written.count() == dry.count()
