@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from talentlake.functions.dates import ntz_literal
-from talentlake.session import run_folder, table
+from talentlake.session import broadcast_if_small, run_folder, table
 
 BRONZE_PARTITIONS = ["platform", "ingest_date"]
+# Rows one writer task lands in a partition before the partition is split over more tasks.
+ROWS_PER_WRITER = 1_000_000
 # Look-back horizon of a snapshot per run mode, in days.
 SNAPSHOT_DAYS = {"test": 7, "prod": 1}
 
@@ -42,7 +44,7 @@ def bronze_landing(postings: DataFrame) -> DataFrame:
     )
 
 
-def write_bronze(postings: DataFrame, path: str) -> DataFrame:
+def write_bronze(postings: DataFrame, path: str, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
     """Land postings under ``path``, partitioned by platform and ingest day, once per record id.
 
     Record ids already landed are skipped, so writing the same input twice leaves
@@ -57,11 +59,36 @@ def write_bronze(postings: DataFrame, path: str) -> DataFrame:
     if existing is not None:
         new = landing.join(existing.select("record_id", *BRONZE_PARTITIONS), ["record_id", *BRONZE_PARTITIONS],
                            "left_anti")
-    # One writer per (platform, day): each task appends to its own partition folders.
-    new.repartition(*BRONZE_PARTITIONS).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(path)
+    writers = writers_per_partition(postings, rows_per_writer)
+    salted = new.join(writers, BRONZE_PARTITIONS, "left").withColumn(
+        "__writer", F.pmod(F.xxhash64("record_id"), F.coalesce(F.col("__writers"), F.lit(1)))
+    )
+    # Rows of one (platform, day) go to as many writer tasks as its size needs, and each
+    # task appends to its own files, so a platform-day holding a third of the data is
+    # written in parallel instead of by one task; small partitions stay one file.
+    (
+        salted.repartition(*BRONZE_PARTITIONS, "__writer")
+        .drop("__writers", "__writer")
+        .write.mode("append")
+        .partitionBy(*BRONZE_PARTITIONS)
+        .parquet(path)
+    )
     return landing.select("record_id", "platform", "ingest_date", "query", "fetched_at", "seq")
 
 
+def writers_per_partition(postings: DataFrame, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
+    """Writer tasks for each (platform, day): one per ``rows_per_writer`` rows, at least one.
+
+    Sizes are counted on the input (repeats included, an upper bound), reading
+    two columns; the result has one row per partition, and is broadcast when that
+    count is within the checked bound.
+    """
+    sizes = postings.groupBy(
+        F.lower("platform").alias("platform"), F.to_date("fetched_at").alias("ingest_date")
+    ).agg(F.ceil(F.count(F.lit(1)) / F.lit(int(rows_per_writer))).cast("long").alias("__writers"))
+    return broadcast_if_small(sizes)
+
+
 # --------------------------------------------------------------------------- silver
 
 

@@ -325,3 +325,16 @@ def test_backfill_version_and_dry_run(spark, odd):
     assert not os.path.exists(path) and dry.count() == silver.select("record_id").distinct().count()
     written = write_backfill(silver, catalog, path, "2", T0)
     assert os.path.isdir(os.path.join(path, "version=2")) and written.count() == dry.count()
+
+
+def test_write_bronze_splits_large_partitions(spark, odd):
+    import glob
+
+    bronze = spark.read.parquet(os.path.join(odd, "bronze_postings.parquet"))
+    path = tempfile.mkdtemp(prefix="bronze-test-") + "/bronze"
+    sinks.write_bronze(bronze, path, rows_per_writer=2)
+    landed = spark.read.parquet(path)
+    assert landed.count() == landed.select("record_id").distinct().count() == bronze.select("record_id").distinct().count()
+    biggest = landed.groupBy("platform", "ingest_date").count().orderBy(F.col("count").desc()).first()
+    folder = os.path.join(path, f"platform={biggest['platform']}", f"ingest_date={biggest['ingest_date']}")
+    assert biggest["count"] > 2 and len(glob.glob(os.path.join(folder, "*.parquet"))) > 1
