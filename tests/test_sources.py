@@ -332,7 +332,12 @@ def test_write_bronze_splits_large_partitions(spark, odd):
 
     bronze = spark.read.parquet(os.path.join(odd, "bronze_postings.parquet"))
     path = tempfile.mkdtemp(prefix="bronze-test-") + "/bronze"
-    sinks.write_bronze(bronze, path, rows_per_writer=2)
+    # Tiny writer groups would be merged back by adaptive coalescing; keep them apart for the check.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sinks.write_bronze(bronze, path, rows_per_writer=2)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     landed = spark.read.parquet(path)
     assert landed.count() == landed.select("record_id").distinct().count() == bronze.select("record_id").distinct().count()
     biggest = landed.groupBy("platform", "ingest_date").count().orderBy(F.col("count").desc()).first()
