@@ -151,6 +151,19 @@ def upsert_calendar(dim: DataFrame, start: dt.date | Column = CALENDAR_START,
     return dim.select(*cols).unionByName(new.select(*cols))
 
 
+UPSERT_CALENDAR_SQL = """
+WITH d AS (SELECT CAST(range AS DATE) AS data FROM range(TIMESTAMP '2025-11-01', TIMESTAMP '2027-02-01', INTERVAL 1 DAY)),
+n AS (SELECT CAST(strftime(data, '%Y%m%d') AS INTEGER) AS tempo_sk, data, year(data) AS ano, quarter(data) AS trimestre,
+             month(data) AS mes, weekofyear(data) AS semana, dayofweek(data) AS dia_semana,
+             ['Domingo', 'Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira',
+              'Sábado'][dayofweek(data) + 1] AS dia_semana_nome,
+             dayofweek(data) IN (0, 6) AS is_fim_semana FROM d)
+SELECT * FROM dim_tempo
+UNION ALL
+SELECT * FROM n WHERE tempo_sk NOT IN (SELECT tempo_sk FROM dim_tempo)
+"""
+
+
 # --------------------------------------------------------------------------- facts
 
 

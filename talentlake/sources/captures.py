@@ -297,6 +297,15 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+UNION_SOURCES_SQL = f"""
+SELECT 1 AS source, capture_seq AS source_seq, pos, title, company, url, description FROM ({INGEST_SEARCH_PAGES_SQL})
+UNION ALL
+SELECT 2, capture_seq, pos, title, company, url, description FROM ({INGEST_FEED_SQL})
+UNION ALL
+SELECT 3, seq, NULL, title, company, url, description FROM bronze_postings
+"""
+
+
 def union_sources_job(spark: SparkSession, root: str) -> DataFrame:
     captures = table(spark, root, "captures")
     return union_sources(

@@ -76,6 +76,13 @@ def write_bronze(postings: DataFrame, path: str, rows_per_writer: int = ROWS_PER
     return landing.select("record_id", "platform", "ingest_date", "query", "fetched_at", "seq")
 
 
+WRITE_BRONZE_SQL = """
+SELECT DISTINCT ON (record_id) record_id, lower(platform) AS platform, CAST(fetched_at AS DATE) AS ingest_date, query,
+       fetched_at, seq
+FROM bronze_postings
+"""
+
+
 def writers_per_partition(postings: DataFrame, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
     """Writer tasks for each (platform, day): one per ``rows_per_writer`` rows, at least one.
 
@@ -102,6 +109,13 @@ def latest_per_record(silver: DataFrame) -> DataFrame:
     )
 
 
+WRITE_SILVER_SQL = """
+SELECT record_id, max(seq) AS seq, arg_max(vaga, seq) AS vaga, arg_max(confianca, seq) AS confianca,
+       arg_max(campos_incertos, seq) AS campos_incertos
+FROM silver_postings GROUP BY record_id
+"""
+
+
 def write_silver(silver: DataFrame, path: str, version: str | None = None, dry_run: bool = False) -> DataFrame:
     """Persist validated records: appended, or as a new version folder for a backfill; a dry run writes nothing."""
     rows = latest_per_record(silver)

@@ -34,3 +34,24 @@ def test_enrich_sector_matches_sql(spark, request, which):
         spark.read.parquet(f"{root}/silver_postings.parquet"), spark.read.parquet(f"{root}/company_catalog.parquet")
     )
     assert_same(df, root, warehouse.ENRICH_SECTOR_SQL)
+
+
+def _jobs_with_sql():
+    from talentlake.operators import warehouse as W
+    from talentlake.sources import captures, gold, sinks
+
+    return [
+        (captures.union_sources_job, captures.UNION_SOURCES_SQL),
+        (W.upsert_calendar_job, W.UPSERT_CALENDAR_SQL),
+        (sinks.write_bronze_job, sinks.WRITE_BRONZE_SQL),
+        (sinks.write_silver_job, sinks.WRITE_SILVER_SQL),
+        (gold.export_gold_job, gold.EXPORT_GOLD_SQL),
+        (gold.open_gold_job, gold.OPEN_GOLD_SQL),
+    ]
+
+
+@pytest.mark.parametrize("job,sql", _jobs_with_sql(), ids=[j[0].__name__ for j in _jobs_with_sql()])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_jobs_match_sql(spark, request, which, job, sql):
+    root = request.getfixturevalue(which)
+    assert_same(job(spark, root), root, sql)
