@@ -264,6 +264,13 @@ def company_catalog_view(catalog: DataFrame, ats: str | None = None, priority_on
     )
 
 
+COMPANY_CATALOG_VIEW_SQL = (
+    "SELECT name, ats, board_id, careers_url, category, priority, remote_friendly, coalesce(sector, CASE category "
+    + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SECTOR_BY_CATEGORY.items())
+    + f" END, '{DEFAULT_SECTOR}') AS sector FROM company_catalog"
+)
+
+
 def enrich_sector(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalogue match and sector of each silver company: exact name, else containment.
 

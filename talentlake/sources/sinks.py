@@ -149,6 +149,16 @@ def snapshot_rows(shortlist: DataFrame, mode: str, as_of: dt.datetime | Column)
     )
 
 
+WRITE_SNAPSHOT_SQL = """
+WITH s AS (SELECT DISTINCT ON (record_id) record_id, vaga.titulo_original AS titulo_original, vaga.empresa AS empresa
+           FROM silver_postings)
+SELECT record_id, titulo_original, empresa,
+       (SELECT CAST(max(vaga.data_coleta) AS TIMESTAMP) FROM silver_postings) AS collected_at,
+       'test' AS mode, 7 AS days_filter, (SELECT count(*) FROM s) AS total_jobs
+FROM s
+"""
+
+
 def write_snapshot(shortlist: DataFrame, folder: str, mode: str, as_of: dt.datetime | Column) -> DataFrame:
     """Write a run's shortlist as JSON lines in a new folder under ``folder``; an empty run writes nothing."""
     rows = snapshot_rows(shortlist, mode, as_of)

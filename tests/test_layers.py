@@ -47,6 +47,8 @@ def _jobs_with_sql():
         (sinks.write_silver_job, sinks.WRITE_SILVER_SQL),
         (gold.export_gold_job, gold.EXPORT_GOLD_SQL),
         (gold.open_gold_job, gold.OPEN_GOLD_SQL),
+        (sinks.write_snapshot_job, sinks.WRITE_SNAPSHOT_SQL),
+        (W.company_catalog_view_job, W.COMPANY_CATALOG_VIEW_SQL),
     ]
 
 
