@@ -37,10 +37,14 @@ def test_enrich_sector_matches_sql(spark, request, which):
 
 
 def _jobs_with_sql():
+    from talentlake.operators import freshness as Fr
     from talentlake.operators import warehouse as W
     from talentlake.sources import captures, gold, sinks
 
     return [
+        (Fr.resolve_published_at_job, Fr.RESOLVE_PUBLISHED_AT_SQL),
+        (Fr.flag_recent_job, Fr.FLAG_RECENT_SQL),
+        (Fr.since_last_run_job, Fr.SINCE_LAST_RUN_SQL),
         (captures.union_sources_job, captures.UNION_SOURCES_SQL),
         (W.upsert_calendar_job, W.UPSERT_CALENDAR_SQL),
         (sinks.write_bronze_job, sinks.WRITE_BRONZE_SQL),
