@@ -28,8 +28,14 @@ TABLES = (
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of the lake; ``root`` holds ``<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one table of the lake: ``<root>/<name>.parquet`` (a file or a folder), else a ``<root>/<name>`` folder."""
+    from pyspark.errors import AnalysisException
+
+    base = root.rstrip("/")
+    try:
+        return spark.read.parquet(f"{base}/{name}.parquet")
+    except AnalysisException:
+        return spark.read.parquet(f"{base}/{name}")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
