@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "captures", "bronze_postings", "model_responses", "silver_postings", "fact_vagas", "dim_empresa",
-    "dim_localidade", "dim_tempo", "company_catalog", "run_log", "sent_ledger",
+    "dim_localidade", "dim_tempo", "company_catalog", "run_log", "sent_ledger", "documents",
 )
 
 
