@@ -50,7 +50,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = compared.groupBy("digest").agg(
         F.min(F.when(F.col("first_of_run"), F.struct("id"))).alias("keep"), F.count("*").alias("group_size")
     )
-    repeated = groups.where("group_size > 1")
+    # Written first, so that the join below knows its size, and can split a group that fills the table.
+    repeated = staged(groups.where("group_size > 1"), "repeated-contents")
     keep_id = F.when(F.col("keep").isNull(), F.col("id")).otherwise(F.col("keep.id"))
     return compared.join(repeated, "digest", "left").select(
         F.col("id").alias(id_col),
