@@ -94,11 +94,11 @@ def _inverted_lists(classes: DataFrame) -> DataFrame:
 
 
 def _overlaps(listed: DataFrame) -> DataFrame:
-    """Pairs of classes of similar size that meet in a short list: ``child``, ``parent``."""
-    short = listed.where(F.col("length") <= LONG_LIST).select("value", F.col("id").alias("child"), "size")
-    other = short.select("value", F.col("child").alias("parent"), F.col("size").alias("parent_size"))
-    similar = 4 * F.least("size", "parent_size") >= 3 * F.greatest("size", "parent_size")
-    return short.join(other, "value").where((F.col("child") > F.col("parent")) & similar).select("child", "parent").distinct()
+    """Pairs of classes of similar size that meet in a short list: ``a``, ``b``."""
+    short = listed.where(F.col("length") <= LONG_LIST).select("value", F.col("id").alias("a"), "size")
+    other = short.select("value", F.col("a").alias("b"), F.col("size").alias("other_size"))
+    similar = 4 * F.least("size", "other_size") >= 3 * F.greatest("size", "other_size")
+    return short.join(other, "value").where((F.col("a") > F.col("b")) & similar).select("a", "b").distinct()
 
 
 def _members(listed: DataFrame) -> DataFrame:
@@ -116,34 +116,33 @@ def _members(listed: DataFrame) -> DataFrame:
     )
 
 
-def _stars(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare each member of a long list with the centres of its own and the neighbouring bands.
+def _star_pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Pair each member of a long list with the centres of its own and the neighbouring bands."""
+    near = centres.select("value", "centre", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band"))
+    pairs = members.join(near, ["value", "band"]).where("id <> centre")
+    return pairs.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
 
-    The first centre of a list is the member with most frequent values. Whichever member is most
-    similar to the first centres it met lies closest to what the family has in common, so that one
-    becomes the second centre.
-    """
 
-    def compare(centres: DataFrame) -> DataFrame:
-        near = centres.select("value", "centre", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band"))
-        pairs = members.join(near, ["value", "band"]).where("id <> centre")
-        return _compared(pairs.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct(), texts)
+def _first_centres(members: DataFrame) -> DataFrame:
+    """The members with most frequent values, another one for each list."""
+    return members.groupBy("value", "band").agg(F.max_by("id", F.struct("typical", F.hash("id", "value"))).alias("centre"))
+
 
-    first = members.groupBy("value", "band").agg(F.max_by("id", F.struct("typical", F.hash("id", "value"))).alias("centre"))
-    around = compare(first)
-    closeness = around.groupBy(F.col("a").alias("id")).agg(F.avg(F.col("shared") / F.col("total")).alias("closeness"))
-    second = members.join(closeness, "id").groupBy("value", "band").agg(F.max_by("id", F.struct("closeness", F.hash("id"))).alias("centre"))
-    return around.union(compare(second))
+def _second_centres(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """The members most similar to the first centres they met: closest to what a family has in common."""
+    closeness = compared.groupBy(F.col("a").alias("id")).agg(F.avg(F.col("shared") / F.col("total")).alias("closeness"))
+    return members.join(closeness, "id").groupBy("value", "band").agg(F.max_by("id", F.struct("closeness", F.hash("id"))).alias("centre"))
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Estimate the similarity of each pair from the smallest values of their union."""
-    left = classes.select(F.col("id").alias("child"), F.col("sketch").alias("x"))
-    right = classes.select(F.col("id").alias("parent"), F.col("sketch").alias("y"))
-    union = F.slice(F.array_sort(F.array_union("x", "y")), 1, SKETCH)
+    """Estimate the similarity of each pair from the smallest values of their union; drops unlikely pairs."""
+    left = classes.select(F.col("id").alias("a"), F.col("sketch").alias("x"))
+    right = classes.select(F.col("id").alias("b"), F.col("sketch").alias("y"))
+    shared = F.size(F.array_intersect(F.array_intersect("union", "x"), "y"))
     return (
-        pairs.join(left, "child").join(right, "parent").withColumn("union", union)
-        .select("child", "parent", (F.size(F.array_intersect(F.array_intersect("union", "x"), "y")) / F.size("union")).alias("estimate"))
+        pairs.join(left, "a").join(right, "b")
+        .withColumn("union", F.slice(F.array_sort(F.array_union("x", "y")), 1, SKETCH))
+        .select("a", "b", (shared / F.size("union")).alias("estimate"))
         .where(F.col("estimate") >= LEAST_ESTIMATE)
     )
 
@@ -154,7 +153,8 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     right = texts.select(F.col("id").alias("b"), F.col("content").alias("right"))
     kind = texts.schema["id"].dataType
     fields = [("a", kind), ("b", kind), ("shared", T.LongType()), ("total", T.LongType())]
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
+    # Many pairs may share a centre (b), but few share their other text, so the last join deals them out evenly.
+    both = pairs.join(right, "b").join(left, "a").select("a", "b", "left", "right")
     return staged(both.mapInArrow(_compare, T.StructType([T.StructField(*f) for f in fields])), "compared-pairs")
 
 
@@ -177,25 +177,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     listed = _inverted_lists(classes)
     members = staged(_members(listed), "frequent-members")
-    pairs = staged(_estimated(_overlaps(listed), classes), "estimated-pairs")
-    ends = pairs.select(F.col("child").alias("id")).union(pairs.select("parent")).union(members.select("id")).distinct()
-    texts = staged(rows.join(ends, "id", "left_semi"), "candidate-texts")
-
-    def links(compared: DataFrame) -> DataFrame:
-        return compared.where((F.col("shared") > 0) & (100 * F.col("shared") >= percent * F.col("total"))).select("a", "b")
-
-    # The best partner of each text ties most groups together; only pairs that still lie in different
-    # groups have to be confirmed as well.
-    pairs = pairs.select(F.col("child").alias("a"), F.col("parent").alias("b"), "estimate")
-    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("estimate", F.hash("b"))).alias("b"))
-    first = links(_stars(members, texts)).union(links(_compared(best, texts)))
-    groups = staged(connected_components(first), "first-groups")
-    rest = pairs.select("a", "b").join(best, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        named = groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group"))
-        rest = rest.join(named, side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
-    second = links(_compared(rest.where("a_group <> b_group").select("a", "b"), texts))
-    components = connected_components(first.union(second)).withColumnRenamed("node", "id")
+    likely = staged(_estimated(_overlaps(listed), classes).select("a", "b"), "likely-pairs")
+    ends = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(members.select("id")).distinct()
+    # However few they are here, the ids grow with the documents: never planned as a broadcast.
+    texts = staged(rows.join(ends.hint("merge"), "id", "left_semi"), "candidate-texts")
+    met = _compared(_star_pairs(members, _first_centres(members)), texts)
+    closer = _star_pairs(members, _second_centres(members, met))
+    compared = met.union(_compared(likely.union(closer), texts))
+    linked = compared.where((F.col("shared") > 0) & (100 * F.col("shared") >= percent * F.col("total")))
+    components = connected_components(linked.select("a", "b")).withColumnRenamed("node", "id")
 
     named = classes.join(components, "id", "left")
     named = named.select("size", "digest", F.coalesce("component", "id").alias("component"))
