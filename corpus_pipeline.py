@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from talentlake.llm.decontamination import benchmark_overlap, contaminated
 from talentlake.llm.exact_duplicates import exact_duplicates
-from talentlake.llm.mixing import QUALITY_WEIGHTS, mix_domains, quality_sample
+from talentlake.llm.mixing import QUALITY_WEIGHTS, TRAINING_ROWS, mix_domains
 from talentlake.llm.near_duplicates import near_duplicates
+from talentlake.llm.sampling import labelled_documents
 from talentlake.llm.staging import staged
 from talentlake.llm.toxicity import score_toxicity, training_sample
 from talentlake.session import table
@@ -50,7 +51,8 @@ def mix_by_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     ``copy`` numbers the copies of a document from 1.
     """
-    mixed = mix_domains(docs, quality_sample(docs, table(spark, folder, "labels")), QUALITY_WEIGHTS)
+    training = labelled_documents(docs, table(spark, folder, "labels"), "quality", TRAINING_ROWS)
+    mixed = mix_domains(docs, training, QUALITY_WEIGHTS)
     copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("copy")
     return mixed.where("mix_copies > 0").select(*docs.columns, "mix_rate", copies)
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentlake.llm.ngrams import class_profiles, gram_counts, labelled_sample
-from talentlake.llm.staging import staged
+from talentlake.llm.ngrams import class_profiles, gram_counts
+from talentlake.llm.sampling import labelled_texts, sampled
 from talentlake.session import table
 
 BUCKETS = 4096
@@ -102,6 +102,7 @@ def languages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from the documents outside the held-out quarter."""
     docs = table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    training = staged(labelled_sample(docs.where(~held_out), "text", F.col("lang"), TRAINING_ROWS, "doc_id"), "language-sample")
+    learned = sampled(docs.where(~held_out & F.col("lang").isNotNull()), "doc_id", TRAINING_ROWS)
+    training = labelled_texts(learned, "lang", "text")
     found = identify_language(docs, training)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")

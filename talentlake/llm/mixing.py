@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentlake.llm.ngrams import class_profiles, gram_counts, labelled_sample
+from talentlake.llm.ngrams import class_profiles, gram_counts
+from talentlake.llm.sampling import labelled_documents
 from talentlake.llm.staging import staged
 from talentlake.session import table
 
@@ -140,14 +141,7 @@ def mix_domains(
     )
 
 
-def quality_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """Documents labelled by quality, at most ``rows``: ``label``, ``content``."""
-    chosen = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(rows)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return staged(labelled_sample(labelled, "text", F.col("quality"), rows, "doc_id"), "quality-sample")
-
-
 def quality_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that good and poor ones reach their target shares of tokens."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return mix_domains(docs, quality_sample(docs, table(spark, folder, "labels")), QUALITY_WEIGHTS).drop("text")
+    return mix_domains(docs, labelled_documents(docs, table(spark, folder, "labels"), "quality", TRAINING_ROWS), QUALITY_WEIGHTS).drop("text")

@@ -42,13 +42,6 @@ def gram_counts(texts: pa.Array, buckets: int, letters_only: bool) -> Iterator[n
         yield counts
 
 
-def labelled_sample(docs: DataFrame, text_col: str, label, limit: int, key) -> DataFrame:
-    """At most ``limit`` rows with a label, as ``label`` and ``content``, chosen by a hash of ``key``."""
-    rows = docs.where(label.isNotNull() & F.col(text_col).isNotNull())
-    return rows.select(label.cast("string").alias("label"), F.col(text_col).cast("string").alias("content"), F.xxhash64(key).alias("at")).orderBy(
-        "at").limit(limit).select("label", "content")
-
-
 def class_profiles(sample: DataFrame, buckets: int, letters_only: bool) -> tuple[list[str], np.ndarray]:
     """Gram counts per label of ``sample`` (``label``, ``content``): the labels in order, a row for each.
 

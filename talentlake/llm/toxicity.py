@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentlake.llm.ngrams import labelled_sample
+from talentlake.llm.sampling import labelled_documents
 from talentlake.llm.staging import staged
 from talentlake.session import table
 
@@ -200,10 +200,7 @@ def score_toxicity(
 
 def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     """Labelled texts outside the held-out fifth, at most ``rows``: ``label``, ``content``."""
-    chosen = labels.where(F.col("toxic").isNotNull() & (F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
-    chosen = chosen.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
-    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return staged(labelled_sample(joined, "text", F.col("toxic"), rows, "doc_id"), "toxicity-sample")
+    return labelled_documents(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0), "toxic", rows)
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
