@@ -46,9 +46,9 @@ def branch_messages(messages: DataFrame, branches: int | None = None) -> DataFra
             break
         open_nodes = still
         upper = last.select(F.col("node").alias("above"), F.col("above").alias("higher"), F.col("total").alias("more"), F.col("steps").alias("further"))
-        jumps.append(staged(last.join(upper, "above", "left").select(
-            "node", F.col("higher").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")), "reply-jumps"))
+        farther = last.where("above is not null").join(upper, "above").select(
+            "node", F.col("higher").alias("above"), (F.col("total") + F.col("more")).alias("total"), (F.col("steps") + F.col("further")).alias("steps"))
+        jumps.append(staged(farther.union(last.where("above is null")), "reply-jumps"))
 
     # Every branch meets its root within the reach of the last round.
     reached = jumps[-1].where("above is null").select("node", (F.col("total") / F.col("steps")).alias("score"), F.col("steps").alias("depth"))
@@ -71,7 +71,9 @@ def _expand(path: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     """Add the ancestors of each node on ``path`` (``leaf``, ``node``, ``up``), twice as far in each round."""
     for i, jump in enumerate(jumps):
         higher = path.join(jump.where("above is not null").select("node", "above"), "node")
-        path = path.unionByName(higher.select("leaf", F.col("above").alias("node"), (F.col("up") + 2**i).alias("up")))
+        farther = higher.select("leaf", F.col("above").alias("node"), (F.col("up") + 2**i).alias("up"))
+        # Written, because the next round reads all earlier ones.
+        path = path.unionByName(staged(farther, "branch-messages"))
     return path
 
 
