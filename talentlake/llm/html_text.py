@@ -47,6 +47,8 @@ OTHER_NAMES = frozenset(
     "subscription signup login social share sharing related recommended recommendations pagination pager toolbar widget widgets comment "
     "comments commentlist disqus replies respond masthead topbar skip".split()
 )
+#: A tag that the end of the page cuts off.
+BROKEN_OFF = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -172,7 +174,7 @@ def main_text(html: str | None) -> str:
     block. Tags that are left open or closed twice, and a page that breaks off, do no harm.
     """
     page = Lines()
-    page.feed(html or "")
+    page.feed(BROKEN_OFF.sub("", html or ""))
     page.close()
     lines = []
     for line in page.lines:
