@@ -36,7 +36,7 @@ def remote_work(text: Column, work_model: Column | None = None) -> Column:
     lowered = F.lower(F.coalesce(text, F.lit("")))
     model = F.lower(strip(work_model)) if work_model is not None else F.lit(None).cast("string")
     return (
-        F.when(model == rules.WORK_MODEL_REMOTE, F.lit(True))
+        F.when(model.isin(rules.WORK_MODEL_REMOTE), F.lit(True))
         .when(model.isin(rules.WORK_MODEL_NOT_REMOTE), F.lit(False))
         .when(matches_any(lowered, rules.ELIGIBILITY_REMOTE_NEGATIVE), F.lit(False))
         .when(matches_any(lowered, rules.ELIGIBILITY_REMOTE_POSITIVE), F.lit(True))
@@ -120,17 +120,17 @@ def _drop_work(df: DataFrame) -> DataFrame:
 
 
 def flag_remote_job(spark: SparkSession, root: str) -> DataFrame:
-    fields = posting_fields(table(spark, root, "bronze_postings").dropDuplicates(["record_id"]))
+    fields = posting_fields(table(spark, root, "bronze_postings"))
     return fields.select(
         "record_id", "title", "work_model", remote_work(F.col("__full_text"), F.col("__model")).alias("is_remote")
-    )
+    ).dropDuplicates(["record_id"])
 
 
 def flag_domestic_job(spark: SparkSession, root: str) -> DataFrame:
-    fields = posting_fields(table(spark, root, "bronze_postings").dropDuplicates(["record_id"]))
+    fields = posting_fields(table(spark, root, "bronze_postings"))
     return fields.select(
         "record_id", "location", domestic(F.col("__loc_text"), F.col("__country")).alias("is_brazil")
-    )
+    ).dropDuplicates(["record_id"])
 
 
 def eligible_bronze(bronze: DataFrame, as_of: dt.datetime | DataFrame, days: int = 7) -> DataFrame:

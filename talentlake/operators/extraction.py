@@ -19,7 +19,7 @@ from talentlake.functions.rules import CURRENCIES, OTHER_ROLE, UNKNOWN_SENIORITY
 from talentlake.functions.text import is_blank, nonempty, strip
 from talentlake.operators.normalize import with_parsed_location
 from talentlake.session import run_folder, table
-from talentlake.sources.captures import is_json_array, is_json_object, vstr
+from talentlake.sources.captures import is_json_array, is_json_object, parse_json, vstr
 from talentlake.sources.lake import write_quarantine
 
 MAX_ATTEMPTS = 3
@@ -48,7 +48,7 @@ def unfence(text: Column) -> Column:
 
 def is_json_container(text: Column) -> Column:
     """True when the text is one complete JSON object or array."""
-    v = F.try_parse_json(text)
+    v = parse_json(text)
     return is_json_object(v) | is_json_array(v)
 
 
@@ -111,7 +111,7 @@ def conform_responses(df: DataFrame, response: str = "response", title_hint: str
     """
     c = F.col
     staged = (
-        df.withColumn("__j", F.try_parse_json(unfence(c(response))))
+        df.withColumn("__j", parse_json(unfence(c(response))))
         .withColumn("__top", _first_if_list(c("__j")))
         .withColumn("__inner", F.try_variant_get(c("__top"), "$.vaga", "variant"))
         .withColumn("__p", _first_if_list(F.coalesce(c("__inner"), c("__top"))))

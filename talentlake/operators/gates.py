@@ -78,17 +78,22 @@ def location_screen(text: Column, r: GateRules = DEFAULT_RULES) -> Column:
     return F.struct((~neg).alias("ok"), flag.alias("flag"))
 
 
+def names_term(text: Column, term: str) -> Column:
+    """Whether ``text`` names the term as a word of its own: ``git`` isn't in ``digital``."""
+    return matches_any(text, rules.whole_words(term), ignore_case=False)
+
+
 def _first_term(text: Column, terms: list[tuple[str, int]]) -> Column:
     """``struct(term, points)`` of the first term contained in ``text``, else null."""
     return F.coalesce(*[
-        F.when(text.contains(t), F.struct(F.lit(t).alias("term"), F.lit(p).alias("points"))) for t, p in terms
+        F.when(names_term(text, t), F.struct(F.lit(t).alias("term"), F.lit(p).alias("points"))) for t, p in terms
     ])
 
 
 def title_score(title: Column, r: GateRules = DEFAULT_RULES) -> Column:
     """``struct(score, flags)``: role points plus seniority bonus plus junior penalty, clamped to 0..cap."""
     t = F.lower(F.coalesce(strip(title), F.lit("")))
-    role = F.coalesce(*[F.when(t.contains(x), F.lit(x)) for x in r.target_roles])
+    role = F.coalesce(*[F.when(names_term(t, x), F.lit(x)) for x in r.target_roles])
     bonus = _first_term(t, r.seniority_bonus)
     penalty = _first_term(t, r.junior_penalty)
     raw = (
@@ -107,11 +112,11 @@ def title_score(title: Column, r: GateRules = DEFAULT_RULES) -> Column:
 def stack_score(text: Column, r: GateRules = DEFAULT_RULES) -> Column:
     """``struct(score, flags)``: weights of the technologies named, each once, capped; first five named in the flag.
 
-    The weights are unrolled into one ``contains`` test per technology, so the
+    The weights are unrolled into one test per technology, so the
     whole score is generated code (a higher-order function over the weights
     would evaluate ``text`` again for every technology).
     """
-    found = [text.contains(t) for t, _ in r.stack_points]
+    found = [names_term(text, t) for t, _ in r.stack_points]
     total = reduce(operator.add, [F.when(f, F.lit(p)).otherwise(F.lit(0)) for f, (_, p) in zip(found, r.stack_points)])
     names = F.array_compact(F.array(*[F.when(f, F.lit(t)) for f, (t, _) in zip(found, r.stack_points)]))
     flags = F.when(F.size(names) > 0, F.array(F.concat(F.lit("TECH_STACK:"), F.array_join(F.slice(names, 1, 5), ",")))).otherwise(
@@ -202,13 +207,13 @@ def gate_basic(df: DataFrame, title: str = "title", description: str = "descript
 
 def silver_gate_input(silver: DataFrame) -> DataFrame:
     """Silver records as gate input: original title, summary as description, declared work model."""
-    return silver.dropDuplicates(["record_id"]).select(
+    return silver.select(
         "record_id",
         "seq",
         F.col("vaga.titulo_original").alias("title"),
         F.col("vaga.descricao_resumida").alias("description"),
         F.col("vaga.modelo_trabalho").alias("work_model"),
-    )
+    ).dropDuplicates(["record_id"])
 
 
 def gate_basic_job(spark: SparkSession, root: str) -> DataFrame:

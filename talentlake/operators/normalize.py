@@ -85,7 +85,7 @@ def classify_seniority(df: DataFrame, text: str = "title", years: str | None = N
 
 def _label_parts(s: Column) -> Column:
     """Non-empty parts of a stripped label: ``-`` and ``/`` as commas, a trailing Brasil / Brazil / BR dropped."""
-    commas = F.regexp_replace(s, r"(?U)\s*[-/]\s*", ", ")
+    commas = F.regexp_replace(s, r"(?U)\s*/\s*|\s+-\s*|-\s+|-(?=\p{Lu}{2}\b)", ", ")
     bare = F.regexp_replace(commas, r"(?iU),?\s*(brasil|brazil|br)\s*$", "")
     return F.filter(F.transform(F.split(bare, ","), lambda p: strip(p)), lambda p: p != "")
 
@@ -93,7 +93,9 @@ def _label_parts(s: Column) -> Column:
 def _place_from_parts(label: Column, s: Column, remote: Column, parts: Column) -> Column:
     n = F.size(parts)
     p0, p1 = F.get(parts, 0), F.get(parts, 1)
-    one_state = F.when(is_state_code(F.upper(p0)), F.upper(p0))
+    # Two states share their name with their capital, which a lone name more often means.
+    named_state = F.when(~F.lower(p0).isin(CITY_ALIAS_KEYS), F.try_element_at(state_name_map(), F.lower(p0)))
+    one_state = F.when(is_state_code(F.upper(p0)), F.upper(p0)).otherwise(named_state)
     two_state_raw = F.upper(p1)
     two_state = F.when(is_state_code(two_state_raw), two_state_raw).otherwise(
         F.try_element_at(state_name_map(), F.lower(two_state_raw))
@@ -119,7 +121,7 @@ def parse_location(label: Column) -> Column:
 
     A remote marker sets ``is_remote`` and stops. Otherwise ``-`` and ``/`` become
     commas, a trailing Brasil / Brazil / BR is dropped, and the non-empty parts are
-    read: one part is a state when it is a two-letter code, else a city as written;
+    read: one part is a state when it is a state's code or name, else a city as written;
     with more parts the second is a state by code or name and the first a city by
     alias, else title-cased. Over a table prefer ``with_parsed_location``, which
     splits each label once.

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from talentlake.functions.rules import OTHER_ROLE, RELEVANT_TITLE_TERMS
 from talentlake.session import broadcast_if_small, table
 
-# Upper bound on search terms handled as a literal array inside each task.
-MAX_SEARCH_TERMS = 10_000
+# Search terms that meet a posting at once; more terms come in several blocks.
+TERMS_PER_BLOCK = 1_000
 
 
 def once(df: DataFrame, key: str = "record_id") -> DataFrame:
@@ -99,20 +99,20 @@ SELECT platform, query, record_id, seq, rank FROM r WHERE rank <= 100
 """
 
 
-def search_postings(df: DataFrame, terms: Sequence[str]) -> DataFrame:
+def search_postings(df: DataFrame, terms: Sequence[str] | DataFrame) -> DataFrame:
     """One row per (posting, term) where the term is in the title or description, or is a tag.
 
-    Search terms are a short configured list; they travel to the tasks as one
-    literal array (lower-cased once, at planning), so each posting is tested
-    against every term without a join. Title, description and tags are
-    lower-cased once per posting, before the per-term tests.
+    ``terms`` is a list, or a table whose first column holds them. A term may begin inside a word, so
+    there is no key to join on: terms are packed into blocks, and each posting reads every block once,
+    lower-cased before. There is no limit to their number.
     """
-    clean = sorted({t for t in terms if t is not None})
-    if len(clean) > MAX_SEARCH_TERMS:
-        raise ValueError(f"at most {MAX_SEARCH_TERMS} search terms are supported, got {len(clean)}")
-    lit_terms = F.array(*[F.struct(F.lit(t).alias("term"), F.lower(F.lit(t)).alias("low")) for t in clean]) if clean \
-        else F.array().cast("array<struct<term:string,low:string>>")
-    lowered = df.select(
+    if not isinstance(terms, DataFrame):
+        terms = df.sparkSession.createDataFrame([(t,) for t in terms], "term string")
+    named = terms.select(F.col(terms.columns[0]).alias("term")).dropna().distinct()
+    blocks = 1 + named.count() // TERMS_PER_BLOCK
+    packed = named.groupBy(F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct("term", F.lower("term").alias("low"))).alias("__terms")).select("__terms")
+    lowered = once(df).select(
         "record_id",
         F.lower(F.col("title")).alias("__t"),
         F.lower(F.col("description")).alias("__d"),
@@ -127,10 +127,8 @@ def search_postings(df: DataFrame, terms: Sequence[str]) -> DataFrame:
             F.coalesce(F.array_contains(F.col("__g"), t["low"]), F.lit(False)).alias("in_tags"),
         )
 
-    hits = F.filter(
-        F.transform(lit_terms, hit), lambda h: h["in_title"] | h["in_description"] | h["in_tags"]
-    )
-    return lowered.select("record_id", F.explode(hits).alias("h")).select(
+    hits = F.filter(F.transform("__terms", hit), lambda h: h["in_title"] | h["in_description"] | h["in_tags"])
+    return lowered.crossJoin(packed).select("record_id", F.explode(hits).alias("h")).select(
         "record_id", "h.term", "h.in_title", "h.in_description", "h.in_tags"
     )
 
@@ -148,12 +146,6 @@ SELECT * FROM m WHERE in_title OR in_description OR in_tags
 """
 
 
-def distinct_terms(df: DataFrame, col: str = "query") -> list[str]:
-    """Distinct search terms of a table (a short list, checked before it is collected)."""
-    rows = df.select(col).where(F.col(col).isNotNull()).distinct().limit(MAX_SEARCH_TERMS + 1).collect()
-    return [r[0] for r in rows]
-
-
 def skip_sent(df: DataFrame, ledger: DataFrame, key: str = "alert_key") -> DataFrame:
     """Drop rows whose key was already sent (any ledger).
 
@@ -239,7 +231,7 @@ def cap_per_group_job(spark: SparkSession, root: str) -> DataFrame:
 
 def search_postings_job(spark: SparkSession, root: str) -> DataFrame:
     bronze = table(spark, root, "bronze_postings")
-    return search_postings(once(bronze), distinct_terms(bronze))
+    return search_postings(bronze, bronze.select("query"))
 
 
 def skip_sent_job(spark: SparkSession, root: str) -> DataFrame:

@@ -34,10 +34,24 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     base = root.rstrip("/")
     try:
         return spark.read.parquet(f"{base}/{name}.parquet")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.read.parquet(f"{base}/{name}")
 
 
+def table_or_none(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """Like ``table``, but None if neither path exists; a table that can't be read is still an error."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return table(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

@@ -4,7 +4,7 @@ A capture is one fetched response: ``url``, ``platform``, ``query``, ``status``,
 ``content_type``, ``body``, ``fetched_at`` and the arrival order ``seq``. Refetched
 pages arrive as identical rows, so rows equal in ``seq`` are one capture.
 
-JSON bodies are parsed once with ``try_parse_json`` into a ``VARIANT``; a cut-off
+JSON bodies are parsed once (``parse_json``) into a ``VARIANT``; a cut-off
 body gives null instead of an error, and every field is read with
 ``try_variant_get``. Nothing leaves the JVM, and each capture is parsed by the
 task that scanned it: the only shuffle is the one that drops repeated captures.
@@ -113,6 +113,18 @@ FROM v GROUP BY platform, day
 # --------------------------------------------------------------------------- JSON helpers
 
 
+def parse_json(text: Column) -> Column:
+    """The text as a VARIANT if it is one complete JSON value, else null.
+
+    ``try_parse_json`` ignores what follows the first value. So the text is parsed as a member of an
+    object that goes on behind it: then anything left over breaks the object or adds a member.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
+    members = F.try_variant_get(wrapped, "$", "map<string,variant>")
+    whole = F.filter(F.array(members), lambda m: (F.size(m) == 2) & F.map_contains_key(m, "end"))
+    return F.get(whole, 0)["value"]
+
+
 def vstr(v: Column, path: str) -> Column:
     """Field at ``path`` as text (numbers as written, objects as JSON), null when absent."""
     return F.try_variant_get(v, path, "string")
@@ -156,7 +168,7 @@ def ingest_search_pages(captures: DataFrame, platform: str = "gupy", keep_raw: b
     items = pages.select(
         F.col("seq").alias("capture_seq"),
         "query",
-        F.posexplode(F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>")).alias("pos", "item"),
+        F.posexplode(F.try_variant_get(parse_json(F.col("body")), "$.data", "array<variant>")).alias("pos", "item"),
     )
     it = F.col("item")
     career = F.regexp_replace(nonempty(vstr(it, "$.careerPageUrl")), "/+$", "")
@@ -209,7 +221,7 @@ def ingest_feed(captures: DataFrame, platform: str = "remoteok", keep_raw: bool
     """
     feeds = once_per_capture(
         captures.filter((F.col("platform") == platform) & (F.col("status") == 200)).select("seq", "body")
-    ).select("seq", F.try_parse_json("body").alias("v"))
+    ).select("seq", parse_json(F.col("body")).alias("v"))
     items = feeds.filter(is_json_array(F.col("v"))).select(
         F.col("seq").alias("capture_seq"),
         F.posexplode(F.try_variant_get("v", "$", "array<variant>")).alias("pos", "item"),
@@ -419,7 +431,7 @@ def ats_responses(captures: DataFrame) -> DataFrame:
 def ingest_ats_payloads(captures: DataFrame) -> DataFrame:
     """Postings found in nested ATS responses: known layouts first, else a bounded-depth search."""
     parsed = ats_responses(captures).select(
-        "seq", "platform", "query", "url", F.try_parse_json("body").alias("v")
+        "seq", "platform", "query", "url", parse_json(F.col("body")).alias("v")
     ).filter(is_json_object(F.col("v")))
     v = F.col("v")
     widgets = F.filter(

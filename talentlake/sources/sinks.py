@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from talentlake.functions.dates import ntz_literal
-from talentlake.session import broadcast_if_small, run_folder, table
+from talentlake.session import broadcast_if_small, run_folder, table, table_or_none
 
 BRONZE_PARTITIONS = ["platform", "ingest_date"]
 # Rows one writer task lands in a partition before the partition is split over more tasks.
@@ -117,12 +117,17 @@ FROM silver_postings GROUP BY record_id
 
 
 def write_silver(silver: DataFrame, path: str, version: str | None = None, dry_run: bool = False) -> DataFrame:
-    """Persist validated records: appended, or as a new version folder for a backfill; a dry run writes nothing."""
+    """Persist validated records: appended, or as a new version folder for a backfill; a dry run writes nothing.
+
+    Records that the folder holds already stay as they are, so appending twice changes nothing.
+    """
     rows = latest_per_record(silver)
     if dry_run:
         return rows
     target = path if version is None else f"{path.rstrip('/')}/version={version}"
-    rows.write.mode("append").parquet(target)
+    stored = table_or_none(rows.sparkSession, *target.rstrip("/").rsplit("/", 1))
+    new = rows if stored is None else rows.join(stored.select("record_id"), "record_id", "left_anti").select(*rows.columns)
+    new.write.mode("append").parquet(target)
     return rows.sparkSession.read.parquet(target).join(rows.select("record_id"), "record_id", "left_semi")
 
 

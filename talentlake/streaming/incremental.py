@@ -27,22 +27,24 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from talentlake.functions.text import norm_name
-from talentlake.session import run_folder
+from talentlake.session import run_folder, table
 
 # Buckets of the capture ``seq`` used to partition the seen-capture state.
 SEQ_BUCKET = 1_000_000
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of the lake read as a stream; ``<name>.parquet`` may be a folder or one file in ``root``."""
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
+    """A table of the lake read as a stream: a ``<name>.parquet`` file or folder in ``root``, else a ``<name>`` folder."""
+    schema = table(spark, root, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     jvm = spark.sparkContext._jvm
+    path = f"{root.rstrip('/')}/{name}.parquet"
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return reader.parquet(f"{root.rstrip('/')}/{name}")
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

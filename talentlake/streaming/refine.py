@@ -32,7 +32,6 @@ from talentlake.operators.warehouse import (
     upsert_locations,
 )
 from talentlake.session import run_folder, table
-from talentlake.sources.lake import write_quarantine
 from talentlake.streaming.incremental import earlier, read_written, run_available, stream_table, write_batch
 
 DIMENSIONS = ("dim_empresa", "dim_localidade", "dim_tempo")
@@ -72,14 +71,18 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
             F.coalesce("campos_incertos", F.array().cast("array<string>")).alias("campos_incertos"),
         )
         new_silver = write_batch(silver, f"{out}/silver", batch_id).drop("batch_id")
-        rejected = settled.filter(F.col("status") != "valid").withColumn("batch_id", F.lit(batch_id))
-        write_quarantine(rejected, f"{out}/quarantine", F.array_join("errors", ","))
+        rejected = settled.filter(F.col("status") != "valid")
+        write_batch(rejected.withColumn("reason", F.array_join("errors", ",")), f"{out}/quarantine", batch_id)
+        # Without an answer there is nothing to refine yet; the record waits here for a retry.
+        unanswered = pending.join(settled.select("record_id"), "record_id", "left_anti")
+        write_batch(unanswered.withColumn("reason", F.lit("no model answer")), f"{out}/unanswered", batch_id)
 
         as_of = new_silver.agg(F.max("vaga.data_coleta")).first()[0] or dt.date(1970, 1, 1)
         dims = {name: _latest_version(spark, f"{out}/{name}", batch_id, base_star[name]) for name in DIMENSIONS}
         companies = upsert_companies(dims["dim_empresa"], new_silver, as_of)
         places = upsert_locations(dims["dim_localidade"], new_silver)
-        calendar = upsert_calendar(dims["dim_tempo"], CALENDAR_START, max(as_of, CALENDAR_END))
+        oldest = new_silver.agg(F.min("vaga.data_coleta")).first()[0] or CALENDAR_START
+        calendar = upsert_calendar(dims["dim_tempo"], min(oldest, CALENDAR_START), max(as_of, CALENDAR_END))
         companies = write_batch(companies, f"{out}/dim_empresa", batch_id).drop("batch_id")
         places = write_batch(places, f"{out}/dim_localidade", batch_id).drop("batch_id")
         write_batch(calendar, f"{out}/dim_tempo", batch_id)
@@ -89,7 +92,7 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
             facts = facts.unionByName(loaded.select(*FACT_COLUMNS))
         new, bad = load_facts(new_silver, facts, companies, places, as_of, stage=f"{out}/staging/batch_id={batch_id}")
         write_batch(new, f"{out}/fact_vagas", batch_id)
-        write_quarantine(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/quarantine_gold", F.col("reason"))
+        write_batch(bad, f"{out}/quarantine_gold", batch_id)
 
     return handle
 

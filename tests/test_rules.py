@@ -21,7 +21,7 @@ def _one(spark, expr, value, type_="string"):
     ("QA Engineer", "Outro"),
     ("Backend Developer", "Back End Developer"),
     ("Desenvolvedor Full-Stack", "Full Stack Developer"),
-    ("Engenheira de Dados", "Outro"),
+    ("Engenheira de Dados", "Data Engineer"),
     ("Banco de Talentos - Analista de Dados/ Analista de BI ou Cientista de Dados", "Data Scientist"),
     (None, "Outro"),
 ])
@@ -53,8 +53,8 @@ def test_seniority(spark, text, years, level):
     ("São Paulo, SP, Brasil", "São Paulo", "SP", "Sudeste", False),
     ("SP", None, "SP", "Sudeste", False),
     ("Home Office", None, None, None, True),
-    ("Minas Gerais", "Minas Gerais", None, None, False),
-    ("Embu-Guaçu, SP", "Embu", None, None, False),
+    ("Minas Gerais", None, "MG", "Sudeste", False),
+    ("Embu-Guaçu, SP", "Embu-Guaçu", "SP", "Sudeste", False),
     ("bh, mg", "Belo Horizonte", "MG", "Sudeste", False),
 ])
 def test_parse_location(spark, label, city, state, region, remote):
@@ -86,7 +86,9 @@ def test_mine_location_keeps_searching_after_remote(spark):
 
 @pytest.mark.parametrize("text,model,want", [
     ("Trabalho 100% remoto", None, True),
-    ("Vaga remoto", None, False),  # the bare word is not enough
+    ("Vaga remota", None, True),
+    ("Office in Recife", "remote", True),
+    ("100% remoto", "on-site", False),
     ("100% remoto, mas híbrido às sextas", None, False),
     ("Escritório em SP", "Remoto", True),
     ("Trabalho 100% remoto", "Híbrido", False),
@@ -103,6 +105,7 @@ def test_remote_work(spark, text, model, want):
     ("Remote - Brazil, Spain", None, True),
     ("Canadá", None, False),
     ("", None, True),
+    ("Remote - US", None, False),
     ("Remoto", "Argentina", False),
     ("Madrid", "br", True),
 ])
@@ -113,12 +116,10 @@ def test_domestic(spark, text, country, want):
 
 # --------------------------------------------------------------------------- gates
 
-# Postings made up for the test: a hybrid support role, a remote data engineer, a remote automation role.
-BAD = ("Analista de Suporte Júnior", "Venha trabalhar no nosso escritório incrível. Modelo híbrido, 3x na semana.")
-GOOD = ("Senior Data Engineer", "Atuar 100% remoto em projetos de IA e automação. Stack: Python, Spark, Airflow, AWS. "
-        "Contratação CLT Brasil.")
-AUTOMATION = ("Automation Engineer", "Fully remote position. Work on RPA and automation projects. Experience with Python "
-              "and UiPath required. Based in Brazil.")
+# Postings made up for the test.
+OFFICE = ("Engenheira de Dados", "Atuação híbrida em Recife, com Spark e Kafka.")
+REMOTE = ("Engenheira de Dados Sênior", "Vaga remota para quem mora no Brasil. Usamos Airflow, Kafka e dbt; o time usa dados digitais.")
+SILENT = ("Data Scientist", "Join a small team in Curitiba that builds models with PyTorch.")
 
 
 def _gate(spark, rows, fn, **kw):
@@ -127,15 +128,14 @@ def _gate(spark, rows, fn, **kw):
 
 
 def test_gate_scored_examples(spark):
-    out = _gate(spark, [(*BAD, None), (*GOOD, None), (*AUTOMATION, None), ("", "texto", None)], gates.gate_scored)
-    bad, good, auto, missing = out[BAD[0]], out[GOOD[0]], out[AUTOMATION[0]], out[""]
-    assert (bad["is_valid"], bad["score"], bad["rejection_reason"]) == (False, 0, "NOT_TRULY_REMOTE")
-    assert bad["flags"] == ["HYBRID_OR_PRESENTIAL_DETECTED"]
-    assert (good["is_valid"], good["score"]) == (True, 95)
-    assert good["flags"][:4] == ["EXPLICIT_REMOTE_MENTION", "BRAZIL_LOCATION_CONFIRMED", "ROLE_MATCH:data engineer",
-                                 "SENIORITY:senior"]
-    assert (auto["is_valid"], auto["score"]) == (True, 70)
-    assert "TECH_STACK:python,rpa,automation" in auto["flags"]
+    out = _gate(spark, [(*OFFICE, None), (*REMOTE, None), (*SILENT, None), ("", "texto", None)], gates.gate_scored)
+    office, remote, silent, missing = out[OFFICE[0]], out[REMOTE[0]], out[SILENT[0]], out[""]
+    assert (office["is_valid"], office["score"], office["rejection_reason"]) == (False, 0, "NOT_TRULY_REMOTE")
+    # Role 40 and sênior 10; airflow 15, kafka 10 and dbt 10. "digitais" doesn't name git, nor "usa" a country.
+    assert (remote["is_valid"], remote["score"]) == (True, 85)
+    assert remote["flags"][:4] == [
+        "EXPLICIT_REMOTE_MENTION", "BRAZIL_LOCATION_CONFIRMED", "ROLE_MATCH:engenheira de dados", "SENIORITY:sênior"]
+    assert silent["is_valid"] and silent["score"] == 52 and silent["flags"][0] == "NO_EXPLICIT_REMOTE_MENTION"
     assert (missing["rejection_reason"], missing["flags"], missing["details"]) == (
         "MISSING_REQUIRED_FIELDS", ["NO_TITLE_OR_DESCRIPTION"], None)
 
@@ -156,9 +156,9 @@ def test_title_score_clamps(spark):
 
 
 def test_gate_basic_examples(spark):
-    out = _gate(spark, [(*BAD, None), (*GOOD, None), ("Analista", "Sem menção", "Remoto")], gates.gate_basic)
-    assert (out[BAD[0]]["is_valid"], out[BAD[0]]["score"], out[BAD[0]]["rejection_reason"]) == (False, 0, "NOT_REMOTE")
-    assert (out[GOOD[0]]["is_valid"], out[GOOD[0]]["score"]) == (True, 100)
+    out = _gate(spark, [(*OFFICE, None), (*REMOTE, None), ("Analista", "Sem menção", "Remoto")], gates.gate_basic)
+    assert (out[OFFICE[0]]["is_valid"], out[OFFICE[0]]["score"], out[OFFICE[0]]["rejection_reason"]) == (False, 0, "NOT_REMOTE")
+    assert (out[REMOTE[0]]["is_valid"], out[REMOTE[0]]["score"]) == (True, 100)
     assert (out["Analista"]["is_valid"], out["Analista"]["score"]) == (True, 30)
     assert out["Analista"]["flags"] == ["NO_EXPLICIT_REMOTE_MENTION"]
 

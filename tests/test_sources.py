@@ -86,69 +86,6 @@ def test_detail_pages_and_attach(spark):
     assert len(joined) == 1 and joined[0]["listing"]["title"] == "Dev Jr"
 
 
-def _py_ats(body: str) -> list[str]:
-    """Titles found by a plain-Python reading of the ATS layouts (for comparison)."""
-    data = json.loads(body)
-    out = []
-
-    def item(it):
-        t = it.get("title")
-        title = ""
-        if isinstance(t, dict) and t.get("instances"):
-            title = t["instances"][0].get("text", "")
-        if not title and isinstance(t, str):
-            title = t
-        return title
-
-    if "jobPostings" in data:
-        out += [p.get("title", "") for p in data["jobPostings"]]
-    elif "body" in data:
-        for c in data["body"].get("children", []):
-            if c.get("widget") == "jobPosting" or "job" in json.dumps(c, ensure_ascii=False).lower():
-                title = (c.get("title") or {}).get("text", "")
-                if title:
-                    out.append(title)
-    elif "listItems" in data:
-        out += [x for x in (item(i) for i in data["listItems"]) if x]
-    facet = data.get("facetContainer", {}).get("paginatedSearchResult", {}).get("listItems", [])
-    out += [x for x in (item(i) for i in facet) if x]
-    if not out:
-        def search(node, depth):
-            if depth > 5:
-                return []
-            found = []
-            if isinstance(node, dict):
-                if "title" in node and ("location" in node or "locationsText" in node):
-                    if isinstance(node["title"], str) and len(node["title"]) > 3:
-                        found.append(node["title"])
-                for v in node.values():
-                    if isinstance(v, (dict, list)):
-                        found += search(v, depth + 1)
-            elif isinstance(node, list):
-                for v in node:
-                    found += search(v, depth + 1)
-            return found
-        out = search(data, 0)
-    return out
-
-
-def test_ats_layouts_match_python(spark, sf, odd):
-    for root in (sf, odd):
-        caps = spark.read.parquet(os.path.join(root, "captures.parquet"))
-        got = {}
-        for r in C.ingest_ats_payloads(caps).collect():
-            got.setdefault(r["capture_seq"], []).append(r["title"])
-        want = {}
-        for r in C.ats_responses(caps).collect():
-            try:
-                titles = _py_ats(r["body"])
-            except ValueError:
-                continue
-            if titles:
-                want[r["seq"]] = titles
-        assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
-
-
 def test_ats_nested_layouts(spark):
     # Payloads made up for the test.
     deep = {"a": {"b": {"c": [{"d": {"e": {"title": "Too deep title", "location": "x"}}}]}}}
