@@ -208,13 +208,13 @@ def _tree_texts(pages: pd.Series) -> pd.Series:
 _tree_text_udf = F.pandas_udf(_tree_texts, StringType())
 
 
-def clean_page_text(html: Column, max_chars: int = MAX_CHARS) -> Column:
-    """Tree pass, else the flat-text pass when it leaves 100 characters or fewer, then the budget."""
+def clean_page_text(html: Column, max_chars: int | None = MAX_CHARS) -> Column:
+    """Tree pass, else the flat-text pass when it leaves 100 characters or fewer, then the budget, if there is one."""
     tree = _tree_text_udf(html)
     text = F.when(F.coalesce(html, F.lit("")) == "", F.lit("")).when(
         F.char_length(tree) > MIN_TREE_TEXT, tree
     ).otherwise(strip_markup_text(html))
-    return truncate_text(text, max_chars)
+    return text if max_chars is None else truncate_text(text, max_chars)
 
 
 def clean_pages(pages: DataFrame, html: str = "html", key: str = "record_id", max_chars: int = MAX_CHARS) -> DataFrame:

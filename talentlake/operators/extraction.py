@@ -278,7 +278,6 @@ Answerer = Callable[[DataFrame, int], DataFrame]
 DOC_COLUMNS = ["record_id", "text", "title_hint", "company_hint", "url_hint", "platform_hint"]
 # Confidence the rule answerer gives its own answers.
 RULE_CONFIDENCE = 0.5
-SUMMARY_CHARS = 500
 
 
 def model_answers(model_factory: Callable[[], Model]) -> Answerer:
@@ -342,7 +341,7 @@ def rule_answers(pending: DataFrame, attempt: int) -> DataFrame:
         )).alias("localidade"),
         F.when(F.col("__remote"), F.lit("Remoto")).alias("modelo_trabalho"),
         F.col("__skills").alias("skills"),
-        F.substring(F.col("__text"), 1, SUMMARY_CHARS).alias("descricao_resumida"),
+        F.col("__text").alias("descricao_resumida"),
         F.col("url_hint").alias("url_origem"),
         F.col("platform_hint").alias("plataforma"),
     )
@@ -424,17 +423,17 @@ def retry_extractions_job(spark: SparkSession, root: str) -> DataFrame:
     return retry_extractions(table(spark, root, "model_responses"))
 
 
-def documents(bronze: DataFrame) -> DataFrame:
-    """Extraction input: each posting's cleaned, budget-sized text with its hints.
+def documents(bronze: DataFrame, max_chars: int | None = None) -> DataFrame:
+    """Extraction input: each posting's cleaned text with its hints.
 
     The text is the page cleaning pass (element tree without boilerplate, else flat
-    text) cut to the model's budget, so the model reads less and pays for less.
+    text), whole unless ``max_chars`` gives the budget of a model that reads less.
     """
     from talentlake.operators.cleaning import clean_page_text, prepare_documents
 
     docs = prepare_documents(bronze)
     return docs.select(
-        "record_id", "seq", clean_page_text(F.col("doc")).alias("text"),
+        "record_id", "seq", clean_page_text(F.col("doc"), max_chars).alias("text"),
         "title_hint", "company_hint", "url_hint", "platform_hint",
     )
 

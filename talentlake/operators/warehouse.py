@@ -42,6 +42,8 @@ DEFAULT_CONFIDENCE = 1.0
 # Dimensions up to this many rows are copied to every task of the fact load: a
 # company holding a large share of the postings then costs no skewed shuffle.
 DIMENSION_BROADCAST_ROWS = 1_000_000
+# Catalogue entries that a company name is compared with at once.
+CATALOG_BLOCK = 1_000
 CALENDAR_START = dt.date(2025, 11, 1)
 CALENDAR_END = dt.date(2027, 1, 31)
 
@@ -275,27 +277,31 @@ def enrich_sector(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalogue match and sector of each silver company: exact name, else containment.
 
     Names are compared trimmed and lower-cased; among several containment matches
-    the alphabetically first catalogue name wins. The theta join runs on distinct
-    company names against the (size-checked, broadcast) catalogue, and the result
-    joins back to the records by name.
+    the alphabetically first catalogue name wins. One name may contain the other anywhere, so there is
+    no key to join on: the catalogue is packed into blocks, and each distinct company name keeps the
+    best entry of every block, one row at most.
     """
-    recs = silver.dropDuplicates(["record_id"]).select("record_id", F.col("vaga.empresa").alias("empresa"))
+    recs = silver.select("record_id", F.col("vaga.empresa").alias("empresa")).dropDuplicates(["record_id"])
     names = recs.select(norm_name(F.col("empresa")).alias("n")).distinct().filter(F.col("n").isNotNull())
-    cat = broadcast_if_small(
-        catalog.select(F.col("name").alias("catalog_name"), "sector", norm_name(F.col("name")).alias("c"))
-    )
-    exact = F.col("n") == F.col("c")
-    contains = (F.col("n") != "") & (F.col("c") != "") & (F.col("n").contains(F.col("c")) | F.col("c").contains(F.col("n")))
-    pairs = names.join(cat, exact | contains, "inner").select(
-        "n", "catalog_name", "sector", F.when(exact, 0).otherwise(1).alias("__kind")
-    )
-    best = pairs.groupBy("n").agg(F.min(F.struct("__kind", "catalog_name", "sector")).alias("__b"))
+    entries = catalog.select(F.col("name").alias("catalog_name"), "sector", norm_name(F.col("name")).alias("c")).dropna(subset=["c"])
+    blocks = 1 + entries.count() // CATALOG_BLOCK
+    packed = entries.groupBy(F.pmod(F.xxhash64("c"), F.lit(blocks)).alias("block")).agg(
+        F.collect_list(F.struct("catalog_name", "sector", "c")).alias("entries")).select("entries")
+    n = F.col("n")
+
+    def rank(entry: Column) -> Column:
+        contains = (n != "") & (entry["c"] != "") & (n.contains(entry["c"]) | entry["c"].contains(n))
+        kind = F.when(n == entry["c"], F.lit(0)).when(contains, F.lit(1))
+        return F.when(kind.isNotNull(), F.struct(kind.alias("kind"), entry["catalog_name"].alias("catalog_name"), entry["sector"].alias("sector")))
+
+    ranked = names.crossJoin(packed).select("n", F.array_min(F.transform("entries", rank)).alias("best")).where("best is not null")
+    best = broadcast_if_small(ranked.groupBy("n").agg(F.min("best").alias("best")))
     return recs.withColumn("n", norm_name(F.col("empresa"))).join(best, "n", "left").select(
         "record_id",
         "empresa",
-        F.col("__b.catalog_name").alias("catalog_name"),
-        F.col("__b.sector").alias("sector"),
-        F.when(F.col("__b.__kind") == 0, F.lit("exact")).when(F.col("__b.__kind") == 1, F.lit("contains")).alias("match"),
+        F.col("best.catalog_name").alias("catalog_name"),
+        F.col("best.sector").alias("sector"),
+        F.when(F.col("best.kind") == 0, F.lit("exact")).when(F.col("best.kind") == 1, F.lit("contains")).alias("match"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from talentlake.functions.dates import epoch_micros
 from talentlake.operators.alerts import build_alerts, gated_silver, new_alerts, render_alerts, write_outbox
+from talentlake.operators.cleaning import strip_markup_text
 from talentlake.operators.extraction import retry_extractions
 from talentlake.operators.warehouse import STAR_TABLES, load_silver
 from talentlake.session import run_folder, table
@@ -72,7 +73,7 @@ def land_bronze(captures: DataFrame) -> DataFrame:
                  url=c("url"), published=c("date_text"),
                  raw=F.to_json(F.struct("title", "company", "location", "work_model", "level", "date_text", "url"))),
         _aligned(details, title=c("title"), company=c("company"), url=c("url"), html=c("html"),
-                 description=c("description_preview"),
+                 description=strip_markup_text(c("html")),
                  raw=F.to_json(F.struct("title", "company", "salary_text", "url"))),
     ]
     postings = parts[0]

@@ -61,6 +61,6 @@ def test_refining_accounts_for_every_record(spark, sf, tmp_path):
     refine.stream_refine(spark, sf, incremental.stream_table(spark, sf, "bronze_postings"), out)
     seen = table(spark, sf, "silver_postings").select("record_id")
     for part in ("silver", "quarantine", "unanswered"):
-        if os.path.exists(f"{out}/{part}/_SUCCESS") and any(d.startswith("batch_id") for d in os.listdir(f"{out}/{part}")):
+        if any(name.startswith("batch_id") for name in os.listdir(f"{out}/{part}")):
             seen = seen.union(spark.read.parquet(f"{out}/{part}").select("record_id"))
     assert bronze.join(seen, "record_id", "left_anti").count() == 0
