@@ -149,6 +149,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     number = lambda name, kind=T.IntegerType(): T.StructField(name, kind)
     suffixes = staged(rows.mapInArrow(_suffixes, T.StructType([kind, number("place"), number("key", T.LongType())])), "suffixes")
     shared = suffixes.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("holders")).where("first <> last")
+    # Written first, so that the join can split a suffix that fills much of the table.
+    shared = staged(shared, "shared-suffixes")
     # A suffix that very many documents have is sorted in slices; each still holds hundreds of them.
     slices = F.greatest(F.lit(1), F.floor(F.col("holders") / GROUP_DOCUMENTS))
     marked = suffixes.join(shared, "key").withColumn("slice", F.pmod(F.xxhash64("id"), slices).cast("int"))
