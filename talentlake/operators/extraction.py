@@ -96,6 +96,28 @@ def _renamed(v: Column, target: str, source: str) -> Column:
     return F.coalesce(F.try_variant_get(v, f"$.{target}", "variant"), F.try_variant_get(v, f"$.{source}", "variant"))
 
 
+def written_amount(text: Column) -> Column:
+    """A sum of money as models write it: ``8000``, ``R$ 8.000,00``, ``8 mil``, ``8k``; null if there is no number."""
+    digits = F.regexp_extract(text, r"\d[\d.,]*", 0)
+    plain = (
+        F.when(digits.rlike(r",\d{1,2}$"), F.replace(F.replace(digits, F.lit("."), F.lit("")), F.lit(","), F.lit(".")))
+        .when(digits.rlike(r"^\d{1,3}([.,]\d{3})+$"), F.regexp_replace(digits, "[.,]", ""))
+        .otherwise(digits)
+    )
+    thousands = F.when(text.rlike(r"(?i)\d\s*(mil|k)\b"), F.lit(1000.0)).otherwise(F.lit(1.0))
+    exponent = F.when(text.rlike(r"^\d+(\.\d+)?[eE]\d+$"), text.try_cast("double"))
+    return F.coalesce(exponent, plain.try_cast("double") * thousands)
+
+
+def _salary(node: Column) -> Column:
+    """A salary as an object or as one amount, its values converted from text where they have to be."""
+    minimum, maximum = written_amount(vstr(node, "$.valor_minimo")), written_amount(vstr(node, "$.valor_maximo"))
+    single = F.when(~is_json_object(node), written_amount(vstr(node, "$")))
+    return F.when(is_json_object(node) | single.isNotNull(), F.struct(
+        F.coalesce(minimum, single).alias("valor_minimo"), F.coalesce(maximum, single).alias("valor_maximo"),
+        vstr(node, "$.moeda").alias("moeda"), F.try_variant_get(node, "$.inclui_bonus", "boolean").alias("inclui_bonus")))
+
+
 def conform_responses(df: DataFrame, response: str = "response", title_hint: str = "title_hint",
                       company_hint: str = "company_hint", url: str = "url", platform: str = "platform") -> DataFrame:
     """Add ``__ok``, ``__vaga``, ``__confianca`` and ``__incertos``: each response conformed to silver.
@@ -104,7 +126,8 @@ def conform_responses(df: DataFrame, response: str = "response", title_hint: str
     wrapped with confidence 0.8. ``titulo``, ``modelo_de_trabalho``,
     ``salario_base`` and ``localizacao`` stand in for their silver names when those
     are absent; a location given as text is parsed. Empty title and company take the
-    hints; missing labels take their defaults; the caller's URL and platform win.
+    hints; missing labels take their defaults; the caller's URL and platform win. A salary written as
+    text is converted and marked uncertain, and skills in one text are split.
 
     The work is staged in separate projections: the parsed payload is a column that
     later steps read, so each response is parsed once rather than once per field.
@@ -129,8 +152,12 @@ def conform_responses(df: DataFrame, response: str = "response", title_hint: str
         nonempty(F.try_variant_get(_renamed(post, "titulo_original", "titulo"), "$", "string")).alias("__title"),
         nonempty(s("empresa")).alias("__company"),
         _renamed(post, "localidade", "localizacao").alias("__loc"),
-        F.try_variant_get(_renamed(post, "salario", "salario_base"), "$", SALARY_TYPE).alias("__pay"),
-        F.try_variant_get(post, "$.skills", "array<string>").alias("__skills"),
+        _salary(_renamed(post, "salario", "salario_base")).alias("__pay"),
+        F.try_variant_get(_renamed(post, "salario", "salario_base"), "$", SALARY_TYPE).alias("__pay_as_sent"),
+        F.coalesce(
+            F.try_variant_get(post, "$.skills", "array<string>"),
+            F.when(F.schema_of_variant(F.try_variant_get(post, "$.skills", "variant")) == "STRING", F.split(s("skills"), r"\s*[,;]\s*")),
+        ).alias("__skills"),
     )
     loc_text = F.when(F.schema_of_variant(c("__loc")) == "STRING", F.try_variant_get(c("__loc"), "$", "string"))
     located = with_parsed_location(
@@ -170,15 +197,17 @@ def conform_responses(df: DataFrame, response: str = "response", title_hint: str
         F.coalesce(nonempty(c(platform)), s("plataforma")).alias("plataforma"),
         F.try_variant_get(post, "$.data_coleta", "date").alias("data_coleta"),
     )
+    as_sent = lambda name: pay[name].eqNullSafe(c("__pay_as_sent")[name])
     # Fields the model left out or sent in a shape that had to be replaced.
     uncertain = F.array_compact(F.array(
         F.when(c("__title").isNull(), F.lit("titulo_original")),
         F.when(c("__company").isNull(), F.lit("empresa")),
         F.when(c("__loc_text").isNotNull(), F.lit("localidade")),
         F.when(c("__skills").isNull(), F.lit("skills")),
+        F.when(c("__pay").isNotNull() & ~(as_sent("valor_minimo") & as_sent("valor_maximo")), F.lit("salario")),
     ))
     out = located.withColumn("__vaga", vaga).withColumn("__incertos", uncertain)
-    return out.drop("__j", "__top", "__inner", "__p", "__title", "__company", "__loc", "__pay", "__skills",
+    return out.drop("__j", "__top", "__inner", "__p", "__title", "__company", "__loc", "__pay", "__pay_as_sent", "__skills",
                     "__loc_text", "__loc_obj", "__parsed")
 
 

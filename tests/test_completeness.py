@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from talentlake.operators import freshness, postings
+from talentlake.operators import extraction, freshness, postings
 from talentlake.session import table
 from talentlake.sources import captures, gold, sinks
 from talentlake.streaming import incremental, refine
@@ -64,3 +64,18 @@ def test_refining_accounts_for_every_record(spark, sf, tmp_path):
         if any(name.startswith("batch_id") for name in os.listdir(f"{out}/{part}")):
             seen = seen.union(spark.read.parquet(f"{out}/{part}").select("record_id"))
     assert bronze.join(seen, "record_id", "left_anti").count() == 0
+
+
+@pytest.mark.parametrize("salary,want", [
+    ('{"valor_minimo": "8 mil", "valor_maximo": 12000}', (8000.0, 12000.0, True)),
+    ('{"valor_minimo": "R$ 8.000,50", "valor_maximo": "12k"}', (8000.5, 12000.0, True)),
+    ('{"valor_minimo": 7000, "valor_maximo": null}', (7000.0, None, False)),
+    ('"9.500"', (9500.0, 9500.0, True)),
+])
+def test_badly_typed_fields_are_converted(spark, salary, want):
+    # A made-up answer of the extraction model.
+    answer = f'{{"vaga": {{"titulo_original": "Dev", "empresa": "X", "salario": {salary}, "skills": "Python, SQL"}}, "confianca": 0.9}}'
+    columns = "record_id string, response string, title_hint string, company_hint string, url string, platform string"
+    row = extraction.repair_extractions(spark.createDataFrame([("r", answer, None, None, None, None)], columns)).first()
+    assert (row.vaga.salario.valor_minimo, row.vaga.salario.valor_maximo, "salario" in row.campos_incertos) == want
+    assert row.vaga.skills == ["Python", "SQL"]
