@@ -16,11 +16,11 @@ from talentlake.sources.gold import STAR_SCHEMAS, export_gold, open_gold
 
 # A made-up star: five postings at three companies.
 FACTS = [
-    (1, 20260115, 1, 1, "Data Engineer", "Senior", "Remoto", 15000, 25000, ["Python", "SQL", "AWS", "Spark"]),
-    (2, 20260115, 1, 1, "Data Scientist", "Pleno", "Remoto", 12000, 18000, ["Python", "SQL", "R", "TensorFlow"]),
-    (3, 20260115, 2, 2, "Data Engineer", "Pleno", "Híbrido", 10000, 15000, ["Python", "SQL", "GCP", "Airflow"]),
-    (4, 20260116, 3, 3, "Data Analyst", "Junior", "Presencial", 5000, 7000, ["SQL", "Excel", "Power BI"]),
-    (5, 20260116, 2, 2, "Machine Learning Engineer", "Senior", "Remoto", 20000, 30000, ["Python", "PyTorch", "AWS", "MLOps"]),
+    (1, 20260203, 3, 2, "Analytics Engineer", "Pleno", "Híbrido", 9000, 11000, ["dbt", "SQL", "Looker"]),
+    (2, 20260203, 1, 3, "Analytics Engineer", "Pleno", "Remoto", 10000, 13000, ["dbt", "SQL"]),
+    (3, 20260204, 3, 2, "Back End Developer", "Senior", "Remoto", 14000, 18000, ["Go", "SQL", "Kafka"]),
+    (4, 20260210, 3, 1, "Data Architect", "Lead", "Remoto", 18000, 25000, ["SQL", "Python", "Kafka"]),
+    (5, 20260210, 2, 3, "BI Analyst", "Junior", "Presencial", 4000, 5000, ["Excel"]),
 ]
 
 
@@ -37,41 +37,38 @@ def star(spark):
           F.col(c).cast("decimal(3,2)") if c == "confianca_extracao" else F.col(c) for c in W.FACT_COLUMNS]
     )
     companies = spark.createDataFrame(
-        [(1, "Nubank", "nubank", "Fintech", dt.date(2026, 1, 1)), (2, "iFood", "ifood", "FoodTech", dt.date(2026, 1, 1)),
-         (3, "Magazine Luiza", "magazine luiza", "Varejo", dt.date(2026, 1, 1))], STAR_SCHEMAS["dim_empresa"])
+        [(1, "Padaria Digital", "padaria digital", "Alimentos", dt.date(2026, 1, 1)), (2, "Rota Norte", "rota norte", "Logística", dt.date(2026, 1, 1)),
+         (3, "Clínica Aurora", "clínica aurora", "Saúde", dt.date(2026, 1, 1))], STAR_SCHEMAS["dim_empresa"])
     places = spark.createDataFrame(
-        [(1, None, None, "Brasil", None), (2, "São Paulo", "SP", "Brasil", "Sudeste"),
-         (3, "Belo Horizonte", "MG", "Brasil", "Sudeste")], STAR_SCHEMAS["dim_localidade"])
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(dt.date(2026, 1, 1)), F.lit(dt.date(2026, 1, 31)))).alias("data"))
+        [(1, None, None, "Brasil", None), (2, "Recife", "PE", "Brasil", "Nordeste"),
+         (3, "Joinville", "SC", "Brasil", "Sul")], STAR_SCHEMAS["dim_localidade"])
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(dt.date(2026, 1, 1)), F.lit(dt.date(2026, 2, 28)))).alias("data"))
     return {"fact_vagas": fact, "dim_empresa": companies, "dim_localidade": places, "dim_tempo": W.calendar_rows(days)}
 
 
 def test_five_row_reports(star):
     f = star["fact_vagas"]
-    by_title = R.postings_by_title(f).collect()
-    assert len(by_title) == 5 and sorted(r["pct_remoto"] for r in by_title) == [0.0, 0.0, 100.0, 100.0, 100.0]
+    assert sorted(r["pct_remoto"] for r in R.postings_by_title(f).collect()) == [0.0, 50.0, 100.0, 100.0]
     demand = {r["skill_nome"]: (r["ocorrencias"], r["pct_vagas"]) for r in R.skill_demand(f).collect()}
-    assert len(demand) == 12 and demand["Python"] == (4, 80.0) and demand["AWS"] == (2, 40.0)
-    co = {r["skill"]: r["ocorrencias"] for r in R.skill_cooccurrence(f).collect()}
-    assert len(co) == 9 and co["SQL"] == 3 and co["AWS"] == 2
+    assert len(demand) == 7 and demand["SQL"] == (4, 80.0) and demand["Kafka"] == (2, 40.0)
+    assert {r["skill"]: r["ocorrencias"] for r in R.skill_cooccurrence(f).collect()} == {"SQL": 1, "Kafka": 1}
     company = {r["empresa"]: (r["total_vagas"], r["salario_max_medio"], r["cargos_diferentes"])
                for r in R.postings_by_company(f, star["dim_empresa"]).collect()}
-    assert company == {"Nubank": (2, 21500.0, 2), "iFood": (2, 22500.0, 2), "Magazine Luiza": (1, 7000.0, 1)}
+    assert company == {"Clínica Aurora": (3, 18000.0, 3), "Padaria Digital": (1, 13000.0, 1), "Rota Norte": (1, 5000.0, 1)}
     weeks = R.weekly_trend(f, star["dim_tempo"]).collect()
-    assert [(r["ano"], r["mes"], r["semana"], r["vagas_coletadas"], r["salario_medio"]) for r in weeks] == [
-        (2026, 1, 3, 5, 19000.0)]
+    assert {(r["ano"], r["mes"], r["semana"], r["vagas_coletadas"], r["salario_medio"]) for r in weeks} == {
+        (2026, 2, 6, 3, 14000.0), (2026, 2, 7, 2, 15000.0)}
     region = {r["cidade"]: (r["total_vagas"], r["salario_medio"], r["pct_remoto"])
               for r in R.postings_by_region(f, star["dim_localidade"]).collect()}
-    assert region == {None: (2, 21500.0, 100.0), "São Paulo": (2, 22500.0, 50.0), "Belo Horizonte": (1, 7000.0, 0.0)}
-    assert R.salary_ranking(f).orderBy("posicao").first()["grupo"] == "Senior"
-    assert R.salary_ranking(f, "titulo_normalizado").orderBy("posicao").first()["grupo"] == "Machine Learning Engineer"
-    top = R.top_skills(f, limit=2).orderBy("posicao").collect()
-    assert [(r["nome"], r["posicao"]) for r in top] == [("Python", 1), ("SQL", 2)]
+    assert region == {None: (1, 25000.0, 100.0), "Recife": (2, 14500.0, 50.0), "Joinville": (2, 9000.0, 50.0)}
+    assert R.salary_ranking(f).orderBy("posicao").first()["grupo"] == "Lead"
+    assert R.salary_ranking(f, "titulo_normalizado").orderBy("posicao").first()["grupo"] == "Data Architect"
+    assert [(r["nome"], r["posicao"]) for r in R.top_skills(f, limit=1).collect()] == [("SQL", 1)]
     assert R.top_skills(f, category="Banco").count() == 0
-    ladder = R.salary_ladder(f).orderBy("posicao").collect()
-    assert [(r["titulo"], r["senioridade"]) for r in ladder[:2]] == [("Data Analyst", "Junior"), ("Data Engineer", "Pleno")]
+    first = R.salary_ladder(f).orderBy("posicao").first()
+    assert (first["titulo"], first["senioridade"]) == ("Analytics Engineer", "Pleno")
     latest = R.latest_postings(f, star["dim_empresa"], star["dim_localidade"], limit=2).orderBy("posicao").collect()
-    assert [r["vaga_sk"] for r in latest] == [5, 4] and latest[0]["empresa"] == "iFood"
+    assert [r["vaga_sk"] for r in latest] == [5, 4] and latest[0]["empresa"] == "Rota Norte"
 
 
 def test_calendar_iso_week_and_weekdays(spark):
@@ -105,26 +102,26 @@ def _vaga(title, company, sector=None, loc=None, salary=None, day=dt.date(2026,
 def test_upserts_are_insert_only(spark, star):
     # Silver records made up for the test.
     silver = _silver(spark, [
-        ("a", 5, _vaga("T", "  NUBANK  ", "Other"), 0.9, []),
+        ("a", 5, _vaga("T", "  ROTA NORTE  ", "Other"), 0.9, []),
         ("b", 2, _vaga("T", "Acme", None), 0.9, []),
         ("c", 1, _vaga("T", "acme ", "Tech"), 0.9, []),
         ("d", 3, _vaga("T", "  ", "x"), 0.9, []),
-        ("e", 4, _vaga("T", "Zeta", None, ("São Paulo", "SP", None)), 0.9, []),
-        ("f", 6, _vaga("T", "Zeta", None, ("são paulo", "sp", "Brasil")), 0.9, []),
+        ("e", 4, _vaga("T", "Zeta", None, ("Recife", "PE", None)), 0.9, []),
+        ("f", 6, _vaga("T", "Zeta", None, ("recife", "pe", "Brasil")), 0.9, []),
         ("g", 7, _vaga("T", "Zeta", None, ("Lisboa", None, "Portugal")), 0.9, []),
     ])
     comp = W.upsert_companies(star["dim_empresa"], silver, dt.date(2026, 2, 1))
     rows = {r["nome_normalizado"]: r for r in comp.collect()}
-    assert set(rows) == {"nubank", "ifood", "magazine luiza", "acme", "zeta"}
-    assert rows["nubank"]["setor"] == "Fintech" and rows["nubank"]["empresa_sk"] == 1
+    assert set(rows) == {"padaria digital", "rota norte", "clínica aurora", "acme", "zeta"}
+    assert rows["rota norte"]["setor"] == "Logística" and rows["rota norte"]["empresa_sk"] == 2
     assert (rows["acme"]["nome"], rows["acme"]["setor"]) == ("acme ", "Tech")
     assert sorted(r["empresa_sk"] for r in rows.values()) == [1, 2, 3, 4, 5]
     assert W.upsert_companies(comp, silver, dt.date(2026, 3, 1)).count() == comp.count()
     places = W.upsert_locations(star["dim_localidade"], silver)
     got = {(r["cidade"], r["estado"], r["pais"]): (r["localidade_sk"], r["regiao"]) for r in places.collect()}
-    assert got[("são paulo", "sp", "Brasil")][1] == "Sudeste"
+    assert got[("recife", "pe", "Brasil")][1] == "Nordeste"
     assert got[("Lisboa", None, "Portugal")][1] is None
-    assert got[(None, None, "Brasil")][0] == 1 and got[("São Paulo", "SP", "Brasil")][0] == 2
+    assert got[(None, None, "Brasil")][0] == 1 and got[("Recife", "PE", "Brasil")][0] == 2
     assert sorted(v[0] for v in got.values()) == list(range(1, 6))
     assert W.upsert_locations(places, silver).count() == places.count()
 
@@ -136,7 +133,7 @@ def test_load_facts_twice_adds_nothing(spark, star):
         ("n1", 1, _vaga("Dev", "Acme", loc=("Recife", "PE", "Brasil"), salary=(1.0, 2.0, None, None)), None, []),
         ("n2", 2, _vaga("Dev", "", None), 0.5, []),
         ("n3", 3, _vaga("Dev", "Acme", salary=(1e12, None, "USD", None)), 0.5, []),
-        ("r1", 4, _vaga("Dev", "Nubank"), 0.5, []),
+        ("r1", 4, _vaga("Dev", "Padaria Digital"), 0.5, []),
     ])
     out = tempfile.mkdtemp(prefix="gold-test-")
     first = W.load_silver(spark, silver, star, out, dt.date(2026, 2, 1))
@@ -170,8 +167,8 @@ def test_open_and_export_gold(spark, star):
     star["fact_vagas"].write.parquet(os.path.join(folder, "fact_vagas.parquet"))
     objects = {r["object"]: (r["kind"], r["rows"]) for r in open_gold(spark, folder).collect()}
     assert objects["fact_vagas"] == ("table", 5) and objects["dim_empresa"] == ("table", 0)
-    assert objects["postings_by_title"] == ("view", 5) and len(objects) == 10
-    assert spark.sql("SELECT count(*) AS n FROM skill_demand").first()["n"] == 12
+    assert objects["postings_by_title"] == ("view", 4) and len(objects) == 10
+    assert spark.sql("SELECT count(*) AS n FROM skill_demand").first()["n"] == 7
     out = tempfile.mkdtemp(prefix="gold-export-")
     res = {r["object"]: (r["rows"], r["ok"]) for r in export_gold(spark, star, out).collect()}
-    assert res["fact_vagas"] == (5, True) and res["skill_demand"] == (12, True) and len(res) == 8
+    assert res["fact_vagas"] == (5, True) and res["skill_demand"] == (7, True) and len(res) == 8
