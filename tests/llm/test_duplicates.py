@@ -87,3 +87,13 @@ def test_repeated_passages_match_all_runs(spark, docs, no_docs, odd_texts):
         got.setdefault(r.doc_id, set()).update(range(r.start_word, r.end_word))
     assert got == {i: words for i, words in _repeated_words(rows).items() if words}
     assert repeated_passages.repeated_passages(no_docs).count() == 0
+
+
+def test_passage_before_a_common_notice_is_found_in_both_documents(spark):
+    notice = sentence(900, 40)
+    rows = [(i, f"{sentence(1000 + i, 30)} {notice} {sentence(5000 + i, 30)}", None, None, None) for i in range(1500)]
+    for k in range(30):
+        own = sentence(9000 + k, 20)
+        rows += [(2000 + 2 * k + i, f"{sentence(9100 + 2 * k + i, 30)} {own} {notice} {sentence(9300 + 2 * k + i, 30)}", None, None, None) for i in (0, 1)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.first_id) for r in found) == [(2000 + i, 30, 90, 2000 + i - i % 2) for i in range(60)]
