@@ -178,7 +178,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Words are separated by white space, and A-Z count as a-z. Returns a row for each passage: the id,
     ``start_word`` and ``end_word`` (from 0, the end exclusive), ``n_words``, and ``first_id``, the smallest
     id among the documents that have each window of ``LEAST_WORDS`` words in it; dropping the passages whose
-    ``first_id`` is another document leaves one copy of each. Texts that share nothing have no row, nor do null texts and rows with a null id; rows
+    ``first_id`` is another document leaves one copy of each. Passages with different first ids stay apart
+    and may overlap. Texts that share nothing have no row, nor do null texts and rows with a null id; rows
     that repeat an id are one document; other columns are ignored.
     """
     rows = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("content"))
@@ -234,7 +235,7 @@ def _passages(batch: pa.RecordBatch) -> pa.RecordBatch:
     new[1:] = (at[1:] != at[:-1]) | (row[each[1:]] != row[each[:-1]])
     each, at = each[new], at[new]
     begins = np.ones(len(at), dtype=bool)
-    begins[1:] = (at[1:] != at[:-1] + 1) | (row[each[1:]] != row[each[:-1]])
+    begins[1:] = (at[1:] != at[:-1] + 1) | (row[each[1:]] != row[each[:-1]]) | (rank[each[1:]] != rank[each[:-1]])
     begins = np.flatnonzero(begins)
     ends = at[np.append(begins[1:], len(at)) - 1] + LEAST_WORDS
     return pa.RecordBatch.from_arrays(

@@ -97,3 +97,17 @@ def test_passage_before_a_common_notice_is_found_in_both_documents(spark):
         rows += [(2000 + 2 * k + i, f"{sentence(9100 + 2 * k + i, 30)} {own} {notice} {sentence(9300 + 2 * k + i, 30)}", None, None, None) for i in (0, 1)]
     found = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id, r.start_word, r.end_word, r.first_id) for r in found) == [(2000 + i, 30, 90, 2000 + i - i % 2) for i in range(60)]
+
+
+def test_first_id_is_a_document_that_has_the_passage(spark):
+    phrase, passage, other = sentence(700, 8), sentence(701, 60), sentence(702, 60)
+    texts = {
+        1: f"{sentence(710, 40)} {phrase} {sentence(711, 40)}",
+        3: f"{sentence(712, 20)} {other}",
+        7: f"{passage} {phrase} {passage[::-1]} {other}",
+        9: f"{sentence(713, 30)} {passage} {phrase} {passage[::-1]}",
+    }
+    rows = [(i, text, None, None, None) for i, text in texts.items()]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.start_word, r.end_word, r.first_id) for r in found) == [
+        (3, 20, 80, 3), (7, 0, 128, 7), (7, 128, 188, 3), (9, 30, 158, 7)]
