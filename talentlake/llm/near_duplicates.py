@@ -6,12 +6,13 @@ estimates their similarity and drops most false pairs; the full sets confirm the
 
 Texts with the same set are one class from the start, so copies cost nothing later. A value that many
 classes retain (a passage found everywhere, a page copied with small changes) has a long list. Such a
-list is not expanded into pairs:
+list is not expanded into rows of pairs:
 
-* a text with many rare values still meets its partners there, because partners share at least three
-  quarters of all values;
-* a text made mostly of frequent values is compared with the most typical text of its list for each
-  neighbouring size, which ties a family of copies together with one comparison per member.
+* a text with many rare values still meets its partners there, because partners share most values;
+* a text made mostly of frequent values is compared with the most typical text of its shortest lists for
+  each neighbouring size, which ties most of a family of copies together with one comparison per member;
+* texts that this leaves outside the largest group of their list are compared with the whole list, in
+  blocks, by their sketches.
 """
 
 from __future__ import annotations
@@ -35,8 +36,13 @@ SKETCH = 64
 LISTED = 24
 #: Lists up to this length are expanded into pairs.
 LONG_LIST = 64
-#: Long lists that a text made mostly of frequent values takes part in.
+#: Linked texts share at least one in so many of the values they list; the mean lies more than four
+#: standard errors above it.
+LEAST_SHARED = 3
+#: Long lists, shortest first, in which a text made mostly of frequent values meets typical texts.
 FREQUENT_LISTS = 6
+#: Members of a long list that are compared with as many others at a time.
+BLOCK = 512
 #: Pairs whose estimated similarity is lower are not checked in full; the required similarity lies
 #: more than four standard errors above it.
 LEAST_ESTIMATE = 0.5
@@ -102,18 +108,20 @@ def _overlaps(listed: DataFrame) -> DataFrame:
 
 
 def _members(listed: DataFrame) -> DataFrame:
-    """Where classes made mostly of frequent values take part in long lists.
+    """Where classes made mostly of frequent values take part in long lists; ``turn`` counts from the shortest.
 
+    In order of length, the first value that two linked texts share has all their other shared values after
+    it. So neither text needs the lists at its end that are too few to hold those.
     ``band`` groups sizes: linked texts differ by a third at most, so they are in the same or the next.
     """
-    frequent = listed.where(F.col("length") > LONG_LIST).groupBy("id", "size").agg(F.array_sort(F.collect_list("value")).alias("values"))
-    frequent = frequent.where(3 * F.size("values") > F.least(F.lit(LISTED), "size"))
-    return frequent.select(
+    frequent = listed.where(F.col("length") > LONG_LIST).groupBy("id", "size").agg(F.array_sort(F.collect_list(F.struct("length", "value"))).alias("values"))
+    needed = F.size("values") - F.floor(F.least(F.lit(LISTED), "size") / LEAST_SHARED).cast("int") + 1
+    return frequent.where(needed > 0).select(
         "id",
         F.floor(F.log("size") / F.log(F.lit(4 / 3))).cast("int").alias("band"),
         F.size("values").alias("typical"),
-        F.explode(F.slice("values", 1, FREQUENT_LISTS)).alias("value"),
-    )
+        F.posexplode(F.slice("values", F.lit(1), needed)).alias("turn", "at"),
+    ).select("id", "band", "typical", "turn", "at.value")
 
 
 def _star_pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
@@ -134,6 +142,61 @@ def _second_centres(members: DataFrame, compared: DataFrame) -> DataFrame:
     return members.join(closeness, "id").groupBy("value", "band").agg(F.max_by("id", F.struct("closeness", F.hash("id"))).alias("centre"))
 
 
+def _outside(members: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
+    """Likely pairs (``a``, ``b``) in long lists of which one is outside the largest component of the list."""
+    placed = members.select("id", "value").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = staged(placed, "placed-members")
+    parts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
+    lists = parts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("inside"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    lists = lists.where("n > inside").select("value", "largest", blocks(F.col("n")).alias("all"), blocks(F.col("n") - F.col("inside")).alias("few"))
+    # Written first, so that the join can split a list that holds many of the texts.
+    met = placed.join(staged(lists, "open-lists"), "value")
+    mine = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    rows = met.select("id", "value", "component", F.lit(False).alias("outside"), mine("all").alias("column"), F.explode(every("few")).alias("row"))
+    outside = met.where("component <> largest").select("id", "value", "component", F.lit(True).alias("outside"), F.explode(every("all")).alias("column"), mine("few").alias("row"))
+    sketches = classes.select("id", "size", F.transform("sketch", lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int")).alias("sketch"))
+    kind = T.StructType([T.StructField(name, classes.schema["id"].dataType) for name in "ab"])
+    found = rows.union(outside.select(rows.columns)).join(sketches, "id").groupBy("value", "row", "column").applyInArrow(_likely, kind)
+    return staged(found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "outside-pairs")
+
+
+def _likely(block: pa.Table) -> pa.Table:
+    """Pairs of different components, of similar size, whose sketches share enough for ``LEAST_ESTIMATE``."""
+    block = block.combine_chunks()
+    outside = block.column("outside").to_numpy()
+    left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+    size = block.column("size").to_numpy()
+    component = block.column("component").combine_chunks().dictionary_encode()
+    component = (component.chunk(0) if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
+    sketch = block.column("sketch").combine_chunks()
+    sketch = sketch.chunk(0) if isinstance(sketch, pa.ChunkedArray) else sketch
+    lengths = np.minimum(size, SKETCH)
+    owner = np.repeat(np.arange(len(size)), lengths)
+    values, code = np.unique(sketch.flatten().to_numpy(), return_inverse=True)
+    # Only values that both sides have count.
+    both = np.zeros((2, len(values)), dtype=bool)
+    both[outside[owner].astype(int), code] = True
+    both = both.all(axis=0)
+    owner, code = owner[both[code]], (np.cumsum(both) - 1)[code[both[code]]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    width = 8 * BLOCK
+    for start in range(0, int(both.sum()), width):
+        part = slice(*np.searchsorted(code, [start, start + width]))
+        has = np.zeros((len(size), width), dtype=np.float32)
+        has[owner[part], code[part] - start] = 1
+        shared += has[left] @ has[right].T
+    x, y = size[left][:, None], size[right][None, :]
+    likely = shared >= LEAST_ESTIMATE * np.minimum(np.maximum(x, y), SKETCH)
+    likely &= (4 * np.minimum(x, y) >= 3 * np.maximum(x, y)) & (component[left][:, None] != component[right][None, :])
+    a, b = np.nonzero(likely)
+    ids = block.column("id")
+    return pa.table({"a": ids.take(pa.array(left[a])), "b": ids.take(pa.array(right[b]))})
+
+
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Estimate the similarity of each pair from the smallest values of their union; drops unlikely pairs."""
     left = classes.select(F.col("id").alias("a"), F.col("sketch").alias("x"))
@@ -181,11 +244,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ends = likely.select(F.col("a").alias("id")).union(likely.select("b")).union(members.select("id")).distinct()
     # However few they are here, the ids grow with the documents: never planned as a broadcast.
     texts = staged(rows.join(ends.hint("merge"), "id", "left_semi"), "candidate-texts")
-    met = _compared(_star_pairs(members, _first_centres(members)), texts)
-    closer = _star_pairs(members, _second_centres(members, met))
-    compared = met.union(_compared(likely.union(closer), texts))
-    linked = compared.where((F.col("shared") > 0) & (100 * F.col("shared") >= percent * F.col("total")))
-    components = connected_components(linked.select("a", "b")).withColumnRenamed("node", "id")
+    first = members.where(F.col("turn") < FREQUENT_LISTS)
+    met = _compared(_star_pairs(first, _first_centres(first)), texts)
+    closer = _star_pairs(first, _second_centres(first, met))
+    similar = (F.col("shared") > 0) & (100 * F.col("shared") >= percent * F.col("total"))
+    linked = met.union(_compared(likely.union(closer), texts)).where(similar)
+    components = staged(connected_components(linked.select("a", "b")).withColumnRenamed("node", "id"), "components")
+
+    outside = _estimated(_outside(members, classes, components), classes).select("a", "b")
+    links = _compared(outside, texts).where(similar).select("a", "b")
+    for end in ("a", "b"):
+        links = links.join(components.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    # A text that had no links until now is a component of its own.
+    alone = joined.withColumnRenamed("component", "id").join(components, "id", "left_anti").select("id", F.col("whole").alias("component"))
+    components = components.join(joined, "component", "left").select("id", F.coalesce("whole", "component").alias("component")).union(alone)
 
     named = classes.join(components, "id", "left")
     named = named.select("size", "digest", F.coalesce("component", "id").alias("component"))

@@ -66,6 +66,19 @@ def test_large_family_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_text_similar_to_one_member_of_a_large_family_is_linked(spark):
+    words, notice = sentence(6, 300).split(), sentence(7, 300).split()
+    texts = [[*words, f"end{i}"] for i in range(200)] + [[*notice, f"end{i}"] for i in range(80)]
+    # Each pair takes over parts of the notice: the first text is similar to the family, the second only to the first.
+    for at in range(0, 240, 24):
+        one = words[:at] + notice[at : at + 36] + words[at + 36 :]
+        other = (at + 120) % 240
+        texts += [one, one[:other] + notice[other : other + 36] + one[other + 36 :]]
+    rows = [(i, " ".join(text), None, None, None) for i, text in enumerate(texts)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _components(rows)
+
+
 def _repeated_words(rows, least=50):
     """Words of each document inside a run of ``least`` words that another document has too."""
     texts = {i: re.findall(r"[^\x20\x09-\x0D]+", text.lower()) for i, text, *_ in rows if i is not None and text}
