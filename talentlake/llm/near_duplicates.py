@@ -11,8 +11,9 @@ list is not expanded into rows of pairs:
 * a text with many rare values still meets its partners there, because partners share most values;
 * a text made mostly of frequent values is compared with the most typical text of its shortest lists for
   each neighbouring size, which ties most of a family of copies together with one comparison per member;
-* texts that this leaves outside the largest group of their list are compared with the whole list, in
-  blocks, by their sketches.
+* where this leaves texts outside the largest group, the full sets decide: linked texts share one of their
+  rarest shingles, and the texts that share one are compared in blocks, each of which writes no more links
+  than it has groups.
 """
 
 from __future__ import annotations
@@ -142,9 +143,37 @@ def _second_centres(members: DataFrame, compared: DataFrame) -> DataFrame:
     return members.join(closeness, "id").groupBy("value", "band").agg(F.max_by("id", F.struct("closeness", F.hash("id"))).alias("centre"))
 
 
-def _outside(members: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Likely pairs (``a``, ``b``) in long lists of which one is outside the largest component of the list."""
-    placed = members.select("id", "value").join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, values in enumerate(shingle_sets(batch.column(1))):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(row, 1), pa.array([values.astype(np.int64)], pa.list_(pa.int64()))], names=["id", "shingles"])
+
+
+def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each text, one more than a linked text can lack: two linked texts share one of them.
+
+    So a passage that many texts quote brings them together only where it is most of the text.
+    """
+    each = sets.select("id", F.explode("shingles").alias("value"))
+    # Written first, so that the join can split a shingle that most texts have.
+    frequent = staged(each.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    ordered = each.join(frequent, "value", "left").groupBy("id").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "value"))).alias("ordered"))
+    size = F.size("ordered")
+    rare = F.slice("ordered", 1, size - F.ceil(size * F.lit(percent) / 100).cast("int") + 1)
+    return ordered.select("id", F.explode(rare).alias("at")).where("at.n > 1").select("id", "at.value")
+
+
+def _outside(members: DataFrame, texts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links between components (``a``, ``b``) that no typical text has shown, from full comparisons.
+
+    In each list of texts with a rare shingle in common, those outside the largest component are compared
+    with the whole list, a block at a time. A block gives at most one link for each component in it.
+    """
+    chosen = texts.join(members.select("id").distinct(), "id", "left_semi")
+    schema = T.StructType([texts.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+    sets = staged(chosen.select("id", "content").mapInArrow(_set_rows, schema), "full-sets").dropDuplicates(["id"])
+    placed = _rare_shingles(sets, percent).join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = staged(placed, "placed-members")
     parts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
     lists = parts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("inside"))
@@ -156,26 +185,23 @@ def _outside(members: DataFrame, classes: DataFrame, components: DataFrame) -> D
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     rows = met.select("id", "value", "component", F.lit(False).alias("outside"), mine("all").alias("column"), F.explode(every("few")).alias("row"))
     outside = met.where("component <> largest").select("id", "value", "component", F.lit(True).alias("outside"), F.explode(every("all")).alias("column"), mine("few").alias("row"))
-    sketches = classes.select("id", "size", F.transform("sketch", lambda x: x.bitwiseAND(0x7FFFFFFF).cast("int")).alias("sketch"))
-    kind = T.StructType([T.StructField(name, classes.schema["id"].dataType) for name in "ab"])
-    found = rows.union(outside.select(rows.columns)).join(sketches, "id").groupBy("value", "row", "column").applyInArrow(_likely, kind)
-    return staged(found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "outside-pairs")
+    kind = T.StructType([T.StructField(name, texts.schema["id"].dataType) for name in "ab"])
+    found = rows.union(outside.select(rows.columns)).join(sets, "id").groupBy("value", "row", "column").applyInArrow(lambda block: _links(block, percent), kind)
+    return staged(found.distinct(), "outside-links")
 
 
-def _likely(block: pa.Table) -> pa.Table:
-    """Pairs of different components, of similar size, whose sketches share enough for ``LEAST_ESTIMATE``."""
+def _links(block: pa.Table, percent: int) -> pa.Table:
+    """Compare texts outside the largest component with all others; one link for each component that they tie to another."""
     block = block.combine_chunks()
     outside = block.column("outside").to_numpy()
     left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
-    size = block.column("size").to_numpy()
-    component = block.column("component").combine_chunks().dictionary_encode()
-    component = (component.chunk(0) if isinstance(component, pa.ChunkedArray) else component).indices.to_numpy()
-    sketch = block.column("sketch").combine_chunks()
-    sketch = sketch.chunk(0) if isinstance(sketch, pa.ChunkedArray) else sketch
-    lengths = np.minimum(size, SKETCH)
-    owner = np.repeat(np.arange(len(size)), lengths)
-    values, code = np.unique(sketch.flatten().to_numpy(), return_inverse=True)
-    # Only values that both sides have count.
+    names, component = np.unique(block.column("component").to_pylist(), return_inverse=True)
+    sets = block.column("shingles").combine_chunks()
+    sets = sets.chunk(0) if isinstance(sets, pa.ChunkedArray) else sets
+    size = sets.value_lengths().to_numpy()
+    owner = np.repeat(np.arange(len(size)), size)
+    values, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    # Only shingles that both sides have count.
     both = np.zeros((2, len(values)), dtype=bool)
     both[outside[owner].astype(int), code] = True
     both = both.all(axis=0)
@@ -189,12 +215,19 @@ def _likely(block: pa.Table) -> pa.Table:
         has = np.zeros((len(size), width), dtype=np.float32)
         has[owner[part], code[part] - start] = 1
         shared += has[left] @ has[right].T
-    x, y = size[left][:, None], size[right][None, :]
-    likely = shared >= LEAST_ESTIMATE * np.minimum(np.maximum(x, y), SKETCH)
-    likely &= (4 * np.minimum(x, y) >= 3 * np.maximum(x, y)) & (component[left][:, None] != component[right][None, :])
-    a, b = np.nonzero(likely)
-    ids = block.column("id")
-    return pa.table({"a": ids.take(pa.array(left[a])), "b": ids.take(pa.array(right[b]))})
+    total = size[left][:, None] + size[right][None, :] - shared
+    linked = (100 * shared.astype(np.float64) >= percent * total) & (component[left][:, None] != component[right][None, :])
+    ties, root = [], list(range(len(names)))
+    for a, b in np.unique(np.stack([component[left][np.nonzero(linked)[0]], component[right][np.nonzero(linked)[1]]], axis=1), axis=0):
+        while root[a] != a:
+            a = root[a]
+        while root[b] != b:
+            b = root[b]
+        if a != b:
+            root[max(a, b)] = min(a, b)
+            ties.append((max(a, b), min(a, b)))
+    kind = block.schema.field("component").type
+    return pa.table({name: pa.array([names[tie[i]].item() if hasattr(names[tie[i]], "item") else names[tie[i]] for tie in ties], kind) for i, name in enumerate("ab")})
 
 
 def _estimated(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -251,10 +284,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = met.union(_compared(likely.union(closer), texts)).where(similar)
     components = staged(connected_components(linked.select("a", "b")).withColumnRenamed("node", "id"), "components")
 
-    outside = _estimated(_outside(members, classes, components), classes).select("a", "b")
-    links = _compared(outside, texts).where(similar).select("a", "b")
-    for end in ("a", "b"):
-        links = links.join(components.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    links = _outside(members, texts, components, percent)
     joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
     # A text that had no links until now is a component of its own.
     alone = joined.withColumnRenamed("component", "id").join(components, "id", "left_anti").select("id", F.col("whole").alias("component"))
