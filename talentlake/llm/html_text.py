@@ -3,7 +3,8 @@
 A streaming parser cuts a page into lines of text, one for each block, and counts the tags in each.
 Ratios are smoothed with a Gaussian along the page and split into two clusters; lines in the upper one
 are content. What holds most of that content is the article, and all of its lines are returned but for
-blocks that name themselves as something else, such as menus, adverts and comments.
+blocks that name themselves as something else, such as menus, adverts and comments. A name alone isn't
+enough: a block with such a name that holds the article, or most of the page, is only its frame.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from talentlake.session import table
 SMOOTHING = 1.0
 #: An element is the article if it holds at least this share of the content.
 ARTICLE_SHARE = 0.7
+#: A block frames the article, whatever its name, if it holds at least this share of the text on the page.
+FRAME_SHARE = 0.3
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,7 +37,7 @@ INLINE = frozenset(
 )
 #: Elements whose text is never part of the page's prose.
 UNREAD = frozenset(
-    "head title script style noscript template svg math canvas iframe object audio video form select textarea button input option dialog".split()
+    "head title script style noscript template svg math canvas iframe object audio video select textarea button input option dialog".split()
 )
 ASIDE = frozenset("nav aside footer menu".split())
 #: Elements that hold blocks, and so can be the article.
@@ -54,12 +57,23 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 @dataclass
 class Element:
+    """``other`` parts are never the article; ``named`` ones call themselves something else, but may frame it."""
+
     tag: str
     parent: Element | None
     unread: bool
     other: bool
+    named: bool = False
+    marked: bool = False
+    chars: int = 0
     content: int = 0
 
+    def upwards(self) -> Iterator[Element]:
+        element = self
+        while element is not None:
+            yield element
+            element = element.parent
+
 
 @dataclass
 class Line:
@@ -70,18 +84,21 @@ class Line:
 
 
 def _is_other(tag: str, attributes: dict[str, str | None], inside_article: bool) -> bool:
-    """Whether an element names itself as something other than the article."""
+    """Whether an element is something other than the article by its tag, its role, or because it is hidden."""
     if tag in ASIDE or tag == "header" and not inside_article:
         return True
     if (attributes.get("role") or "").lower() in ROLES or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
-    if "display:none" in (attributes.get("style") or "").replace(" ", "").lower():
-        return True
+    return "display:none" in (attributes.get("style") or "").replace(" ", "").lower()
+
+
+def _is_named(tag: str, attributes: dict[str, str | None], inside_article: bool) -> bool:
+    """Whether a class or id names an element as something other than the article. Forms count too."""
     if tag in ("html", "body", "main"):
         return False
     names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
     found = {part.lower() for part in NAME_PART.findall(names)}
-    return bool(found & OTHER_NAMES) or "header" in found and not inside_article
+    return tag == "form" or bool(found & OTHER_NAMES) or "header" in found and not inside_article
 
 
 class Lines(HTMLParser):
@@ -91,6 +108,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.element = Element("", None, False, False)
         self.lines = [Line(self.element)]
+        self.elements = [self.element]
 
     def _break(self) -> None:
         if self.lines[-1].parts:
@@ -103,7 +121,7 @@ class Lines(HTMLParser):
             named = dict(attrs)
             if "hidden" not in named and not named.get("class") and not named.get("id"):
                 return
-            if tag in VOID or not _is_other(tag, named, True):
+            if tag in VOID or not (_is_other(tag, named, True) or _is_named(tag, named, True)):
                 return
         if tag == "br":
             self.lines[-1].parts.append(" ")
@@ -122,7 +140,12 @@ class Lines(HTMLParser):
         while upper.parent is not None and not inside:
             upper = upper.parent
             inside = upper.tag in ("article", "main")
-        self.element = Element(tag, above, above.unread or tag in UNREAD, above.other or _is_other(tag, dict(attrs), inside))
+        found = dict(attrs)
+        self.element = Element(tag, above, above.unread or tag in UNREAD, above.other or _is_other(tag, found, inside), _is_named(tag, found, inside))
+        self.elements.append(self.element)
+        if tag in ("h1", "main", "article") and not self.element.other and not self.element.named:
+            for element in self.element.upwards():
+                element.marked = True
         self._break()
 
     def handle_startendtag(self, tag, attrs) -> None:
@@ -144,6 +167,17 @@ class Lines(HTMLParser):
         if not self.element.unread:
             self.lines[-1].parts.append(data)
 
+    def drop_named(self) -> None:
+        """Count named elements as other parts, unless they frame the article. Elements come before what they hold."""
+        for line in self.lines:
+            if not line.holder.other:
+                for element in line.holder.upwards():
+                    element.chars += len(line.text)
+        page = self.elements[0]
+        for element in self.elements[1:]:
+            frame = element.chars >= FRAME_SHARE * page.chars and element.marked == page.marked
+            element.other |= element.parent.other or element.named and not frame
+
 
 def smooth(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
     reach = np.arange(-3, 4)
@@ -176,11 +210,10 @@ def main_text(html: str | None) -> str:
     page = Lines()
     page.feed(BROKEN_OFF.sub("", html or ""))
     page.close()
-    lines = []
     for line in page.lines:
         line.text = " ".join("".join(line.parts).split())
-        if line.text and not line.holder.other:
-            lines.append(line)
+    page.drop_named()
+    lines = [line for line in page.lines if line.text and not line.holder.other]
     if not lines:
         return ""
     ratios = np.array([len(line.text) / line.tags for line in lines])

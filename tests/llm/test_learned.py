@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 from talentlake.llm import chat, language, mixing, toxicity
 from talentlake.session import table
 
@@ -85,3 +86,14 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
         assert stage(spark, docs.limit(0), root).count() == 0, name
     mixed = corpus_pipeline.run(spark, root)
     assert set(docs.columns) < set(mixed.columns) and mixed.count() > 0
+
+
+def test_pipeline_stages_take_columns_with_the_names_of_results(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
+    for name in ("score", "predicted", "density", "id", "content", "component", "digest", "mix_rate", "copy"):
+        docs = docs.withColumn(name, F.lit(name))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, root)
+        assert kept.columns == docs.columns and kept.where("score = 'score' and digest = 'digest'").count() == kept.count() > 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, root).columns[-2:] == ["mix_rate", "copy"]
