@@ -27,8 +27,11 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that a lexicon learned from the labels finds toxic."""
-    scored = score_toxicity(docs, training_sample(docs, table(spark, folder, "labels")), keep_columns=True)
-    return scored.where("predicted = 0").select(*docs.columns)
+    # Numbered, so that no column of the documents has the name of a result.
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    text = names[docs.columns.index("text")]
+    scored = score_toxicity(docs.toDF(*names), training_sample(docs, table(spark, folder, "labels")), text_col=text, keep_columns=True)
+    return scored.where("predicted = 0").select(*names).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +52,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix_by_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that good and poor ones reach their target shares of tokens.
 
-    ``copy`` numbers the copies of a document from 1.
+    ``copy`` numbers the copies of a document from 1, and ``mix_rate`` is how many were due. They replace
+    columns of these names.
     """
+    docs = docs.drop("mix_rate", "copy", "mix_tokens", "mix_domains", "mix_copies")
     training = labelled_documents(docs, table(spark, folder, "labels"), "quality", TRAINING_ROWS)
     mixed = mix_domains(docs, training, QUALITY_WEIGHTS)
     copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("copy")
