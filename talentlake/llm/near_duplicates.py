@@ -44,6 +44,8 @@ LEAST_SHARED = 3
 FREQUENT_LISTS = 6
 #: Members of a long list that are compared with as many others at a time.
 BLOCK = 512
+#: Size of the table that tells frequent shingles from rare ones.
+PLACES = 1 << 20
 #: Pairs whose estimated similarity is lower are not checked in full; the required similarity lies
 #: more than four standard errors above it.
 LEAST_ESTIMATE = 0.5
@@ -153,15 +155,34 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each text, one more than a linked text can lack: two linked texts share one of them.
 
-    So a passage that many texts quote brings them together only where it is most of the text.
+    So a passage that many texts quote brings them together only where it is most of the text. Any order that
+    all texts agree on would do; this one follows how often a shingle's place in a table of fixed size is used.
     """
-    each = sets.select("id", F.explode("shingles").alias("value"))
-    # Written first, so that the join can split a shingle that most texts have.
-    frequent = staged(each.groupBy("value").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
-    ordered = each.join(frequent, "value", "left").groupBy("id").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "value"))).alias("ordered"))
-    size = F.size("ordered")
-    rare = F.slice("ordered", 1, size - F.ceil(size * F.lit(percent) / 100).cast("int") + 1)
-    return ordered.select("id", F.explode(rare).alias("at")).where("at.n > 1").select("id", "at.value")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(PLACES, dtype=np.int64)
+        for batch in batches:
+            np.add.at(uses, batch.column(0).flatten().to_numpy() % PLACES, 1)
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], names=["place", "n"])
+
+    counted = sets.select("shingles").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    uses = np.zeros(PLACES, dtype=np.int64)
+    uses[counted["place"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen, rows = [], []
+            for row, values in enumerate(batch.column(1)):
+                values = values.values.to_numpy()
+                often = uses[values % PLACES]
+                rarest = np.lexsort((values, often))[: len(values) - -(-len(values) * percent // 100) + 1]
+                chosen.append(values[rarest[often[rarest] > 1]])
+                rows.append(np.full(len(chosen[-1]), row))
+            if chosen:
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(chosen))], names=["id", "value"])
+
+    return sets.select("id", "shingles").mapInArrow(choose, T.StructType([sets.schema["id"], T.StructField("value", T.LongType())]))
 
 
 def _outside(members: DataFrame, texts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
