@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType
 from talentlake.functions.rules import BOILERPLATE_TAGS, HTML_ENTITIES, NOISE_CLASS_WORDS
 from talentlake.functions.text import nonempty
 from talentlake.session import table
-from talentlake.sources.captures import usable, vstr
+from talentlake.sources.captures import parse_json, usable, vstr
 
 # Model input budget in characters (code points).
 MAX_CHARS = 15_000
@@ -47,7 +47,7 @@ def prepare_documents(bronze: DataFrame) -> DataFrame:
     return (
         bronze.dropDuplicates(["record_id"])
         .filter(html.isNotNull() | title.isNotNull() | desc.isNotNull())
-        .withColumn("__payload", F.try_parse_json(F.col("raw")))
+        .withColumn("__payload", parse_json(F.col("raw")))
         .select(
             "record_id",
             "seq",

@@ -23,6 +23,7 @@ from talentlake.functions import rules
 from talentlake.functions.text import matches_any, strip
 from talentlake.operators.freshness import flag_recent, latest_fetch, with_as_of, with_published
 from talentlake.session import table
+from talentlake.sources.captures import parse_json
 
 NOT_REMOTE, NOT_BRAZIL, OLD = "not_remote", "not_brazil", "old"
 
@@ -64,7 +65,7 @@ def posting_fields(bronze: DataFrame) -> DataFrame:
     title = F.coalesce(_blank_to_null(F.col("title")), F.try_variant_get(raw, "$.name", "string"), F.lit(""))
     location = F.coalesce(F.col("location"), F.try_variant_get(raw, "$.locationsText", "string"), F.lit(""))
     description = F.coalesce(_blank_to_null(F.col("description")), F.col("html"), F.lit(""))
-    return bronze.withColumn("__payload", F.try_parse_json(F.col("raw"))).select(
+    return bronze.withColumn("__payload", parse_json(F.col("raw"))).select(
         "*",
         title.alias("__title"),
         F.col("work_model").alias("__model"),

@@ -79,8 +79,11 @@ def location_screen(text: Column, r: GateRules = DEFAULT_RULES) -> Column:
 
 
 def names_term(text: Column, term: str) -> Column:
-    """Whether ``text`` names the term as a word of its own: ``git`` isn't in ``digital``."""
-    return matches_any(text, rules.whole_words(term), ignore_case=False)
+    """Whether ``text`` names the term as a word of its own: ``git`` isn't in ``digital``.
+
+    Most texts don't have the term at all, so the expression runs only where a plain search finds it.
+    """
+    return F.coalesce(text.contains(term), F.lit(False)) & matches_any(text, rules.whole_words(term), ignore_case=False)
 
 
 def _first_term(text: Column, terms: list[tuple[str, int]]) -> Column:

@@ -113,16 +113,21 @@ FROM v GROUP BY platform, day
 # --------------------------------------------------------------------------- JSON helpers
 
 
+#: Closes a list behind a text, to see that nothing else follows the text's first value.
+_CLOSING = "end of the text"
+
+
 def parse_json(text: Column) -> Column:
-    """The text as a VARIANT if it is one complete JSON value, else null.
+    """The text as a VARIANT if it is one complete JSON value, else null. Of a repeated key, the last value counts.
 
-    ``try_parse_json`` ignores what follows the first value. So the text is parsed as a member of an
-    object that goes on behind it: then anything left over breaks the object or adds a member.
+    ``try_parse_json`` ignores what follows the first value. So the text is parsed as the first element of
+    a list that goes on behind it: then anything left over breaks the list or adds an element.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
-    members = F.try_variant_get(wrapped, "$", "map<string,variant>")
-    whole = F.filter(F.array(members), lambda m: (F.size(m) == 2) & F.map_contains_key(m, "end"))
-    return F.get(whole, 0)["value"]
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_CLOSING}"]')))
+    elements = F.try_variant_get(wrapped, "$", "array<variant>")
+    whole = F.filter(F.array(elements), lambda e: (F.size(e) == 2) & F.try_variant_get(e[1], "$", "string").eqNullSafe(F.lit(_CLOSING)))
+    return F.get(F.get(whole, 0), 0)
 
 
 def vstr(v: Column, path: str) -> Column:

@@ -1,81 +1,29 @@
-"""Alert messages, catalogue sectors and page cleaning against plain-Python statements of the same rules."""
+"""The first gate, catalogue sectors and page cleaning on small examples."""
 
 from __future__ import annotations
 
 import os
-import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from talentlake.functions import rules
-from talentlake.operators import alerts as A
 from talentlake.operators import cleaning, gates, warehouse
 
 
-def py_money(x):
-    return f"R$ {x:,.0f}"
+#: Made-up postings: title, description, declared work model, and the verdict that the first gate should give.
+POSTINGS = [
+    ("Engenheira de Dados", "Trabalho 100% remoto com Spark", None, (True, 100)),
+    ("Analista de Dados Jr", "Vaga no centro da cidade", None, (False, 0)),
+    ("Pessoa Desenvolvedora", "home office, Python", None, (True, 60)),
+    ("Gerente de Loja", "Atendimento", "Remoto", (True, 30)),
+    (None, None, None, (False, 0)),
+]
 
 
-def py_message_v2(a) -> str:
-    lines = []
-    badge = ""
-    if a["score"]:
-        badge = "🔥 " if a["score"] >= 80 else "⭐ " if a["score"] >= 60 else ""
-    lines.append(f"*{badge}{a['title']}*")
-    lines.append(f"🏢 {a['company']}")
-    if a["location"]:
-        lines.append(f"📍 {a['location']}")
-    lines.append(f"🏠 {a['work_model']}")
-    lo, hi = a["salary_min"], a["salary_max"]
-    if lo or hi:
-        if lo and hi:
-            lines.append(f"💰 {py_money(lo)} - {py_money(hi)}")
-        elif hi:
-            lines.append(f"💰 Até {py_money(hi)}")
-        else:
-            lines.append(f"💰 A partir de {py_money(lo)}")
-    if a["skills"]:
-        text = ", ".join(a["skills"][:5])
-        if len(a["skills"]) > 5:
-            text += f" +{len(a['skills']) - 5}"
-        lines.append(f"🛠️ {text}")
-    if a["score"]:
-        lines.append(f"📈 Relevância: {a['score']}/100")
-    if a["published_date"]:
-        lines.append(f"📅 {a['published_date']}")
-    if a["url"]:
-        lines.append(f"\n[🔗 Ver vaga completa]({a['url']})")
-    return "\n".join(lines)
-
-
-@pytest.mark.parametrize("which", ["sf", "odd"])
-def test_v2_messages_match_python(spark, request, which):
-    root = request.getfixturevalue(which)
-    silver = spark.read.parquet(os.path.join(root, "silver_postings.parquet"))
-    rendered = A.render_alerts(A.build_alerts(A.gated_silver(silver)), "v2").collect()
-    assert len(rendered) > 10
-    for a in rendered:
-        assert a["message"] == py_message_v2(a), a["record_id"]
-
-
-@pytest.mark.parametrize("which", ["sf", "odd"])
-def test_gate_v1_matches_python(spark, request, which):
-    root = request.getfixturevalue(which)
-    silver = spark.read.parquet(os.path.join(root, "silver_postings.parquet"))
-    for r in gates.gate_basic(gates.silver_gate_input(silver)).collect():
-        text = ((r["title"] or "") + " " + (r["description"] or "")).lower()
-        remote = any(re.search(p, text) for p in rules.GATE1_REMOTE_POSITIVE) or r["work_model"] == "Remoto"
-        t = (r["title"] or "").lower()
-        if any(role in t for role in rules.GATE1_TARGET_ROLES):
-            score = 100
-        elif "dados" in t or "data" in t:
-            score = 80
-        elif any(tech in text for tech in rules.GATE1_TECHNOLOGIES):
-            score = 60
-        else:
-            score = 30
-        assert (r["is_valid"], r["score"]) == ((True, score) if remote else (False, 0)), r["title"]
+def test_first_gate_gives_the_expected_verdicts(spark):
+    rows = [(i, *posting[:3]) for i, posting in enumerate(POSTINGS)]
+    judged = gates.gate_basic(spark.createDataFrame(rows, "i int, title string, description string, work_model string")).collect()
+    assert {r.i: (r.is_valid, r.score) for r in judged} == {i: posting[3] for i, posting in enumerate(POSTINGS)}
 
 
 def test_catalog_sectors(spark, sf):

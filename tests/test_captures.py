@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from talentlake.operators import cleaning, freshness
 from talentlake.sources import captures as C
+from talentlake.sources import lake
 from tests.compare import assert_same
 
 CASES = [
@@ -20,3 +27,30 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+def test_json_is_read_where_it_repeats_a_key(spark):
+    """One case for each job that reads JSON."""
+    at = dt.datetime(2026, 3, 1, 12)
+    page = '{"data": [{"id": 1, "name": "Old", "name": "Data Engineer"}], "data_": 0, "data_": 1}'
+    feed = '[{"legal": "x", "legal": "y"}, {"id": "7", "title": "Old", "title": "Data Analyst"}]'
+    rows = [(1, "gupy", "dados", 200, page), (2, "remoteok", "", 200, feed)]
+    fetched = spark.createDataFrame(rows, "seq long, platform string, query string, status int, body string")
+    assert [r.title for r in C.ingest_search_pages(fetched).collect()] == ["Data Engineer"]
+    assert [r.title for r in C.ingest_feed(fetched).collect()] == ["Data Analyst"]
+
+    raw = '{"name": "Old", "name": "Dev", "publishedDate": "2020-01-01", "publishedDate": "2025-01-01"}'
+    schema = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/odd/bronze_postings.parquet").schema
+    row = {field.name: None for field in schema} | {"record_id": "a", "seq": 1, "platform": "gupy", "query": "", "description": "text", "raw": raw, "fetched_at": at}
+    bronze = spark.createDataFrame([row], StructType([StructField(f.name, f.dataType) for f in schema]))
+    assert [r.parsed for r in lake.read_bronze(bronze).collect()] == [True]
+    assert [r.title_hint for r in cleaning.prepare_documents(bronze).collect()] == ["Dev"]
+    assert [r.published_at.year for r in freshness.resolve_published_at(bronze).collect()] == [2025]
+    dated = freshness.resolve_published_at(bronze)
+    assert [r.is_recent for r in freshness.flag_recent(dated, F.lit(at), 30).collect()] == [False]
+
+
+def test_json_must_be_one_whole_value(spark):
+    texts = ['{"a":1}', '{"a":1,"a":2}', "[1]", "2", '{"a":1', '{"a":1}]', "1,2", "", " ", "1] x", '{"a":1},"b":2', None]
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(C.parse_json(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in found] == [True] * 4 + [False] * 8
