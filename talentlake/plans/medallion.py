@@ -2,6 +2,8 @@
 
 Each layer is written before the next one reads it, so every stage starts from
 storage (a failed stage reruns alone) and the lineage of the plan stays short.
+A posting keeps the capture and the position it came from, by which the model's
+answer finds it; what has no answer yet waits in bronze for the next run.
 """
 
 from __future__ import annotations
@@ -15,17 +17,19 @@ from talentlake.functions.dates import epoch_micros
 from talentlake.operators.alerts import build_alerts, gated_silver, new_alerts, render_alerts, write_outbox
 from talentlake.operators.cleaning import strip_markup_text
 from talentlake.operators.extraction import retry_extractions
-from talentlake.operators.warehouse import STAR_TABLES, load_silver
-from talentlake.session import run_folder, table
+from talentlake.operators.warehouse import FACT_COLUMNS, STAR_TABLES, load_silver
+from talentlake.plans.runlog import RunLog
+from talentlake.session import run_folder, table, table_or_none
 from talentlake.sources.captures import ingest_ats_payloads, ingest_feed, ingest_search_pages, usable
 from talentlake.sources.gold import export_gold
 from talentlake.sources.lake import write_quarantine
 from talentlake.sources.pages import ingest_detail_pages, ingest_listing_pages
-from talentlake.sources.sinks import write_bronze, write_silver
+from talentlake.sources.sinks import bronze_landing, write_bronze
 
 BRONZE_VERSION = "1.0"
-# Positions within one capture are below this, so capture seq * this + position orders postings.
-POSITIONS_PER_CAPTURE = 1_000_000
+# Positions within one capture are below this (a response of that many items would be gigabytes long), so
+# capture seq * this + position orders postings.
+POSITIONS_PER_CAPTURE = 1 << 26
 
 BRONZE_COLUMNS = {
     "source_id": "string", "title": "string", "company": "string", "location": "string", "work_model": "string",
@@ -50,8 +54,11 @@ def with_metadata(raw: Column, meta: Column) -> Column:
     return F.concat(body, sep, F.lit('"_metadata": '), F.to_json(meta), F.lit("}"))
 
 
-def land_bronze(captures: DataFrame) -> DataFrame:
-    """Bronze postings from every capture layout: blocked pages skipped, metadata stamped, stable ids."""
+def land_bronze(captures: DataFrame, keep_place: bool = False) -> DataFrame:
+    """Bronze postings from every capture layout: blocked pages skipped, metadata stamped, stable ids.
+
+    With ``keep_place``, each posting keeps ``capture_seq`` and ``pos``, its place in the capture.
+    """
     ok = usable(captures)
     search = ingest_search_pages(ok, keep_raw=True)
     feed = ingest_feed(ok, keep_raw=True)
@@ -95,6 +102,7 @@ def land_bronze(captures: DataFrame) -> DataFrame:
         meta.alias("meta"),
         "fetched_at",
         (F.col("capture_seq") * POSITIONS_PER_CAPTURE + F.col("pos")).alias("seq"),
+        *(["capture_seq", "pos"] if keep_place else []),
     ).withColumn("raw", with_metadata(F.col("raw"), F.col("meta").dropFields("company")))
 
 
@@ -124,34 +132,73 @@ def silver_from_answers(responses: DataFrame, stage: str | None = None) -> tuple
     return silver, settled.filter(F.col("status") != "valid")
 
 
+def first_landed(postings: DataFrame) -> DataFrame:
+    """One row per record id: where overlapping pages show a posting twice, the earlier place stays."""
+    first = postings.groupBy("record_id").agg(F.min_by(F.struct(*postings.columns), "seq").alias("__first"))
+    return first.select("__first.*")
+
+
+def answers_for(landed: DataFrame, answers: DataFrame) -> DataFrame:
+    """The model's answers (``capture_seq``, ``pos``, ``attempt``, ``response``) with the record and hints they belong to."""
+    places = landed.select(
+        "capture_seq", "pos", "record_id", F.col("title").alias("title_hint"), F.col("company").alias("company_hint"), "url", "platform")
+    return answers.dropDuplicates(["capture_seq", "pos", "attempt"]).join(places, ["capture_seq", "pos"])
+
+
 def run_medallion(spark: SparkSession, root: str, out: str, as_of: dt.datetime, alerts: bool = True,
-                  batch_id: str = "run", chat_id: str = "chat") -> DataFrame:
-    """Run every layer over the tables of ``root`` into ``out``; one row per stage with its row count."""
-    stages: list[tuple[str, DataFrame]] = []
-    bronze = write_bronze(staged(land_bronze(table(spark, root, "captures")), f"{out}/staging/bronze"), f"{out}/bronze")
-    stages.append(("bronze", bronze))
-    silver_rows, rejected = silver_from_answers(table(spark, root, "model_responses"), f"{out}/staging/settled")
-    write_quarantine(rejected, f"{out}/quarantine/extraction", F.array_join("errors", ","))
-    silver = write_silver(silver_rows, f"{out}/silver")
-    stages.append(("silver", silver))
-    star = {name: table(spark, root, name) for name in STAR_TABLES}
-    loaded = load_silver(spark, silver, star, f"{out}/gold", as_of.date())
-    stages.append(("gold_new_facts", loaded["fact_new"]))
-    exported = export_gold(spark, loaded, f"{out}/export")
-    stages.append(("exported_objects", exported.filter(F.col("ok"))))
+                  run_id: str = "run", chat_id: str = "chat") -> DataFrame:
+    """Carry the captures of ``root`` through every layer of the lake in ``out``; one row per stage with what it added.
+
+    A run adds what the layers don't have yet: captures landed before, records refined or loaded before and
+    alerts sent before are left alone, so a second run over the same tables adds nothing. Landed postings
+    without a valid answer are tried again by every run. A run that stopped goes on, under the same
+    ``run_id``, after the last stage that it finished.
+    """
+    log = RunLog(spark, out)
+    landed = land_bronze(table(spark, root, "captures"), keep_place=True)
+    bronze_schema = bronze_landing(landed).schema
+
+    def bronze(path: str) -> DataFrame:
+        known = log.layer("bronze", bronze_schema).select("record_id")
+        parsed = staged(landed, f"{path}-parsed")
+        return write_bronze(first_landed(parsed.join(known, "record_id", "left_anti")), path)
+
+    def silver(path: str) -> DataFrame:
+        waiting = log.layer("bronze", bronze_schema).join(log.layer("silver", silver_schema).select("record_id"), "record_id", "left_anti")
+        answers = staged(answers_for(waiting, table(spark, root, "capture_responses")), f"{path}-answers")
+        refined, rejected = silver_from_answers(answers, f"{path}-settled")
+        write_quarantine(rejected, f"{path}-rejected", F.array_join("errors", ","))
+        arrival = waiting.select("record_id", "seq")
+        return staged(refined.drop("seq").join(arrival, "record_id").select(*silver_schema.names), path)
+
+    silver_schema = table(spark, root, "silver_postings").select("record_id", "seq", "vaga", "confianca", "campos_incertos").schema
+    given = {name: table(spark, root, name) for name in STAR_TABLES}
+
+    def star() -> dict[str, DataFrame]:
+        """The latest dimensions, and the facts of all runs."""
+        loads = log.finished("gold")
+        if not loads:
+            return dict(given)
+        dimensions = {name: spark.read.parquet(f"{loads[-1]['path']}/{name}") for name in STAR_TABLES if name != "fact_vagas"}
+        facts = given["fact_vagas"].select(*FACT_COLUMNS)
+        return dimensions | {"fact_vagas": facts.unionByName(log.layer("gold", facts.schema, "/fact_vagas_new"))}
+
+    def gold(path: str) -> DataFrame:
+        return load_silver(spark, log.layer("silver", silver_schema), star(), path, as_of.date())["fact_new"]
+
+    def alert(path: str) -> DataFrame:
+        sent = table(spark, root, "sent_ledger").select("alert_key")
+        own = table_or_none(spark, out, "sent_ledger")
+        if own is not None:
+            sent = sent.union(own.where(F.col("batch_id") != run_id).select("alert_key"))
+        fresh = new_alerts(build_alerts(gated_silver(log.layer("silver", silver_schema))), sent, stage=path)
+        return write_outbox(render_alerts(fresh, "v2"), f"{out}/outbox", f"{out}/sent_ledger", run_id, chat_id, as_of)
+
+    stages = [("bronze", bronze), ("silver", silver), ("gold", gold), ("export", lambda path: export_gold(spark, star(), path).filter("ok"))]
     if alerts:
-        fresh = new_alerts(build_alerts(gated_silver(silver)), table(spark, root, "sent_ledger"),
-                           stage=f"{out}/staging/alerts")
-        outbox = write_outbox(render_alerts(fresh, "v2"), f"{out}/outbox", f"{out}/sent_ledger", batch_id, chat_id,
-                              as_of)
-        stages.append(("alerts", outbox))
-    report = None
-    for i, (name, df) in enumerate(stages, start=1):
-        row = df.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(i).alias("step"), F.lit(name).alias("stage"), "rows"
-        )
-        report = row if report is None else report.unionByName(row)
-    return report
+        stages.append(("alerts", alert))
+    done = [log.run(run_id, name, write) for name, write in stages]
+    return spark.createDataFrame([(i, row["stage"], row["rows"]) for i, row in enumerate(done, 1)], "step int, stage string, rows bigint")
 
 
 def staged(df: DataFrame, path: str) -> DataFrame:
