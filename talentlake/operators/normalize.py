@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions import rules
-from talentlake.functions.text import first_matching, matches_any, strip, title_case
+from talentlake.functions.text import first_matching, matches_any, nonempty, strip, title_case
 from talentlake.operators.postings import once
 from talentlake.session import table
 
@@ -33,10 +33,7 @@ def region_map() -> Column:
 
 
 def city_alias_map() -> Column:
-    return _map({k: v for k, v in rules.CITY_ALIASES.items() if v is not None})
-
-
-CITY_ALIAS_KEYS = list(rules.CITY_ALIASES)
+    return _map(rules.CITY_ALIASES)
 
 
 def region_of(state: Column) -> Column:
@@ -94,14 +91,14 @@ def _place_from_parts(label: Column, s: Column, remote: Column, parts: Column) -
     n = F.size(parts)
     p0, p1 = F.get(parts, 0), F.get(parts, 1)
     # Two states share their name with their capital, which a lone name more often means.
-    named_state = F.when(~F.lower(p0).isin(CITY_ALIAS_KEYS), F.try_element_at(state_name_map(), F.lower(p0)))
+    named_state = F.when(~F.lower(p0).isin(list(rules.CITY_ALIASES)), F.try_element_at(state_name_map(), F.lower(p0)))
     one_state = F.when(is_state_code(F.upper(p0)), F.upper(p0)).otherwise(named_state)
     two_state_raw = F.upper(p1)
     two_state = F.when(is_state_code(two_state_raw), two_state_raw).otherwise(
         F.try_element_at(state_name_map(), F.lower(two_state_raw))
     )
     p0_lower = F.lower(p0)
-    two_city = F.when(p0_lower.isin(CITY_ALIAS_KEYS), F.try_element_at(city_alias_map(), p0_lower)).otherwise(
+    two_city = F.when(p0_lower.isin(list(rules.CITY_ALIASES)), F.try_element_at(city_alias_map(), p0_lower)).otherwise(
         title_case(p0)
     )
     parsed = label.isNotNull() & (s != "") & ~remote
@@ -165,61 +162,29 @@ def standardize_location(cidade: Column, estado: Column, pais: Column) -> Column
     )
 
 
-# Separates the pattern groups packed into one string by ``mine_location_groups``.
-_GROUP_SEP = "\u0001"
-
-
-def mine_location_groups(text: Column) -> Column:
-    """The (city, state) groups of each text pattern's first match, packed into one string.
-
-    Each pattern scans the text twice (one group each); packing the groups into a
-    single string column lets later steps read them without scanning again.
-    """
-    groups = []
-    for pattern in rules.TEXT_LOCATION_PATTERNS:
-        p = "(?Ud)" + pattern
-        groups += [F.regexp_extract(text, p, 1), F.regexp_extract(text, p, 2)]
-    return F.concat_ws(_GROUP_SEP, *groups)
-
-
-def place_from_groups(groups: Column, remote: Column) -> Column:
-    """``struct(cidade, estado, pais, regiao, is_remote)`` from packed groups: the first real state wins."""
-    parts = F.split(groups, _GROUP_SEP)
-    found = None
-    for i in range(len(rules.TEXT_LOCATION_PATTERNS)):
-        city, state = F.get(parts, 2 * i), F.get(parts, 2 * i + 1)
-        hit = F.when(is_state_code(state), F.struct(
-            title_case(strip(city)).alias("cidade"), state.alias("estado"), F.lit("Brasil").alias("pais"),
-            region_of(state).alias("regiao"), remote.alias("is_remote"),
-        ))
-        found = hit if found is None else F.coalesce(found, hit)
-    none = F.struct(
-        F.lit(None).cast("string").alias("cidade"), F.lit(None).cast("string").alias("estado"),
-        F.lit("Brasil").alias("pais"), F.lit(None).cast("string").alias("regiao"), remote.alias("is_remote"),
-    )
-    return F.coalesce(found, none)
+def _mined_place(words: Column, state: Column, text: Column) -> Column:
+    """The place that ``words`` before a state name: a known city at their end, else all of them."""
+    known = nonempty(F.regexp_extract(F.lower(words), rules.CITY_AT_END, 1))
+    city = F.coalesce(F.try_element_at(city_alias_map(), known), nonempty(words))
+    return F.struct(
+        city.alias("cidade"), nonempty(state).alias("estado"), F.lit("Brasil").alias("pais"), region_of(state).alias("regiao"),
+        matches_any(text, rules.LOCATION_REMOTE_MARKERS).alias("is_remote"))
 
 
 def mine_location(text: Column) -> Column:
-    """Find ``city, state`` in free text: ``struct(cidade, estado, pais, regiao, is_remote)``.
+    """Find a city and its state in free text: ``struct(cidade, estado, pais, regiao, is_remote)``.
 
-    Remote mentions only set the flag. Four case-sensitive patterns are tried in
-    order; only each pattern's first match counts, and the first whose state is a
-    real state code wins. The city is title-cased. For large texts prefer
-    ``with_mined_location``, which scans each text once per pattern group.
+    The first capitalised words that the code of a state follows count, as in ``Curitiba, PR`` or ``Recife/PE``.
+    Remote mentions only set the flag.
     """
-    remote = F.coalesce(matches_any(text, rules.LOCATION_REMOTE_MARKERS), F.lit(False))
-    return place_from_groups(mine_location_groups(text), remote)
+    return _mined_place(F.regexp_extract(text, rules.PLACE_IN_TEXT, 1), F.regexp_extract(text, rules.PLACE_IN_TEXT, 2), text)
 
 
 def with_mined_location(df: DataFrame, text: Column, name: str) -> DataFrame:
-    """Add column ``name`` with the place found in ``text``, scanning the text once per pattern group."""
-    staged = df.withColumn("__mine_groups", mine_location_groups(text)).withColumn(
-        "__mine_remote", F.coalesce(matches_any(text, rules.LOCATION_REMOTE_MARKERS), F.lit(False))
-    )
-    return staged.withColumn(name, place_from_groups(F.col("__mine_groups"), F.col("__mine_remote"))).drop(
-        "__mine_groups", "__mine_remote"
-    )
+    """Add column ``name`` with the place found in ``text``; what the search finds is read from columns of its own."""
+    found = df.withColumn("__mine_city", F.regexp_extract(text, rules.PLACE_IN_TEXT, 1)).withColumn(
+        "__mine_state", F.regexp_extract(text, rules.PLACE_IN_TEXT, 2))
+    return found.withColumn(name, _mined_place(F.col("__mine_city"), F.col("__mine_state"), text)).drop("__mine_city", "__mine_state")
 
 
 def resolve_locations(df: DataFrame, label: str = "location") -> DataFrame:

@@ -81,6 +81,27 @@ def test_mine_location_keeps_searching_after_remote(spark):
     assert (r["cidade"], r["estado"], r["is_remote"]) == ("Curitiba", "PR", True)
 
 
+@pytest.mark.parametrize("text,city,state", [
+    ("Vaga para Engenheiro de Dados São Paulo - SP, imediata", "São Paulo", "SP"),
+    ("Atuação em Juiz de Fora/MG", "Juiz de Fora", "MG"),
+    ("Recife (PE) ou remoto", "Recife", "PE"),
+    ("time de SAP, SQL e RPA", None, None),
+    ("Belem - PA", "Belém", "PA"),
+    ("", None, None),
+    (None, None, None),
+])
+def test_places_in_text(spark, text, city, state):
+    r = spark.createDataFrame([(text,)], "t string").select(normalize.mine_location(F.col("t")).alias("r")).first()["r"]
+    assert (r["cidade"], r["estado"]) == (city, state)
+
+
+@pytest.mark.parametrize("title,role", [
+    ("Engenheiro de ML", "Machine Learning Engineer"), ("Engenheiro Dados Sr", "Data Engineer"), ("Analista Dados", "Data Analyst"),
+    ("Analista de Inteligência de Negócio", "BI Analyst"), ("DataEngineer", "Data Engineer"), ("Gerente", "Outro")])
+def test_shortened_titles_have_their_role(spark, title, role):
+    assert spark.createDataFrame([(title,)], "t string").select(normalize.title_role(F.col("t"))).first()[0] == role
+
+
 # --------------------------------------------------------------------------- eligibility
 
 
