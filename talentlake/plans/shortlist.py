@@ -14,12 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentlake.operators.alerts import render_alerts, write_outbox
 from talentlake.operators.eligibility import NOT_BRAZIL, NOT_REMOTE, OLD, check_eligibility, posting_fields
 from talentlake.operators.freshness import latest_fetch, with_as_of, with_published
 from talentlake.operators.normalize import seniority, title_role
 from talentlake.operators.postings import add_keys, relevant_title
-from talentlake.session import run_folder, table
-from talentlake.sources.sinks import SNAPSHOT_DAYS
+from talentlake.session import run_folder, table, table_or_none
+from talentlake.sources.sinks import SNAPSHOT_DAYS, write_snapshot
 
 LEDGER = "shortlist"
 WRONG_TITLE, ALREADY_SENT = "wrong_title", "already_sent"
@@ -92,16 +93,46 @@ def rejection_funnel(postings: DataFrame, ledger: DataFrame, mode: str = "test",
     )
 
 
+def shortlist_alerts(shortlist: DataFrame) -> DataFrame:
+    """Shortlisted postings in the alert layout. Their key is the posting key, by which the next run knows them."""
+    absent = lambda kind: F.lit(None).cast(kind)
+    return shortlist.select(
+        "record_id", "seq", F.col("posting_key").alias("alert_key"), F.coalesce("title", F.lit("")).alias("title"), F.coalesce("company", F.lit("")).alias("company"),
+        "url", "platform", absent("string").alias("location"), F.lit("Remoto").alias("work_model"), absent("double").alias("salary_min"),
+        absent("double").alias("salary_max"), F.array().cast("array<string>").alias("skills"), F.date_format("published_at", "dd/MM/yyyy").alias("published_date"),
+        absent("int").alias("score"), absent("string").alias("description_snippet"))
+
+
+def publish_shortlist(postings: DataFrame, ledger: DataFrame, out: str, as_of: dt.datetime, run_id: str, mode: str = "test",
+                      dry_run: bool = False, chat_id: str = "chat") -> DataFrame:
+    """Shortlist ``postings`` and act on it: a snapshot of the run, a message for each posting, and their keys.
+
+    Snapshots, messages and keys go to ``snapshots``, ``outbox`` and ``sent_ledger`` under ``out``. What is in
+    ``ledger`` or was sent by an earlier run from ``out`` stays off the list. A dry run takes the snapshot, but
+    sends nothing, so the next run finds the same postings. Returns the shortlist.
+    """
+    spark = postings.sparkSession
+    own = table_or_none(spark, out, "sent_ledger")
+    if own is not None:
+        ledger = ledger.select("ledger", "alert_key").union(own.where(F.col("batch_id") != run_id).select("ledger", "alert_key"))
+    listed = f"{out}/shortlists/{run_id}"
+    run_shortlist(postings, ledger, mode, as_of).write.mode("overwrite").parquet(listed)
+    shortlist = spark.read.parquet(listed)
+    posting = F.struct(F.col("title").alias("titulo_original"), F.col("company").alias("empresa"))
+    write_snapshot(shortlist.select("record_id", posting.alias("vaga")), f"{out}/snapshots", mode, as_of)
+    if not dry_run:
+        write_outbox(render_alerts(shortlist_alerts(shortlist), "v1"), f"{out}/outbox", f"{out}/sent_ledger", run_id, chat_id, as_of, LEDGER)
+    return shortlist
+
+
 # --------------------------------------------------------------------------- jobs over a lake folder
 
 
 def run_shortlist_job(spark: SparkSession, root: str) -> DataFrame:
-    """Shortlist the bronze postings and snapshot the run, as of the latest fetch."""
+    """Shortlist the bronze postings as of the latest fetch, with its snapshot, messages and keys in a new folder."""
     bronze = table(spark, root, "bronze_postings")
-    shortlist = run_shortlist(bronze, table(spark, root, "sent_ledger"))
-    out = run_folder(spark, "shortlist")
-    shortlist.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+    latest = bronze.agg(F.max("fetched_at")).first()[0] or dt.datetime(1970, 1, 1)
+    return publish_shortlist(bronze, table(spark, root, "sent_ledger"), run_folder(spark, "shortlist"), latest, "run")
 
 
 def rejection_funnel_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 ``stream_refine`` reads bronze as a stream. A micro-batch keeps the records that
 have no silver output yet, settles them from the model's answers, appends the
-valid ones to silver, then upserts the dimensions and appends new facts. The
+valid ones to silver, then upserts the dimensions and appends new facts. Records
+without an answer wait, and every later batch looks for their answers again. The
 dimensions are small: each batch writes a full new version of each, and later
 batches read the newest version written before them.
 
@@ -48,12 +49,16 @@ def _latest_version(spark: SparkSession, path: str, batch_id: int, fallback: Dat
 
 def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFrame, int], None]:
     """Per micro-batch of bronze: extraction to silver, then the star load, each record once."""
-    responses = table(spark, root, "model_responses")
     base_star = {name: table(spark, root, name) for name in ("fact_vagas", *DIMENSIONS)}
     base_silver = table(spark, root, "silver_postings").select("record_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = batch.dropDuplicates(["record_id"]).select("record_id", "seq", "fetched_at")
+        arrived = batch.select("record_id", "seq", "fetched_at")
+        # What the batch before left unanswered is tried again with this one.
+        waiting = _latest_version(spark, f"{out}/unanswered", batch_id, arrived.limit(0))
+        records = arrived.unionByName(waiting.select(arrived.columns)).dropDuplicates(["record_id"])
+        # Read anew, because answers arrive while the stream runs.
+        responses = table(spark, root, "model_responses")
         # Records with silver output already (before the stream or from an earlier batch) are skipped.
         done = earlier(spark, f"{out}/silver", batch_id)
         processed = base_silver if done is None else base_silver.unionByName(done.select("record_id"))
@@ -73,7 +78,7 @@ def refine_handler(spark: SparkSession, root: str, out: str) -> Callable[[DataFr
         new_silver = write_batch(silver, f"{out}/silver", batch_id).drop("batch_id")
         rejected = settled.filter(F.col("status") != "valid")
         write_batch(rejected.withColumn("reason", F.array_join("errors", ",")), f"{out}/quarantine", batch_id)
-        # Without an answer there is nothing to refine yet; the record waits here for a retry.
+        # Without an answer there is nothing to refine yet; the next batch reads these records from here.
         unanswered = pending.join(settled.select("record_id"), "record_id", "left_anti")
         write_batch(unanswered.withColumn("reason", F.lit("no model answer")), f"{out}/unanswered", batch_id)
 

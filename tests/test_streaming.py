@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from talentlake.streaming import incremental as S
 from tests.compare import assert_same
@@ -96,3 +97,29 @@ def test_refine_stream_loads_each_record_once(spark, odd):
     assert sorted(split_ids) == sorted(r["record_id"] for r in whole.collect())
     keys = [r["vaga_sk"] for r in facts.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_refine_stream_loads_a_record_whose_answer_comes_later(spark, odd):
+    """The answer to the first batch's record, made up for the test, arrives before the third batch."""
+    from talentlake.streaming import refine
+
+    root, out = tempfile.mkdtemp(prefix="late-answer-"), tempfile.mkdtemp(prefix="late-answer-out-")
+    for name in ("fact_vagas", "dim_empresa", "dim_localidade", "dim_tempo", "silver_postings"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).limit(5).write.parquet(f"{root}/{name}.parquet")
+    responses = spark.read.parquet(os.path.join(odd, "model_responses.parquet"))
+    responses.limit(0).write.parquet(f"{root}/model_responses.parquet")
+    bronze = spark.read.parquet(os.path.join(odd, "bronze_postings.parquet"))
+    known = spark.read.parquet(f"{root}/silver_postings.parquet", f"{root}/fact_vagas.parquet").select("record_id")
+    ids = [row[0] for row in bronze.select("record_id").distinct().join(known, "record_id", "left_anti").orderBy("record_id").limit(4).collect()]
+    handle = refine.refine_handler(spark, root, out)
+    handle(bronze.where(F.col("record_id") == ids[0]), 0)
+    handle(bronze.where(F.col("record_id") == ids[1]), 1)
+    answer = {name: None for name in responses.columns} | {
+        "record_id": ids[0], "attempt": 1, "platform": "gupy", "model": "m", "response": '{"vaga": {"titulo_original": "Dev", "empresa": "Acme"}, "confianca": 0.9}'}
+    spark.createDataFrame([tuple(answer[name] for name in responses.columns)], StructType([StructField(f.name, f.dataType) for f in responses.schema])).write.mode(
+        "append").parquet(f"{root}/model_responses.parquet")
+    handle(bronze.where(F.col("record_id") == ids[2]), 2)
+    handle(bronze.where(F.col("record_id") == ids[3]), 3)
+    assert [row["record_id"] for row in spark.read.parquet(f"{out}/fact_vagas").collect()] == [ids[0]]
+    left = spark.read.parquet(f"{out}/unanswered").where("batch_id = 3").select("record_id").collect()
+    assert {row[0] for row in left} == set(ids[1:])
