@@ -58,7 +58,7 @@ def dataset_manifest(docs: DataFrame, id_col: str = "doc_id", source_col: str =
     above = staged(subroots.select(F.col("key").alias("tree"), F.col("leaves").alias("size"), F.col("digest").alias("last"), "proof"), "manifest-sources")
     return _proofs(leaves, levels, above).select(
         F.col("key").alias(id_col), *(F.col(f"keep_{i}").alias(name) for i, name in enumerate(keep)),
-        F.col("digest").alias("leaf"), F.col("last").alias("subroot"), F.lit(root and root["digest"]).alias("root"), "proof")
+        F.col("digest").alias("leaf"), F.col("last").alias("subroot"), F.lit(root and root["digest"]).cast("string").alias("root"), "proof")
 
 
 def _ranked(leaves: DataFrame) -> DataFrame:
