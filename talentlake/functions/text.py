@@ -23,7 +23,10 @@ def alternation(patterns: Iterable[str]) -> str:
 
 
 def matches_any(col: Column, patterns: Iterable[str], ignore_case: bool = True) -> Column:
-    """True when any pattern is found in ``col``; null input gives false."""
+    """True when any pattern is found in ``col``; null input gives false, and so does an empty list."""
+    patterns = list(patterns)
+    if not patterns:
+        return F.lit(False)
     flags = _UNICODE_NOCASE if ignore_case else _UNICODE
     return F.coalesce(col.rlike(flags + alternation(patterns)), F.lit(False))
 

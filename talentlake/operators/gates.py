@@ -33,8 +33,7 @@ class GateRules:
     remote_negative: list[str] = field(default_factory=lambda: list(rules.GATE2_REMOTE_NEGATIVE))
     brazil_positive: list[str] = field(default_factory=lambda: list(rules.GATE2_BRAZIL_POSITIVE))
     brazil_negative: list[str] = field(default_factory=lambda: list(rules.GATE2_BRAZIL_NEGATIVE))
-    target_roles: list[str] = field(default_factory=lambda: list(rules.GATE2_TARGET_ROLES))
-    role_points: int = rules.GATE2_ROLE_POINTS
+    target_roles: list[tuple[str, int]] = field(default_factory=lambda: [(t, rules.GATE2_ROLE_POINTS) for t in rules.GATE2_TARGET_ROLES])
     seniority_bonus: list[tuple[str, int]] = field(default_factory=lambda: list(rules.GATE2_SENIORITY_BONUS))
     junior_penalty: list[tuple[str, int]] = field(default_factory=lambda: list(rules.GATE2_JUNIOR_PENALTY))
     stack_points: list[tuple[str, int]] = field(default_factory=lambda: list(rules.GATE2_STACK_POINTS))
@@ -46,6 +45,21 @@ class GateRules:
 DEFAULT_RULES = GateRules()
 
 
+def rules_from_terms(terms: DataFrame) -> GateRules:
+    """Gate v2 with the word lists and weights of a table (``rule_set``, ``ordinal``, ``term``, ``points``).
+
+    The lists are kept by hand and become part of the plan, so they are read as a whole.
+    """
+    sets: dict[str, list[tuple[str, int]]] = {}
+    for row in terms.select("rule_set", "ordinal", "term", "points").distinct().orderBy("rule_set", "ordinal", "term").collect():
+        sets.setdefault(row["rule_set"], []).append((row["term"].lower(), row["points"]))
+    words = lambda name: rules.whole_words(*(term for term, _ in sets.get(name, [])))
+    return GateRules(
+        remote_positive=words("remote"), remote_negative=words("office"), brazil_positive=words("brazil"), brazil_negative=words("abroad"),
+        target_roles=sets.get("gate_role", []), seniority_bonus=sets.get("gate_bonus", []), junior_penalty=sets.get("gate_penalty", []),
+        stack_points=sets.get("gate_stack", []))
+
+
 def gate_text(title: Column, description: Column) -> Column:
     """Lower-cased title, a space and the description (the text every screen reads)."""
     return F.lower(F.concat(F.coalesce(strip(title), F.lit("")), F.lit(" "), F.coalesce(strip(description), F.lit(""))))
@@ -88,24 +102,25 @@ def names_term(text: Column, term: str) -> Column:
 
 def _first_term(text: Column, terms: list[tuple[str, int]]) -> Column:
     """``struct(term, points)`` of the first term contained in ``text``, else null."""
+    none = F.lit(None).cast("struct<term:string,points:int>")
     return F.coalesce(*[
         F.when(names_term(text, t), F.struct(F.lit(t).alias("term"), F.lit(p).alias("points"))) for t, p in terms
-    ])
+    ], none)
 
 
 def title_score(title: Column, r: GateRules = DEFAULT_RULES) -> Column:
     """``struct(score, flags)``: role points plus seniority bonus plus junior penalty, clamped to 0..cap."""
     t = F.lower(F.coalesce(strip(title), F.lit("")))
-    role = F.coalesce(*[F.when(names_term(t, x), F.lit(x)) for x in r.target_roles])
+    role = _first_term(t, r.target_roles)
     bonus = _first_term(t, r.seniority_bonus)
     penalty = _first_term(t, r.junior_penalty)
     raw = (
-        F.when(role.isNotNull(), F.lit(r.role_points)).otherwise(F.lit(0))
+        F.coalesce(role["points"], F.lit(0))
         + F.coalesce(bonus["points"], F.lit(0))
         + F.coalesce(penalty["points"], F.lit(0))
     )
     flags = F.array_compact(F.array(
-        F.concat(F.lit("ROLE_MATCH:"), role),
+        F.concat(F.lit("ROLE_MATCH:"), role["term"]),
         F.concat(F.lit("SENIORITY:"), bonus["term"]),
         F.concat(F.lit("JUNIOR_PENALTY:"), penalty["term"]),
     ))
@@ -120,8 +135,8 @@ def stack_score(text: Column, r: GateRules = DEFAULT_RULES) -> Column:
     would evaluate ``text`` again for every technology).
     """
     found = [names_term(text, t) for t, _ in r.stack_points]
-    total = reduce(operator.add, [F.when(f, F.lit(p)).otherwise(F.lit(0)) for f, (_, p) in zip(found, r.stack_points)])
-    names = F.array_compact(F.array(*[F.when(f, F.lit(t)) for f, (t, _) in zip(found, r.stack_points)]))
+    total = reduce(operator.add, [F.when(f, F.lit(p)).otherwise(F.lit(0)) for f, (_, p) in zip(found, r.stack_points)], F.lit(0))
+    names = F.array_compact(F.array(*[F.when(f, F.lit(t)) for f, (t, _) in zip(found, r.stack_points)]).cast("array<string>"))
     flags = F.when(F.size(names) > 0, F.array(F.concat(F.lit("TECH_STACK:"), F.array_join(F.slice(names, 1, 5), ",")))).otherwise(
         F.array().cast("array<string>")
     )

@@ -1,22 +1,28 @@
 """Keeping the layers in step: what was lost between them, and postings that are tried again.
 
 ``audit_layers`` counts, for each platform and day of collection, how many landed postings came through to
-silver and to the star. ``recover_failed_postings`` goes back to those that never reached silver.
+silver and to the star. ``recover_failed_postings`` goes back to those that never reached silver, and
+``trace_captures`` follows each posting from its capture to its alert. ``repair_star`` removes what was loaded
+twice and merges places that have several members.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.rules import CURRENCIES
-from talentlake.functions.text import is_blank
+from talentlake.functions.text import is_blank, strip
 from talentlake.operators.cleaning import prepare_documents
 from talentlake.operators.extraction import NO_COMPANY, NO_TITLE, conform_responses, extraction_attempts
-from talentlake.operators.warehouse import STAR_TABLES, load_silver
-from talentlake.session import run_folder, table
+from talentlake.operators.gates import GateRules, gate_scored, rules_from_terms
+from talentlake.operators.postings import alert_key
+from talentlake.operators.warehouse import DIMENSION_BROADCAST_ROWS, STAR_TABLES, load_silver
+from talentlake.plans.medallion import answers_for, first_landed, land_bronze, staged
+from talentlake.plans.runlog import RunLog
+from talentlake.session import broadcast_if_small, run_folder, table
 from talentlake.sources.lake import write_quarantine
 from talentlake.sources.sinks import write_silver
 
@@ -82,32 +88,40 @@ def _filled(value: Column, *others: Column | str) -> Column:
     return F.coalesce(found, *(F.when(~is_blank(o), o) if isinstance(o, Column) else F.lit(o) for o in others))
 
 
+def read_last_answers(postings: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add each posting's last answer, conformed to silver, and its ``outcome``.
+
+    ``postings`` has ``record_id`` and the hints. An answer is rejected only if it holds no posting, its
+    confidence isn't between 0 and 1, or its salary is in an unknown currency.
+    """
+    attempts = extraction_attempts(responses).select("record_id", "attempts", "last_is_json")
+    last = responses.groupBy("record_id").agg(F.max_by("response", "attempt").alias("response"), F.max("responded_at").alias("responded_at"))
+    tried = postings.join(attempts, "record_id", "left").join(last, "record_id", "left")
+    read = conform_responses(tried, url="url_hint", platform="platform_hint")
+    currency = F.col("__vaga")["salario"]["moeda"]
+    sound = F.col("__ok") & F.col("__confianca").between(0, 1) & (currency.isNull() | currency.isin(CURRENCIES))
+    return read.withColumn("outcome", (
+        F.when(F.col("attempts").isNull(), F.lit(NO_ANSWER)).when(~F.col("last_is_json"), F.lit(NOT_JSON))
+        .when(F.coalesce(sound, F.lit(False)), F.lit(RECOVERED)).otherwise(F.lit(REJECTED))))
+
+
 def retry_failed(bronze: DataFrame, silver: DataFrame, responses: DataFrame) -> DataFrame:
     """Read the last answer of every landed posting that silver lacks once more.
 
     Returns a row for each of them: ``record_id``, ``seq``, ``attempts``, ``outcome``, and the silver record
-    where the outcome is ``recovered``. An answer is rejected only if it holds no posting, its confidence isn't
-    between 0 and 1, or its salary is in an unknown currency; whatever else is missing takes the hints of the
-    landed posting, or a default.
+    where the outcome is ``recovered``. What an accepted answer leaves out takes the hints of the landed
+    posting, or a default.
     """
     landed = bronze.groupBy("record_id").agg(F.min("seq").alias("seq"))
     failed = landed.join(silver.select("record_id").distinct(), "record_id", "left_anti")
-    attempts = extraction_attempts(responses).select("record_id", "attempts", "last_is_json")
-    last = responses.groupBy("record_id").agg(F.max_by("response", "attempt").alias("response"), F.max("responded_at").alias("responded_at"))
     hints = prepare_documents(bronze).select("record_id", "title_hint", "company_hint", "url_hint", "platform_hint")
-    tried = failed.join(attempts, "record_id", "left").join(last, "record_id", "left").join(hints, "record_id", "left")
-    read = conform_responses(tried, url="url_hint", platform="platform_hint")
+    read = read_last_answers(failed.join(hints, "record_id", "left"), responses)
     vaga, confidence = F.col("__vaga"), F.col("__confianca")
-    currency = vaga["salario"]["moeda"]
-    sound = F.col("__ok") & confidence.between(0, 1) & (currency.isNull() | currency.isin(CURRENCIES))
-    outcome = (
-        F.when(F.col("attempts").isNull(), F.lit(NO_ANSWER)).when(~F.col("last_is_json"), F.lit(NOT_JSON))
-        .when(F.coalesce(sound, F.lit(False)), F.lit(RECOVERED)).otherwise(F.lit(REJECTED)))
     filled = vaga.withField("titulo_original", _filled(vaga["titulo_original"], F.col("title_hint"), NO_TITLE))
     filled = filled.withField("empresa", _filled(vaga["empresa"], F.col("company_hint"), NO_COMPANY))
     filled = filled.withField("data_coleta", F.coalesce(vaga["data_coleta"], F.to_date("responded_at")))
     return read.select(
-        "record_id", "seq", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), outcome.alias("outcome"), filled.alias("vaga"),
+        "record_id", "seq", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"), "outcome", filled.alias("vaga"),
         confidence.alias("confianca"), F.coalesce("__incertos", F.array().cast("array<string>")).alias("campos_incertos"))
 
 
@@ -127,6 +141,95 @@ def recover_failed_postings(spark: SparkSession, bronze: DataFrame, silver: Data
     return retried.select("record_id", "seq", "attempts", "outcome")
 
 
+# --------------------------------------------------------------------------- traces
+
+FILTERED, SENT, REPEAT, ALERTED = "filtered", "sent", "repeat", "alerted"
+
+
+def trace_captures(captures: DataFrame, answers: DataFrame, ledger: DataFrame, rules: GateRules, folder: str) -> DataFrame:
+    """Follow every captured posting through the layers to its alert; one row each with the ``stage`` it came to.
+
+    Without a usable answer a posting stops before silver (``no_answer``, ``not_json``, ``rejected``), and is
+    also written to ``folder/failed`` for a retry. Of the others, the gate holds some back (``filtered``, with its
+    ``reason``), some were alerted before (``sent``), and of several with one alert key the first in order of
+    capture and position is ``alerted``, the rest a ``repeat``.
+    """
+    landed = first_landed(staged(land_bronze(captures, keep_place=True), f"{folder}/landed"))
+    c = F.col
+    hinted = landed.select("record_id", "capture_seq", "pos", c("title").alias("title_hint"), c("company").alias("company_hint"),
+                           c("url").alias("url_hint"), c("platform").alias("platform_hint"))
+    read = read_last_answers(hinted, answers_for(landed, answers))
+    # The key is built from what the model said; a title that it left out is the landed one.
+    said = lambda name: F.when(~F.array_contains("__incertos", name), c("__vaga")[name])
+    title = F.when(~is_blank(said("titulo_original")), said("titulo_original")).otherwise(c("title_hint"))
+    named = read.select("record_id", "capture_seq", "pos", "outcome", title.alias("title"), c("__vaga.descricao_resumida").alias("description"),
+                        alert_key(c("platform_hint"), said("empresa"), title).alias("alert_key"))
+    gated = staged(gate_scored(named, r=rules).drop("title", "description", "score", "flags", "details"), f"{folder}/gated")
+    reached = c("outcome") == RECOVERED
+    gated.where(~reached).select("record_id", "capture_seq", "pos", "outcome").write.mode("errorifexists").parquet(f"{folder}/failed")
+    known = ledger.select("alert_key").distinct().withColumn("sent", F.lit(True))
+    due = gated.where(reached & c("is_valid")).join(broadcast_if_small(known), "alert_key", "left")
+    first = due.where("sent is null").groupBy("alert_key").agg(F.min(F.struct("capture_seq", "pos", "record_id")).alias("first"))
+    # Joined by record, not by key: one key may belong to a large share of the postings.
+    alerted = first.select("first.record_id", F.lit(True).alias("alerted"))
+    ends = due.select("record_id", "sent").join(alerted, "record_id", "left")
+    stage = (
+        F.when(~reached, c("outcome")).when(~c("is_valid"), F.lit(FILTERED)).when(c("sent"), F.lit(SENT))
+        .when(c("alerted"), F.lit(ALERTED)).otherwise(F.lit(REPEAT)))
+    return gated.join(ends, "record_id", "left").select(
+        "record_id", "capture_seq", "pos", stage.alias("stage"), F.when(reached, c("rejection_reason")).alias("reason"))
+
+
+# --------------------------------------------------------------------------- repair
+
+
+def merged_places(places: DataFrame) -> DataFrame:
+    """Each location member with ``kept_sk``, the smallest key of the members that name the same place.
+
+    Case, outer white space and the spelling of Brazil don't tell places apart, accents do; blank is null.
+    """
+    fold = lambda name: F.when(~is_blank(F.col(name)), F.lower(strip(F.col(name))))
+    country = F.when(fold("pais") == "brazil", F.lit("brasil")).otherwise(fold("pais"))
+    same = Window.partitionBy(fold("cidade"), fold("estado"), country)
+    return places.dropDuplicates(["localidade_sk"]).withColumn("kept_sk", F.min("localidade_sk").over(same))
+
+
+def repair_star(spark: SparkSession, facts: DataFrame, places: DataFrame, out: str, run_id: str = "repair") -> DataFrame:
+    """Keep the first fact of each record and one location member for each place; returns the repaired facts.
+
+    The repaired tables and the lists of what was removed, with what replaces it, go to a new folder that the
+    manifest in ``out`` names once all are written. The given tables aren't touched, so a repair that stops
+    leaves the old star in use. ``localidade_antes`` is a fact's location key before the repair.
+    """
+
+    def write(path: str) -> DataFrame:
+        members = staged(merged_places(places), f"{path}/members")
+        members.where("localidade_sk = kept_sk").drop("kept_sk").write.parquet(f"{path}/dim_localidade")
+        moved = members.where("localidade_sk <> kept_sk").select("localidade_sk", "kept_sk")
+        moved.write.parquet(f"{path}/removed_members")
+        columns = [name for name in facts.columns if name not in ("vaga_sk", "localidade_antes")]
+        first = facts.groupBy("record_id").agg(F.min(F.struct("vaga_sk", *columns)).alias("first")).select("first.*")
+        keyed = first.join(broadcast_if_small(moved, DIMENSION_BROADCAST_ROWS), "localidade_sk", "left")
+        repaired = staged(keyed.withColumn("localidade_antes", F.col("localidade_sk")).withColumn(
+            "localidade_sk", F.coalesce("kept_sk", "localidade_sk")).select("vaga_sk", *columns, "localidade_antes"), f"{path}/fact_vagas")
+        kept = repaired.select("record_id", F.col("vaga_sk").alias("kept_sk"))
+        facts.select("record_id", "vaga_sk").join(kept, "record_id").where("vaga_sk <> kept_sk").write.parquet(f"{path}/removed_facts")
+        return repaired
+
+    done = RunLog(spark, out).run(run_id, "repair", write)
+    return spark.read.parquet(f"{done['path']}/fact_vagas")
+
+
+REPAIR_STAR_SQL = r"""
+WITH p AS (SELECT localidade_sk, min(localidade_sk) OVER (PARTITION BY
+             coalesce(lower(trim(cidade, E' \t\n\r\u00A0')), ''), coalesce(lower(trim(estado, E' \t\n\r\u00A0')), ''),
+             replace(coalesce(lower(trim(pais, E' \t\n\r\u00A0')), ''), 'brazil', 'brasil')) AS kept FROM dim_localidade),
+f AS (SELECT record_id, min(vaga_sk) AS vaga_sk FROM fact_vagas GROUP BY record_id)
+SELECT vaga_sk, f.record_id, coalesce(kept, v.localidade_sk) AS localidade_sk, v.localidade_sk AS localidade_antes
+FROM f JOIN fact_vagas v USING (vaga_sk) LEFT JOIN p ON p.localidade_sk = v.localidade_sk
+"""
+
+
 # --------------------------------------------------------------------------- jobs over a lake folder
 
 
@@ -139,3 +242,13 @@ def recover_failed_postings_job(spark: SparkSession, root: str) -> DataFrame:
     star = {name: table(spark, root, name) for name in STAR_TABLES}
     tables = (table(spark, root, name) for name in ("bronze_postings", "silver_postings", "model_responses"))
     return recover_failed_postings(spark, *tables, star, run_folder(spark, "recovery"))
+
+
+def trace_captures_job(spark: SparkSession, root: str) -> DataFrame:
+    tables = (table(spark, root, name) for name in ("captures", "capture_responses", "sent_ledger"))
+    return trace_captures(*tables, rules_from_terms(table(spark, root, "match_terms")), run_folder(spark, "trace"))
+
+
+def repair_star_job(spark: SparkSession, root: str) -> DataFrame:
+    repaired = repair_star(spark, table(spark, root, "fact_vagas"), table(spark, root, "dim_localidade"), run_folder(spark, "repair"))
+    return repaired.select("vaga_sk", "record_id", "localidade_sk", "localidade_antes")
