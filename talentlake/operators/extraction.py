@@ -305,8 +305,6 @@ Model = Callable[[pd.DataFrame], pd.Series]
 # An answerer maps pending documents and the attempt number to (record_id, response).
 Answerer = Callable[[DataFrame, int], DataFrame]
 DOC_COLUMNS = ["record_id", "text", "title_hint", "company_hint", "url_hint", "platform_hint"]
-# Confidence the rule answerer gives its own answers.
-RULE_CONFIDENCE = 0.5
 
 
 def model_answers(model_factory: Callable[[], Model]) -> Answerer:
@@ -335,50 +333,6 @@ def stored_answers(responses: DataFrame) -> Answerer:
     return answer
 
 
-def rule_answers(pending: DataFrame, attempt: int) -> DataFrame:
-    """Answers built by the rule normalisers alone, for runs without a model.
-
-    The role, seniority, place, work model and named technologies come from the
-    same column expressions the rest of the library uses; the answer is the JSON
-    a model would send, so it goes through the same repair and validation.
-    """
-    from talentlake.functions.rules import GATE2_STACK_POINTS
-    from talentlake.operators.eligibility import remote_work
-    from talentlake.operators.normalize import seniority, title_role, with_mined_location
-
-    title = F.coalesce(F.col("title_hint"), F.lit(""))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    base = pending.select(
-        "record_id", "title_hint", "company_hint", "url_hint", "platform_hint", text.alias("__text"),
-        F.concat_ws(" ", title, text).alias("__both"),
-    )
-    staged = with_mined_location(base.withColumn("__low", F.lower(F.col("__both"))), F.col("__both"), "__place")
-    low = F.col("__low")
-    staged = staged.select(
-        "*",
-        remote_work(F.col("__both")).alias("__remote"),
-        F.array_compact(F.array(*[F.when(low.contains(t), F.lit(t)) for t, _ in GATE2_STACK_POINTS])).alias("__skills"),
-    )
-    place = F.col("__place")
-    vaga = F.struct(
-        F.col("title_hint").alias("titulo_original"),
-        title_role(title).alias("titulo_normalizado"),
-        seniority(title).alias("senioridade"),
-        F.col("company_hint").alias("empresa"),
-        F.when(place["cidade"].isNotNull() | place["estado"].isNotNull(), F.struct(
-            place["cidade"].alias("cidade"), place["estado"].alias("estado"), place["pais"].alias("pais"),
-        )).alias("localidade"),
-        F.when(F.col("__remote"), F.lit("Remoto")).alias("modelo_trabalho"),
-        F.col("__skills").alias("skills"),
-        F.col("__text").alias("descricao_resumida"),
-        F.col("url_hint").alias("url_origem"),
-        F.col("platform_hint").alias("plataforma"),
-    )
-    return staged.select(
-        "record_id", F.to_json(F.struct(vaga.alias("vaga"), F.lit(RULE_CONFIDENCE).alias("confianca"))).alias("response")
-    )
-
-
 def extract_postings(docs: DataFrame, answer: Answerer, folder: str, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Extract silver records from documents, resending only rejected ones, up to ``max_attempts``.
 
@@ -468,6 +422,6 @@ def documents(bronze: DataFrame, max_chars: int | None = None) -> DataFrame:
 
 
 def extract_postings_job(spark: SparkSession, root: str) -> DataFrame:
-    """Extract every bronze posting with the rule answerer (no model is configured for this job)."""
+    """Extract every bronze posting from what the model has answered for it; a live model takes ``model_answers`` instead."""
     docs = documents(table(spark, root, "bronze_postings"))
-    return extract_postings(docs, rule_answers, run_folder(spark, "extraction"))
+    return extract_postings(docs, stored_answers(table(spark, root, "model_responses")), run_folder(spark, "extraction"))
