@@ -222,8 +222,8 @@ def repair_star(spark: SparkSession, facts: DataFrame, places: DataFrame, out: s
 
 REPAIR_STAR_SQL = r"""
 WITH p AS (SELECT localidade_sk, min(localidade_sk) OVER (PARTITION BY
-             coalesce(lower(trim(cidade, E' \t\n\r\u00A0')), ''), coalesce(lower(trim(estado, E' \t\n\r\u00A0')), ''),
-             replace(coalesce(lower(trim(pais, E' \t\n\r\u00A0')), ''), 'brazil', 'brasil')) AS kept FROM dim_localidade),
+             coalesce(lower(trim(cidade, E' \t\n\r' || chr(160))), ''), coalesce(lower(trim(estado, E' \t\n\r' || chr(160))), ''),
+             replace(coalesce(lower(trim(pais, E' \t\n\r' || chr(160))), ''), 'brazil', 'brasil')) AS kept FROM dim_localidade),
 f AS (SELECT record_id, min(vaga_sk) AS vaga_sk FROM fact_vagas GROUP BY record_id)
 SELECT vaga_sk, f.record_id, coalesce(kept, v.localidade_sk) AS localidade_sk, v.localidade_sk AS localidade_antes
 FROM f JOIN fact_vagas v USING (vaga_sk) LEFT JOIN p ON p.localidade_sk = v.localidade_sk
