@@ -13,8 +13,10 @@ than in the streaming state store, so it can grow with the data:
   the checkpoint gives the same answer as one batch over the whole table.
 
 State tables are partitioned by a coarse key derived from the data (the month of
-a day, or a bucket of ``seq``), and the anti-join includes that column, so dynamic partition pruning
-reads only the partitions a micro-batch touches.
+a day, or a bucket of ``seq``), and a micro-batch reads only the partitions between
+its own lowest and highest. A micro-batch takes files up to a size, however many
+they are: each one looks up the state and writes its deltas, so a batch per small
+file would cost more than the rows in it.
 """
 
 from __future__ import annotations
@@ -31,14 +33,22 @@ from talentlake.session import run_folder, table
 
 # Buckets of the capture ``seq`` used to partition the seen-capture state.
 SEQ_BUCKET = 1_000_000
+# Size of the files that one micro-batch takes (a larger file is a batch of its own).
+BATCH_BYTES = 1 << 30
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of the lake read as a stream: a ``<name>.parquet`` file or folder in ``root``, else a ``<name>`` folder."""
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """A table of the lake read as a stream: a ``<name>.parquet`` file or folder in ``root``, else a ``<name>`` folder.
+
+    A micro-batch takes ``max_files_per_trigger`` files if that is given, else files up to ``max_bytes_per_trigger``.
+    """
     schema = table(spark, root, name).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     jvm = spark.sparkContext._jvm
     path = f"{root.rstrip('/')}/{name}.parquet"
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -93,7 +103,7 @@ def new_members(rows: DataFrame, state: str, keys: list[str], batch_id: int,
     """Rows whose ``keys`` no earlier batch has seen; they are recorded in ``state`` and returned.
 
     ``part`` (a coarse function of the keys, such as the month of a day) partitions
-    the state table and joins with the keys, so the anti-join reads only the
+    the state table and joins with the keys, so the anti-join needs only the
     partitions that this batch's rows fall in.
     """
     spark = rows.sparkSession

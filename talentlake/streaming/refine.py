@@ -150,7 +150,7 @@ def stream_alerts(spark: SparkSession, root: str, silver: DataFrame, out: str) -
 
 def stream_refine_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_refine")
-    return stream_refine(spark, root, stream_table(spark, root, "bronze_postings", 1), out).drop("batch_id")
+    return stream_refine(spark, root, stream_table(spark, root, "bronze_postings"), out).drop("batch_id")
 
 
 def stream_alerts_job(spark: SparkSession, root: str) -> DataFrame:

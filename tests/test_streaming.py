@@ -123,3 +123,27 @@ def test_refine_stream_loads_a_record_whose_answer_comes_later(spark, odd):
     assert [row["record_id"] for row in spark.read.parquet(f"{out}/fact_vagas").collect()] == [ids[0]]
     left = spark.read.parquet(f"{out}/unanswered").where("batch_id = 3").select("record_id").collect()
     assert {row[0] for row in left} == set(ids[1:])
+
+
+def _in_small_files(spark, odd: str, name: str, files: int = 5) -> str:
+    """A copy of the tables of ``odd`` in which ``name`` is a folder of ``files`` files."""
+    root = tempfile.mkdtemp(prefix="small-files-")
+    for table in os.listdir(odd):
+        if table != f"{name}.parquet":
+            os.symlink(os.path.join(odd, table), os.path.join(root, table))
+    spark.read.parquet(os.path.join(odd, f"{name}.parquet")).repartition(files).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def _batches_of(monkeypatch, module, job: str, spark, root: str) -> int:
+    """How many micro-batches a stream job takes for the tables of ``root``."""
+    out = tempfile.mkdtemp(prefix="small-files-out-")
+    monkeypatch.setattr(module, "run_folder", lambda spark, name: out)
+    getattr(module, job)(spark, root)
+    return len([name for name in os.listdir(f"{out}/checkpoint/commits") if name.isdigit()])
+
+
+def test_refine_takes_small_files_together(spark, odd, monkeypatch):
+    from talentlake.streaming import refine
+
+    assert _batches_of(monkeypatch, refine, "stream_refine_job", spark, _in_small_files(spark, odd, "bronze_postings")) == 1
