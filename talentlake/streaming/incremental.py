@@ -114,6 +114,9 @@ def new_members(rows: DataFrame, state: str, keys: list[str], batch_id: int,
         fresh = fresh.withColumn("part", part)
         cols = ["part", *keys]
     if seen is not None:
+        if part is not None:
+            low, high = rows.select(part.alias("part")).agg(F.min("part"), F.max("part")).first()
+            seen = seen.filter(F.col("part").between(low, high))
         fresh = fresh.join(seen.select(*cols), cols, "left_anti")
     return write_batch(fresh, state, batch_id, ["part"] if part is not None else None).drop("batch_id", "part")
 
@@ -227,7 +230,7 @@ def stream_capture_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_bronze_daily_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_bronze_daily")
-    return stream_bronze_daily(spark, stream_table(spark, root, "bronze_postings", 1), out)
+    return stream_bronze_daily(spark, stream_table(spark, root, "bronze_postings"), out)
 
 
 STREAM_CAPTURE_COUNTS_SQL = """

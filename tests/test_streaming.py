@@ -147,3 +147,7 @@ def test_refine_takes_small_files_together(spark, odd, monkeypatch):
     from talentlake.streaming import refine
 
     assert _batches_of(monkeypatch, refine, "stream_refine_job", spark, _in_small_files(spark, odd, "bronze_postings")) == 1
+
+
+def test_bronze_daily_takes_small_files_together(spark, odd, monkeypatch):
+    assert _batches_of(monkeypatch, S, "stream_bronze_daily_job", spark, _in_small_files(spark, odd, "bronze_postings")) == 1
