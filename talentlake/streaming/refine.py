@@ -36,6 +36,8 @@ from talentlake.session import run_folder, table
 from talentlake.streaming.incremental import earlier, read_written, run_available, stream_table, write_batch
 
 DIMENSIONS = ("dim_empresa", "dim_localidade", "dim_tempo")
+# Size of the silver files that one micro-batch of alerts takes: its digest is one message, which must not grow without end.
+DIGEST_BYTES = 1 << 27
 
 
 def _latest_version(spark: SparkSession, path: str, batch_id: int, fallback: DataFrame) -> DataFrame:
@@ -155,4 +157,4 @@ def stream_refine_job(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_alerts")
-    return stream_alerts(spark, root, stream_table(spark, root, "silver_postings", 1), out).drop("batch_id")
+    return stream_alerts(spark, root, stream_table(spark, root, "silver_postings", max_bytes_per_trigger=DIGEST_BYTES), out).drop("batch_id")

@@ -151,3 +151,9 @@ def test_refine_takes_small_files_together(spark, odd, monkeypatch):
 
 def test_bronze_daily_takes_small_files_together(spark, odd, monkeypatch):
     assert _batches_of(monkeypatch, S, "stream_bronze_daily_job", spark, _in_small_files(spark, odd, "bronze_postings")) == 1
+
+
+def test_alerts_take_small_files_together(spark, odd, monkeypatch):
+    from talentlake.streaming import refine
+
+    assert _batches_of(monkeypatch, refine, "stream_alerts_job", spark, _in_small_files(spark, odd, "silver_postings")) == 1
