@@ -225,7 +225,7 @@ def stream_bronze_daily(spark: SparkSession, bronze: DataFrame, out: str) -> Dat
 
 def stream_capture_counts_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "stream_capture_counts")
-    return stream_capture_counts(spark, stream_table(spark, root, "captures", 1), out)
+    return stream_capture_counts(spark, stream_table(spark, root, "captures"), out)
 
 
 def stream_bronze_daily_job(spark: SparkSession, root: str) -> DataFrame:

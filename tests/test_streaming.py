@@ -157,3 +157,7 @@ def test_alerts_take_small_files_together(spark, odd, monkeypatch):
     from talentlake.streaming import refine
 
     assert _batches_of(monkeypatch, refine, "stream_alerts_job", spark, _in_small_files(spark, odd, "silver_postings")) == 1
+
+
+def test_capture_counts_take_small_files_together(spark, odd, monkeypatch):
+    assert _batches_of(monkeypatch, S, "stream_capture_counts_job", spark, _in_small_files(spark, odd, "captures")) == 1
