@@ -57,3 +57,14 @@ def test_shortlist_keeps_first_rows_with_an_aggregate(spark, sf):
 
     plan = plan_of(shortlist.first_per_key(table(spark, sf, "bronze_postings")))
     assert "Window" not in plan and plan.count("Aggregate") >= 2
+
+
+def test_extraction_copies_no_list_of_records_to_every_task(spark, tmp_path):
+    """Documents and answers, made up for the test, are joined by shuffles however few they are."""
+    from talentlake.operators.extraction import DOC_COLUMNS, extract_postings, stored_answers
+
+    docs = spark.createDataFrame([(str(i), "text", "Dev", "Acme", "u", "gupy") for i in range(4)], DOC_COLUMNS)
+    answers = spark.createDataFrame([(str(i), 1, '{"vaga": {"titulo_original": "Dev"}}') for i in range(2)], "record_id string, attempt int, response string")
+    found = extract_postings(docs, stored_answers(answers), str(tmp_path / "run"))
+    assert found.count() == 4
+    assert "Broadcast" not in plan_of(found)
