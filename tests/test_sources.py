@@ -280,3 +280,17 @@ def test_write_bronze_splits_large_partitions(spark, odd):
     biggest = landed.groupBy("platform", "ingest_date").count().orderBy(F.col("count").desc()).first()
     folder = os.path.join(path, f"platform={biggest['platform']}", f"ingest_date={biggest['ingest_date']}")
     assert biggest["count"] > 2 and len(glob.glob(os.path.join(folder, "*.parquet"))) > 1
+
+
+def test_cards_are_handed_on_after_a_few_pages():
+    """A task holds the cards of some pages, not of all pages in its batch (the page is made up for the test)."""
+    import pandas as pd
+
+    from talentlake.sources import pages
+
+    body = '<div class="cell-list"><a href="/jobs/1"><h3>Dev</h3></a></div>'
+    count = 1000
+    batch = pd.DataFrame({"seq": range(count), "platform": "programathor", "query": "q", "url": "https://example.com/jobs", "body": body})
+    frames = list(pages._cards_of(iter([batch])))
+    assert [seq for frame in frames for seq in frame["capture_seq"]] == list(range(count))
+    assert max(len(frame) for frame in frames) < count
