@@ -68,3 +68,28 @@ def test_extraction_copies_no_list_of_records_to_every_task(spark, tmp_path):
     found = extract_postings(docs, stored_answers(answers), str(tmp_path / "run"))
     assert found.count() == 4
     assert "Broadcast" not in plan_of(found)
+
+
+def test_pages_are_parsed_by_many_tasks(spark):
+    """Few bytes can take long to parse: captures, made up for the test, are spread however small they are."""
+    from pyspark.sql import functions as F
+
+    from talentlake.sources.captures import once_per_capture
+
+    captures = spark.range(200).select(F.col("id").alias("seq"), F.lit("<html></html>").alias("body"))
+    once = once_per_capture(captures.union(captures))
+    assert once.count() == 200
+    assert once.select(F.spark_partition_id()).distinct().count() > 4
+
+
+def test_alerts_prepare_each_text_once(spark):
+    """Choosing the postings that pass the gate doesn't copy the screened text's expression into every rule."""
+    from talentlake.operators.alerts import build_alerts, gated_silver
+
+    vaga = ("plataforma string, empresa string, titulo_original string, titulo_normalizado string, localidade struct<cidade: string, estado: string>, "
+            "modelo_trabalho string, salario struct<valor_minimo: double, valor_maximo: double>, skills array<string>, url_origem string, "
+            "data_coleta date, descricao_resumida string")
+    silver = spark.createDataFrame([("a", 1, None)], f"record_id string, seq long, vaga struct<{vaga}>")
+    plan = build_alerts(gated_silver(silver))._jdf.queryExecution().optimizedPlan().toString()
+    # The screened text, the scored title and the alert key.
+    assert plan.count("lower(") <= 3
