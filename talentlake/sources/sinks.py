write_bronze: shuffle whole postings once instead of twice

Symptom: Landing postings shuffled five times as much as it read: 198 MB written and 198 MB read for 38 MB of Parquet.
Evidence: Whole rows moved twice, 95 MB by record id to drop copies and 91 MB by platform and day to write them.
Fix: Rows go straight to the writer of their platform and day, which drops copies there; a pass over ids alone finds the few records whose copies would not meet, and only those are reduced first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 494 -> 463 s, shuffle 1.98 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.54 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 340 -> 271 MB; at 6 GB of input CPU 1030 -> 977 s, shuffle 11.87 -> 6.39 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 3.21 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 747 -> 271 MB; with hot keys, at 1 GB of input CPU 473 -> 434 s, shuffle 1.98 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.53 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 340 -> 271 MB.

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from talentlake.functions.dates import ntz_literal
-from talentlake.session import broadcast_if_small, run_folder, table, table_or_none
+from talentlake.session import BROADCAST_MAX_ROWS, broadcast_if_small, run_folder, table, table_or_none
 
 BRONZE_PARTITIONS = ["platform", "ingest_date"]
 # Rows one writer task lands in a partition before the partition is split over more tasks.
 ROWS_PER_WRITER = 1_000_000
+# Copies of one record that may meet in a writer task; of more, each reading task passes on one.
+COPIES_PER_WRITER = 1_000
 # Look-back horizon of a snapshot per run mode, in days.
 SNAPSHOT_DAYS = {"test": 7, "prod": 1}
 
@@ -35,45 +37,70 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 # --------------------------------------------------------------------------- bronze
 
 
+def with_partitions(postings: DataFrame) -> DataFrame:
+    """Postings with the columns that bronze is partitioned by: lower-cased platform and the ingest day."""
+    return postings.withColumn("platform", F.lower("platform")).withColumn("ingest_date", F.to_date("fetched_at"))
+
+
 def bronze_landing(postings: DataFrame) -> DataFrame:
     """Postings as landed: one row per record id, lower-cased platform and the ingest day."""
-    return (
-        postings.dropDuplicates(["record_id"])
-        .withColumn("platform", F.lower("platform"))
-        .withColumn("ingest_date", F.to_date("fetched_at"))
+    return with_partitions(postings.dropDuplicates(["record_id"]))
+
+
+def scattered_records(rows: DataFrame) -> DataFrame:
+    """Hashed ids (``__id``) of records with rows in several partitions, or with more copies than one task should get."""
+    place = F.struct(*BRONZE_PARTITIONS)
+    seen = rows.groupBy("__id").agg(
+        F.min(place).alias("__first"), F.max(place).alias("__last"), F.count(F.lit(1)).alias("__copies")
     )
+    return seen.filter((F.col("__first") != F.col("__last")) | (F.col("__copies") > COPIES_PER_WRITER)).select("__id")
 
 
-def write_bronze(postings: DataFrame, path: str, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
-    """Land postings under ``path``, partitioned by platform and ingest day, once per record id.
+def rows_to_land(postings: DataFrame, existing: DataFrame | None = None, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
+    """One row for each record id that ``existing`` lacks, laid out and sorted for one writer task per partition or more.
 
-    Record ids already landed are skipped, so writing the same input twice leaves
-    one copy. Returns the landing rows of these postings (one per record id); the
-    written folder is not listed again, since at one folder per platform and day
-    listing it costs more than the write.
+    Copies of a record nearly always share a partition and so meet in its writer task: whole rows are
+    shuffled once. Only records whose copies don't are reduced to one row before that, or all records
+    if those are too many to name in every task.
     """
-    spark = postings.sparkSession
-    landing = bronze_landing(postings)
-    existing = _existing(spark, path)
-    new = landing
+    new = with_partitions(postings).withColumn("__id", F.xxhash64("record_id"))
+    scattered = scattered_records(new)
+    count = scattered.limit(BROADCAST_MAX_ROWS + 1).count()
+    if count > BROADCAST_MAX_ROWS:
+        new = new.dropDuplicates(["record_id"])
+    elif count:
+        reduced = new.join(F.broadcast(scattered), "__id", "left_semi").dropDuplicates(["record_id"])
+        new = new.join(F.broadcast(scattered), "__id", "left_anti").unionByName(reduced)
     if existing is not None:
-        new = landing.join(existing.select("record_id", *BRONZE_PARTITIONS), ["record_id", *BRONZE_PARTITIONS],
-                           "left_anti")
+        new = new.join(existing.select("record_id", *BRONZE_PARTITIONS), ["record_id", *BRONZE_PARTITIONS], "left_anti")
     writers = writers_per_partition(postings, rows_per_writer)
     salted = new.join(writers, BRONZE_PARTITIONS, "left").withColumn(
-        "__writer", F.pmod(F.xxhash64("record_id"), F.coalesce(F.col("__writers"), F.lit(1)))
+        "__writer", F.pmod("__id", F.coalesce(F.col("__writers"), F.lit(1)))
     )
     # Rows of one (platform, day) go to as many writer tasks as its size needs, and each
     # task appends to its own files, so a platform-day holding a third of the data is
     # written in parallel instead of by one task; small partitions stay one file.
-    (
-        salted.repartition(*BRONZE_PARTITIONS, "__writer")
-        .drop("__writers", "__writer")
-        .write.mode("append")
-        .partitionBy(*BRONZE_PARTITIONS)
-        .parquet(path)
+    # An empty platform lands in the same folder as a missing one. Without nulls, one sort serves
+    # both the search for copies and the writer, which takes one folder after the other.
+    return (
+        salted.withColumn("platform", F.coalesce("platform", F.lit("")))
+        .repartition(*BRONZE_PARTITIONS, "__writer")
+        .dropDuplicates([*BRONZE_PARTITIONS, "__writer", "record_id"])
+        .drop("__id", "__writers", "__writer")
     )
-    return landing.select("record_id", "platform", "ingest_date", "query", "fetched_at", "seq")
+
+
+def write_bronze(postings: DataFrame, path: str, rows_per_writer: int = ROWS_PER_WRITER) -> DataFrame:
+    """Land postings under ``path``, partitioned by platform and ingest day, once per record id.
+
+    Record ids already landed are skipped, so writing the same input twice leaves
+    one copy. Returns the landing rows of these postings (one per record id); the
+    written folder is not listed again, since at one folder per platform and day
+    listing it costs more than the write.
+    """
+    new = rows_to_land(postings, _existing(postings.sparkSession, path), rows_per_writer)
+    new.write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(path)
+    return bronze_landing(postings).select("record_id", "platform", "ingest_date", "query", "fetched_at", "seq")
 
 
 WRITE_BRONZE_SQL = """

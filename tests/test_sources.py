@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from talentlake.operators import extraction as X
@@ -175,6 +176,36 @@ def test_write_bronze_is_idempotent(spark, odd):
     assert landed.count() == distinct and landed.filter(F.col("platform") != F.lower("platform")).count() == 0
 
 
+def _postings(spark, rows):
+    """Made-up postings: record id, platform and day of the fetch."""
+    return spark.createDataFrame(
+        [(rid, platform, "q", day and dt.datetime(2026, 3, day), i, f"text {i}") for i, (rid, platform, day) in enumerate(rows)],
+        "record_id string, platform string, query string, fetched_at timestamp_ntz, seq bigint, raw string")
+
+
+def test_bronze_rows_are_shuffled_and_sorted_once(spark):
+    rows = sinks.rows_to_land(_postings(spark, [("a", "Gupy", 1), ("a", "Gupy", 1), ("b", "gupy", 2)]))
+    plan = rows.sortWithinPartitions(*sinks.BRONZE_PARTITIONS)._jdf.queryExecution().executedPlan().toString()
+    whole_rows = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "__writer" in line]
+    assert len(whole_rows) == 1 and "hashpartitioning(record_id" not in plan
+    assert sum("Sort [" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("named", [100, 1])
+def test_write_bronze_lands_scattered_and_missing_ids_once(spark, monkeypatch, named):
+    """Copies on several platforms or days, many copies, and rows without id, platform or time."""
+    monkeypatch.setattr(sinks, "COPIES_PER_WRITER", 3)
+    monkeypatch.setattr(sinks, "BROADCAST_MAX_ROWS", named)
+    rows = [("a", "Gupy", 1), ("a", "gupy", 1), ("b", "gupy", 1), ("b", "lever", 1), ("c", "gupy", 1), ("c", "gupy", 2),
+            *[("d", "gupy", 3)] * 5, (None, "gupy", 1), (None, "lever", 2), ("e", None, 1), ("e", "", 1), ("f", "gupy", None), ("g", "", 4)]
+    path = tempfile.mkdtemp(prefix="bronze-test-") + "/bronze"
+    returned = sinks.write_bronze(_postings(spark, rows), path)
+    landed = {r["record_id"]: r for r in spark.read.parquet(path).collect()}
+    assert spark.read.parquet(path).count() == returned.count() == len(landed) == 8
+    assert landed["a"]["platform"] == "gupy" and landed["e"]["platform"] is None and landed["g"]["platform"] is None
+    assert landed["f"]["ingest_date"] is None and landed["d"]["ingest_date"] == dt.date(2026, 3, 3)
+
+
 def test_write_silver_keeps_highest_seq_and_dry_run(spark, odd):
     silver = spark.read.parquet(os.path.join(odd, "silver_postings.parquet"))
     changed = silver.limit(1).withColumn("seq", F.col("seq") + 1000).withColumn("confianca", F.lit(0.123))
