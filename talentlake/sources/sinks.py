write_snapshot: shuffle only the saved columns, and only once

Symptom: Saving a snapshot shuffled ten times as much as it read: 84 MB written and 84 MB read for 8 MB of Parquet.
Evidence: Copies were dropped on whole postings, 33 MB each for the file and for the returned rows, though only id, title and company are saved; record ids were also shuffled three times for the count.
Fix: Title and company are picked before copies are dropped, an empty list is recognised without counting it, and the returned rows are read from the saved file.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 194 s, shuffle 0.85 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.30 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 36 MB; at 6 GB of input CPU 547 -> 345 s, shuffle 5.11 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.83 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 243 -> 84 MB; with hot keys, at 1 GB of input CPU 283 -> 201 s, shuffle 0.85 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.30 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 36 MB.

@@ -161,20 +161,25 @@ def write_silver(silver: DataFrame, path: str, version: str | None = None, dry_r
 # --------------------------------------------------------------------------- snapshots
 
 
+def run_time(as_of: dt.datetime | Column) -> Column:
+    when = as_of if isinstance(as_of, Column) else ntz_literal(as_of)
+    return when.cast("timestamp_ntz")
+
+
 def snapshot_rows(shortlist: DataFrame, mode: str, as_of: dt.datetime | Column) -> DataFrame:
     """Shortlist rows with the run envelope: time, mode, horizon in days and the job count."""
     if mode not in SNAPSHOT_DAYS:
         raise ValueError(f"mode must be one of {sorted(SNAPSHOT_DAYS)}")
-    rows = shortlist.dropDuplicates(["record_id"]).select(
+    # Copies are dropped after the rest of the posting, which would be shuffled with them.
+    rows = shortlist.select(
         "record_id", F.col("vaga.titulo_original").alias("titulo_original"), F.col("vaga.empresa").alias("empresa")
-    )
+    ).dropDuplicates(["record_id"])
     total = rows.agg(F.count(F.lit(1)).alias("total_jobs"))
-    when = as_of if isinstance(as_of, Column) else ntz_literal(as_of)
     return rows.join(F.broadcast(total), how="cross").select(
         "record_id",
         "titulo_original",
         "empresa",
-        when.cast("timestamp_ntz").alias("collected_at"),
+        run_time(as_of).alias("collected_at"),
         F.lit(mode).alias("mode"),
         F.lit(SNAPSHOT_DAYS[mode]).alias("days_filter"),
         "total_jobs",
@@ -192,13 +197,17 @@ FROM s
 
 
 def write_snapshot(shortlist: DataFrame, folder: str, mode: str, as_of: dt.datetime | Column) -> DataFrame:
-    """Write a run's shortlist as JSON lines in a new folder under ``folder``; an empty run writes nothing."""
+    """Write a run's shortlist as JSON lines in a new folder under ``folder``; an empty run writes nothing.
+
+    Returns the saved rows, read from that folder.
+    """
     rows = snapshot_rows(shortlist, mode, as_of)
-    if rows.isEmpty():
+    if shortlist.isEmpty():
         return rows
     target = f"{folder.rstrip('/')}/run={uuid.uuid4().hex}"
     rows.write.mode("errorifexists").json(target)
-    return rows
+    # The JSON lines give the run's time in milliseconds only.
+    return rows.sparkSession.read.schema(rows.schema).json(target).withColumn("collected_at", run_time(as_of))
 
 
 # --------------------------------------------------------------------------- jobs over a lake folder

@@ -228,6 +228,21 @@ def test_write_snapshot_empty_writes_nothing(spark, odd):
     assert len(os.listdir(folder)) == 1
 
 
+def test_write_snapshot_moves_only_what_it_saves(spark, tmp_path):
+    """Saved rows come back unchanged, odd texts and repeated or missing ids included (postings made up for the test)."""
+    texts = {"a": ("Dev \"Sr\"\nSão Paulo \\ 🚀\r\t\0", ""), "b": (None, " Acme "), None: ("Dev", None)}
+    rows = [(rid, (title, company, "long text")) for rid, (title, company) in texts.items()] * 2 + [("c", None)]
+    shortlist = spark.createDataFrame(rows, "record_id string, vaga struct<titulo_original:string,empresa:string,descricao_resumida:string>")
+    as_of = dt.datetime(2026, 3, 1, 12, 0, 0, 123456)
+    plan = sinks.snapshot_rows(shortlist, "test", as_of)._jdf.queryExecution().executedPlan().toString()
+    assert "first(vaga" not in plan
+    saved = sinks.write_snapshot(shortlist, str(tmp_path), "test", as_of)
+    assert "Exchange" not in saved._jdf.queryExecution().executedPlan().toString()
+    assert {r["record_id"]: tuple(r)[1:] for r in saved.collect()} == {
+        rid: (*text, as_of, "test", 7, 4) for rid, text in (texts | {"c": (None, None)}).items()}
+    assert saved.count() == 4
+
+
 def test_land_bronze_raw_is_one_object_with_metadata(spark, odd):
     caps = spark.read.parquet(os.path.join(odd, "captures.parquet"))
     landed = land_bronze(caps)
