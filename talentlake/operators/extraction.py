validate_records: check postings before dropping copies, and shuffle only the outcome

Symptom: Validation shuffled nearly nine times as much as it read: 71 MB written and 71 MB read for 8 MB of Parquet.
Fix: Each row is checked where it is read; then the id, order and broken rules are shuffled, and a whole posting only if it is rejected.
Effect: at 1 GB of input CPU 206 -> 172 s, shuffle 0.72 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 36 MB; at 6 GB of input CPU 464 -> 313 s, shuffle 4.34 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.81 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 277 -> 117 MB; with hot keys, at 1 GB of input CPU 196 -> 167 s, shuffle 0.72 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 69 -> 36 MB.

@@ -239,9 +239,10 @@ def record_errors(vaga: Column, confianca: Column) -> Column:
 
 def validate_records(silver: DataFrame) -> DataFrame:
     """One row per record: ``is_valid`` and the list of broken rules."""
+    # Copies are dropped after the check, so only its outcome is shuffled and not the whole posting.
     return (
-        silver.dropDuplicates(["record_id"])
-        .select("record_id", "seq", record_errors(F.col("vaga"), F.col("confianca")).alias("errors"))
+        silver.select("record_id", "seq", record_errors(F.col("vaga"), F.col("confianca")).alias("errors"))
+        .dropDuplicates(["record_id"])
         .select("record_id", "seq", (F.size("errors") == 0).alias("is_valid"), "errors")
     )
 
@@ -259,9 +260,20 @@ SELECT record_id, seq, len(errors) = 0 AS is_valid, errors FROM e
 
 
 def split_valid(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid records, rejected records with ``errors``)."""
+    """(valid records, rejected records with ``errors``), one row per record: of differing copies, the one kept decides."""
     checked = silver.withColumn("errors", record_errors(F.col("vaga"), F.col("confianca")))
-    return checked.filter(F.size("errors") == 0).drop("errors"), checked.filter(F.size("errors") > 0)
+
+    def part(wanted: Column) -> DataFrame:
+        # Rows of the other part only compete for their record: their id is shuffled, not the posting.
+        return (
+            checked.select("record_id", wanted.alias("__wanted"), *[
+                F.when(wanted, F.col(c)).alias(c) for c in checked.columns if c != "record_id"])
+            .dropDuplicates(["record_id"])
+            .filter("__wanted")
+            .select(*checked.columns)
+        )
+
+    return part(F.size("errors") == 0).drop("errors"), part(F.size("errors") > 0)
 
 
 # --------------------------------------------------------------------------- retries
@@ -395,7 +407,7 @@ def repair_extractions_job(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_records_job(spark: SparkSession, root: str) -> DataFrame:
     """Validate silver and set the rejected records aside with their errors."""
-    silver = table(spark, root, "silver_postings").dropDuplicates(["record_id"])
+    silver = table(spark, root, "silver_postings")
     _, rejected = split_valid(silver)
     write_quarantine(rejected, run_folder(spark, "quarantine/silver"), F.array_join("errors", ","))
     return validate_records(silver)

@@ -162,6 +162,25 @@ def test_extract_postings_resends_only_rejected(spark):
     assert got == {"a": ("valid", 1), "b": ("quarantined", 3)}
 
 
+def test_validation_shuffles_verdicts_and_settles_differing_copies_alike(spark):
+    """Copies that differ, a missing id and missing values (postings made up for the test) get one verdict each."""
+    good, untitled = ("Dev", "Acme", ("BRL",), "long text"), (" ", "Acme", None, "long text")
+    rows = [("a", 1, good, 0.9), ("a", 1, good, 0.9), ("b", 2, good, 0.9), ("b", 2, untitled, 0.9), ("c", 3, untitled, 0.9), ("c", 3, good, 0.9),
+            (None, 4, good, 2.0), (None, 4, good, 2.0), ("d", None, None, None)]
+    silver = spark.createDataFrame(rows, "record_id string, seq bigint, vaga struct<titulo_original:string,empresa:string,"
+                                         "salario:struct<moeda:string>,descricao_resumida:string>, confianca double").coalesce(1)
+    checked = X.validate_records(silver)
+    assert "first(vaga" not in checked._jdf.queryExecution().executedPlan().toString()
+    verdicts = {r["record_id"]: r["errors"] for r in checked.collect()}
+    assert verdicts == {"a": [], "b": [], "c": ["title"], None: ["confidence"], "d": ["title", "company", "confidence"]}
+    valid, rejected = X.split_valid(silver)
+    assert valid.columns == silver.columns and rejected.columns == [*silver.columns, "errors"]
+    assert sorted(r["record_id"] for r in valid.collect()) == ["a", "b"]
+    kept = rejected.collect()
+    assert {r["record_id"]: r["errors"] for r in kept} == {rid: errors for rid, errors in verdicts.items() if errors}
+    assert len(kept) == 3 and {r["vaga"] and r["vaga"]["descricao_resumida"] for r in kept} == {"long text", None}
+
+
 # --------------------------------------------------------------------------- writers
 
 
